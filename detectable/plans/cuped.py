@@ -43,9 +43,14 @@ def panel_rollup(rollup: DataFrame, keys: list[str]) -> DataFrame:
     return flagged.where(keep).drop("_has_pre")
 
 
-def bucket_pairs(panel: DataFrame, keys: list[str], n_buckets: int, n_iter: int) -> DataFrame:
-    """x (pre wCR) and y (post wCR) of each ``keys``, iteration and bucket of 2B."""
-    bucketed = assign_buckets(panel, "user_id", 2 * n_buckets, n_iter)
+def bucket_pairs(panel: DataFrame, keys: list[str], n_buckets, n_iter) -> DataFrame:
+    """x (pre wCR) and y (post wCR) of each ``keys``, iteration and bucket of 2B.
+
+    ``n_buckets`` and ``n_iter`` are numbers or names of key columns.
+    """
+    both_arms = F.col(n_buckets) * 2 if isinstance(n_buckets, str) else 2 * n_buckets
+    iters = F.col(n_iter) if isinstance(n_iter, str) else n_iter
+    bucketed = assign_buckets(panel, "user_id", both_arms, iters)
     group = [*keys, "iteration", "bucket", "role"]
     wcr = weighted_conversion(segment_cells(bucketed, group), group)
     return wcr.groupBy(*keys, "iteration", "bucket").agg(

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from detectable.functions.dates import utc_date
-from detectable.operators.rollup import ROLLUP_KEYS, distinct_rows, rollup_rows, usable_activity
+from detectable.operators.corrections import ROLLUP_COLUMNS, corrected_rollup, winning_corrections
+from detectable.operators.rollup import distinct_rows, rollup_rows, usable_activity
 from detectable.sources.storage import table_location, write_table
 from detectable.sources.tables import read_purchases, read_segment_changes, read_user_activity
 
-ROLLUP_COLUMNS = [*ROLLUP_KEYS, "revenue", "tickets_cnt", "row_count"]
 ACTIVITY_COLUMNS = ["user_id", "event_month", "vertical", "segment_rank", "revenue", "tickets_cnt", "event_ts", "loaded_at"]
 PURCHASE_COLUMNS = ["purchase_id", "user_id", "purchased_at", "vertical", "channel", "amount", "items_cnt", "ingested_at"]
 ACTIVITY_REASONS = [
@@ -84,58 +84,13 @@ def build_monthly_user_rollup(spark: SparkSession, data_dir: str, months=None, r
     return spark.read.parquet(path).select(*ROLLUP_COLUMNS)
 
 
-def merge_rollup_rows(rows: DataFrame) -> DataFrame:
-    """Merge rollup rows sharing a key: max revenue, summed conversions and row counts."""
-    return rows.groupBy(*ROLLUP_KEYS).agg(
-        F.max("revenue").alias("revenue"),
-        F.sum("tickets_cnt").alias("tickets_cnt"),
-        F.sum("row_count").alias("row_count"),
-    )
-
-
 # --------------------------------------------------------------- corrections
 
 
-def winning_corrections(changes: DataFrame) -> DataFrame:
-    """The correction in force per (user, vertical, month): latest changed_at, then larger change_id.
-
-    One aggregate (``max_by`` on a struct key) with map-side partial
-    aggregation, so a target with many corrections never gathers in one task.
-    """
-    winner = F.max_by(
-        F.struct("change_id", "segment_rank", "changed_at", "source"), F.struct("changed_at", "change_id")
-    )
-    return changes.groupBy("user_id", "vertical", "event_month").agg(
-        winner.alias("w"), F.count(F.lit(1)).alias("corrections")
-    ).select(
-        "user_id", "vertical", "event_month",
-        "w.change_id", "w.segment_rank", "w.changed_at", "w.source", "corrections",
-    )
-
-
 def latest_segment_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return winning_corrections(read_segment_changes(spark, data_dir))
 
 
-def corrected_rollup(rollup: DataFrame, winners: DataFrame) -> DataFrame:
-    """Rollup rows with the winning correction's rank, merged where keys now coincide."""
-    fix = winners.select(
-        F.col("user_id").alias("c_user"),
-        F.col("vertical").alias("c_vertical"),
-        F.col("event_month").alias("c_month"),
-        F.col("segment_rank").alias("c_rank"),
-        F.lit(True).alias("c_hit"),
-    )
-    match = (
-        (F.col("user_id") == F.col("c_user"))
-        & (F.col("vertical") == F.col("c_vertical"))
-        & (F.col("event_month") == F.col("c_month"))
-    )
-    joined = rollup.join(fix, match, "left")
-    rank = F.when(F.col("c_hit"), F.col("c_rank")).otherwise(F.col("segment_rank"))
-    return merge_rollup_rows(joined.withColumn("segment_rank", rank).select(*ROLLUP_COLUMNS))
-
-
 def apply_segment_changes(spark: SparkSession, data_dir: str, root: str | None = None, rebuild: bool = True) -> DataFrame:
     """Merge the winning segment corrections into the stored rollup, in place.
 

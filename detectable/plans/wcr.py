@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from detectable.functions.critical import SUPPORTED_ALPHAS, check_alpha, check_buckets
 from detectable.functions.dates import as_date, as_utc_instant, per_day
 from detectable.operators.assignment import assign_buckets, with_bucket_hash, with_iterations
+from detectable.operators.corrections import corrected_rollup, winning_corrections
 from detectable.operators.conversion import segment_cells, segment_weights, weighted_conversion
 from detectable.operators.metrics import bucket_value_summary, bucket_wcr, wcr_summary
 from detectable.operators.moments import fill_empty_buckets, iteration_moments, pair_moments, delta_ratio, summarize
 from detectable.operators.rollup import rollup_rows, usable_activity
 from detectable.plans.common import ALPHA, BUCKET_CANDIDATES, N_BUCKETS, N_ITER, PERIOD
 from detectable.sources.storage import write_result
-from detectable.sources.tables import read_user_activity
+from detectable.sources.tables import read_segment_changes, read_user_activity
 
 SUMMARY = ["n_buckets", "min_buckets", "mean", "variance", "t_value", "mde"]
 
@@ -234,3 +235,14 @@ def wcr_population_value(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(strata, "event_month")
         .select("event_month", "wcr", per_day(F.col("wcr"), F.col("event_month")).alias("daily_wcr"), "users", "strata")
     )
+
+
+def mde_wcr_corrected_segments(
+    spark: SparkSession, data_dir: str, period=PERIOD, alpha: float = ALPHA, n_buckets: int = N_BUCKETS, n_iter: int = N_ITER
+) -> DataFrame:
+    """MDE of daily wCR for one month after the winning segment corrections are applied."""
+    check_alpha(alpha)
+    period = as_date(period)
+    changes = read_segment_changes(spark, data_dir).where(F.col("event_month") == F.lit(period))
+    rollup = corrected_rollup(period_rollup(spark, data_dir, period), winning_corrections(changes))
+    return wcr_summary(rollup, [], n_buckets, n_iter, alpha, period).select(*SUMMARY)
