@@ -9,15 +9,13 @@ partitions from the staged copy, and removes only the staging folder it made.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from detectable.functions.dates import utc_date
 from detectable.operators.corrections import ROLLUP_COLUMNS, corrected_rollup, winning_corrections
 from detectable.operators.rollup import distinct_rows, rollup_rows, usable_activity
-from detectable.sources.storage import table_location, write_table
+from detectable.sources.storage import replace_partitions, table_location, write_table
 from detectable.sources.tables import read_purchases, read_segment_changes, read_user_activity
 
 ACTIVITY_COLUMNS = ["user_id", "event_month", "vertical", "segment_rank", "revenue", "tickets_cnt", "event_ts", "loaded_at"]
@@ -35,27 +33,9 @@ ACTIVITY_REASONS = [
 PURCHASE_REASONS = ["null_user_id", "null_amount", "null_items_cnt", "ingested_before_purchase", "repeated_purchase"]
 
 
-def _stage(df: DataFrame, root: str | None, name: str) -> tuple[DataFrame, str]:
-    """Write ``df`` to a fresh staging folder and return it read back, with the folder."""
-    path = table_location(df.sparkSession, f"_staging/{name}-{uuid.uuid4().hex}", root)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path), path
-
-
-def _remove_staged(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created (through the Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
 def _replace_partitions(df: DataFrame, path: str, root: str | None, name: str) -> DataFrame:
     """Overwrite the month partitions present in ``df`` at ``path`` (which ``df`` may read)."""
-    staged, staging = _stage(df, root, name)
-    try:
-        return write_table(staged, path, ["event_month"])
-    finally:
-        _remove_staged(df.sparkSession, staging)
+    return replace_partitions(df, path, name, ["event_month"], root)
 
 
 # ------------------------------------------------------------------ activity

@@ -1,6 +1,15 @@
 """Inputs with declared schemas, and the shared location of written tables."""
 
-from detectable.sources.storage import checkpoint_location, shared_root, table_location, write_result, write_table
+from detectable.sources.storage import (
+    checkpoint_location,
+    job_location,
+    path_exists,
+    replace_partitions,
+    shared_root,
+    table_location,
+    write_result,
+    write_table,
+)
 from detectable.sources.tables import (
     MDE_REQUESTS_SCHEMA,
     PURCHASES_SCHEMA,
@@ -19,11 +28,14 @@ __all__ = [
     "SEGMENT_CHANGES_SCHEMA",
     "USER_ACTIVITY_SCHEMA",
     "checkpoint_location",
+    "job_location",
+    "path_exists",
     "read_mde_requests",
     "read_purchases",
     "read_segment_changes",
     "read_table",
     "read_user_activity",
+    "replace_partitions",
     "shared_root",
     "table_location",
     "write_result",

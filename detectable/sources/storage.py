@@ -10,7 +10,9 @@ lost executor re-reads files instead of recomputing the whole plan.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,23 @@ def checkpoint_location(spark: SparkSession, name: str, root: str | None = None)
     return os.path.join(shared_root(spark, root), "checkpoints", name)
 
 
+def job_location(spark: SparkSession, job: str, source: str, root: str | None = None) -> str:
+    """Folder of a resumable job's tables and checkpoints, keyed by the job and its input.
+
+    A job that resumes from recorded progress must never resume with the
+    progress of another input, so each input folder gets its own state.
+    """
+    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+    return os.path.join(shared_root(spark, root), "jobs", job, key)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through the Hadoop file system of the cluster."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite the table at ``path`` and return it read back from the files.
 
@@ -51,3 +70,30 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_result(df: DataFrame, name: str, root: str | None = None, partition_by=None) -> DataFrame:
     """Write a query result under the shared root and return it read back."""
     return write_table(df, table_location(df.sparkSession, name, root), partition_by)
+
+
+def stage_table(df: DataFrame, name: str, root: str | None = None) -> tuple[DataFrame, str]:
+    """Write ``df`` to a fresh staging folder and return it read back, with the folder."""
+    path = table_location(df.sparkSession, f"_staging/{name}-{uuid.uuid4().hex}", root)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created (through the Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def replace_partitions(df: DataFrame, path: str, name: str, partition_by: list[str], root: str | None = None) -> DataFrame:
+    """Overwrite the partitions present in ``df`` at ``path``, which ``df`` may itself read.
+
+    Spark refuses to overwrite a table that the same plan reads, so the new
+    rows are staged first; the staging folder is removed afterwards.
+    """
+    staged, staging = stage_table(df, name, root)
+    try:
+        return write_table(staged, path, partition_by)
+    finally:
+        remove_staged(df.sparkSession, staging)
