@@ -31,7 +31,16 @@ from detectable.operators.metrics import (
     user_purchase_sums,
 )
 from detectable.operators.moments import fill_empty_buckets, iteration_moments, summarize
-from detectable.plans.common import ALPHA, N_BUCKETS, N_ITER, PERIOD, PRE_PERIOD
+from detectable.plans.common import (
+    ALPHA,
+    BUCKET_SQL,
+    ITERATIONS_SQL,
+    N_BUCKETS,
+    N_ITER,
+    PERIOD,
+    PRE_PERIOD,
+    T_VALUES_SQL,
+)
 from detectable.sources.storage import write_result
 from detectable.sources.tables import read_purchases
 
@@ -301,3 +310,32 @@ def approx_mde_sampled_users(
         F.col("mde").alias("mde_sample"),
         (F.col("mde") * (fraction ** 0.5)).alias("mde"),
     )
+
+
+# ------------------------------------------------------------- reference SQL
+
+# Amount, purchases and items per iteration and bucket (50 x 10, empty buckets 0), one row per purchase.
+BUCKET_TOTALS_SQL = f"""
+WITH users AS (
+    SELECT user_id, sum(amount) AS amount, count(*) AS purchases, sum(items_cnt) AS items
+    FROM (SELECT DISTINCT * FROM purchases) WHERE user_id IS NOT NULL GROUP BY user_id
+), cells AS (
+    SELECT iteration, {BUCKET_SQL} AS bucket, sum(amount) AS amount, sum(purchases) AS purchases, sum(items) AS items
+    FROM users, {ITERATIONS_SQL} AS i GROUP BY ALL
+), grid AS (
+    SELECT iteration, CAST(range AS INTEGER) AS bucket FROM {ITERATIONS_SQL} AS i, range(0, 50)
+)
+SELECT grid.iteration, grid.bucket, coalesce(cells.amount, 0.0) AS amount,
+       CAST(coalesce(cells.purchases, 0) AS BIGINT) AS purchases, CAST(coalesce(cells.items, 0) AS BIGINT) AS items
+FROM grid LEFT JOIN cells USING (iteration, bucket)
+"""
+
+# MDE of total amount per bucket: alpha 0.05, 50 buckets, 10 iterations.
+MDE_TOTAL_AMOUNT_SQL = f"""
+WITH per_iteration AS (
+    SELECT iteration, avg(amount) AS m, var_samp(amount) AS v FROM ({BUCKET_TOTALS_SQL}) GROUP BY iteration
+), summary AS (SELECT avg(m) AS mean, avg(v) AS variance FROM per_iteration)
+SELECT 50 AS n_buckets, 50 AS min_buckets, mean, variance, t.t_value,
+       CASE WHEN mean <> 0 THEN t.t_value * sqrt(2 * variance / 50) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = 40
+"""

@@ -168,3 +168,43 @@ def validate_purchases(spark: SparkSession, data_dir: str, root: str | None = No
     clean = write_table(valid, table_location(spark, "purchases_valid", root))
     quarantine = write_table(failed.unionByName(repeated), table_location(spark, "purchases_quarantine", root))
     return _reason_counts(spark, quarantine, clean, PURCHASE_REASONS)
+
+
+# ------------------------------------------------------------- reference SQL
+
+# Distinct rows of the user mart.
+DEDUP_USER_ACTIVITY_SQL = "SELECT DISTINCT * FROM user_activity"
+
+# The monthly user rollup of every month, from distinct rows with a user.
+BUILD_MONTHLY_USER_ROLLUP_SQL = """
+SELECT event_month, user_id, vertical, segment_rank, max(revenue) AS revenue,
+       CAST(sum(tickets_cnt) AS BIGINT) AS tickets_cnt, count(*) AS row_count
+FROM (SELECT DISTINCT * FROM user_activity WHERE user_id IS NOT NULL)
+GROUP BY event_month, user_id, vertical, segment_rank
+"""
+
+# The correction in force per user, vertical and month: latest changed_at, then larger change_id.
+LATEST_SEGMENT_CORRECTIONS_SQL = """
+SELECT user_id, vertical, event_month, change_id, segment_rank, changed_at, source, corrections
+FROM (
+    SELECT *, row_number() OVER w AS pick, count(*) OVER (PARTITION BY user_id, vertical, event_month) AS corrections
+    FROM segment_changes
+    WINDOW w AS (PARTITION BY user_id, vertical, event_month ORDER BY changed_at DESC, change_id DESC)
+) WHERE pick = 1
+"""
+
+# The rollup with the winning corrections applied; rows whose keys then coincide are merged.
+APPLY_SEGMENT_CHANGES_SQL = f"""
+WITH rollup AS ({BUILD_MONTHLY_USER_ROLLUP_SQL}),
+winners AS ({LATEST_SEGMENT_CORRECTIONS_SQL}),
+fixed AS (
+    SELECT r.event_month, r.user_id, r.vertical,
+           CASE WHEN w.change_id IS NOT NULL THEN w.segment_rank ELSE r.segment_rank END AS segment_rank,
+           r.revenue, r.tickets_cnt, r.row_count
+    FROM rollup AS r LEFT JOIN winners AS w
+      ON r.user_id = w.user_id AND r.vertical = w.vertical AND r.event_month = w.event_month
+)
+SELECT event_month, user_id, vertical, segment_rank, max(revenue) AS revenue,
+       CAST(sum(tickets_cnt) AS BIGINT) AS tickets_cnt, CAST(sum(row_count) AS BIGINT) AS row_count
+FROM fixed GROUP BY event_month, user_id, vertical, segment_rank
+"""

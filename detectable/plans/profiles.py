@@ -16,7 +16,15 @@ from detectable.functions.dates import as_date, month_of, utc_midnight
 from detectable.operators.assignment import assign_buckets, assign_variants, unit_assignment
 from detectable.operators.moments import fill_empty_buckets
 from detectable.operators.rollup import distinct_rows, rollup_rows, unit_rollup, usable_activity
-from detectable.plans.common import N_BUCKETS, N_ITER, PERIOD, PRE_PERIOD
+from detectable.plans.common import (
+    BUCKET_SQL,
+    ITERATIONS_SQL,
+    N_BUCKETS,
+    N_ITER,
+    PERIOD,
+    PRE_PERIOD,
+    VARIANT_SQL,
+)
 from detectable.sources.storage import write_result
 from detectable.sources.tables import read_user_activity
 
@@ -198,3 +206,26 @@ def revenue_quantiles_by_vertical(spark: SparkSession, data_dir: str, period=PER
         F.col("_q")[2].alias("p99"),
         "max_revenue",
     )
+
+
+# ------------------------------------------------------------- reference SQL
+
+# One month (2024-09) of distinct activity rows with a user, rolled up per user and stratum.
+UNIT_ROLLUP_SQL = """
+SELECT user_id, event_month, vertical, segment_rank,
+       max(revenue) AS revenue, CAST(sum(tickets_cnt) AS BIGINT) AS tickets_cnt
+FROM (SELECT DISTINCT * FROM user_activity WHERE event_month = DATE '2024-09-01' AND user_id IS NOT NULL)
+GROUP BY user_id, event_month, vertical, segment_rank
+"""
+
+# Bucket of every distinct user in iterations 1..10 (50 buckets).
+ASSIGN_BUCKETS_SQL = f"""
+SELECT user_id, iteration, {BUCKET_SQL} AS bucket
+FROM (SELECT DISTINCT user_id FROM user_activity WHERE user_id IS NOT NULL) AS u, {ITERATIONS_SQL} AS i
+"""
+
+# Bucket and A/A arm of every distinct user in iterations 1..10.
+ASSIGN_VARIANTS_SQL = f"""
+SELECT user_id, iteration, {BUCKET_SQL} AS bucket, {VARIANT_SQL} AS variant
+FROM (SELECT DISTINCT user_id FROM user_activity WHERE user_id IS NOT NULL) AS u, {ITERATIONS_SQL} AS i
+"""

@@ -31,6 +31,7 @@ from detectable.operators.metrics import (
 )
 from detectable.operators.rollup import rollup_rows, distinct_rows
 from detectable.plans.aa import aa_wcr_statistics
+from detectable.plans.common import DOF_SQL, T_VALUES_SQL
 from detectable.plans.cuped import bucket_pairs, cuped_summary, panel_rollup
 from detectable.sources.storage import table_location
 from detectable.sources.tables import read_mde_requests, read_purchases, read_user_activity
@@ -187,3 +188,13 @@ def mde_request_batch(spark: SparkSession, data_dir: str, root: str | None = Non
         answers = pending.select("request_id").join(answers.select(*RESULT_COLUMNS[:1], *RESULT_COLUMNS[2:]), "request_id", "left")
         commit(answers.withColumn("status", F.lit("ok")))
     return spark.read.parquet(path).select(*RESULT_COLUMNS)
+
+
+# ------------------------------------------------------------- reference SQL
+
+# Step degrees of freedom and two-sided t value of every request.
+T_CRITICAL_LOOKUP_SQL = f"""
+WITH r AS (SELECT request_id, alpha, n_buckets, {DOF_SQL.format(n="n_buckets")} AS dof FROM mde_requests)
+SELECT r.request_id, r.alpha, r.n_buckets, r.dof, t.t_value
+FROM r LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = r.alpha AND t.dof = r.dof
+"""

@@ -22,7 +22,17 @@ from detectable.operators.conversion import segment_cells, segment_weights, weig
 from detectable.operators.metrics import bucket_value_summary, bucket_wcr, wcr_summary
 from detectable.operators.moments import fill_empty_buckets, iteration_moments, pair_moments, delta_ratio, summarize
 from detectable.operators.rollup import rollup_rows, usable_activity
-from detectable.plans.common import ALPHA, BUCKET_CANDIDATES, N_BUCKETS, N_ITER, PERIOD
+from detectable.plans.common import (
+    ALPHA,
+    BUCKET_CANDIDATES,
+    BUCKET_SQL,
+    DOF_SQL,
+    ITERATIONS_SQL,
+    N_BUCKETS,
+    N_ITER,
+    PERIOD,
+    T_VALUES_SQL,
+)
 from detectable.sources.storage import write_result
 from detectable.sources.tables import read_segment_changes, read_user_activity
 
@@ -246,3 +256,43 @@ def mde_wcr_corrected_segments(
     changes = read_segment_changes(spark, data_dir).where(F.col("event_month") == F.lit(period))
     rollup = corrected_rollup(period_rollup(spark, data_dir, period), winning_corrections(changes))
     return wcr_summary(rollup, [], n_buckets, n_iter, alpha, period).select(*SUMMARY)
+
+
+# ------------------------------------------------------------- reference SQL
+
+# Revenue, conversions and users per iteration, bucket and stratum of September 2024.
+SEGMENT_CELLS_SQL = f"""
+WITH rollup AS (
+    SELECT user_id, vertical, segment_rank, max(revenue) AS revenue, sum(tickets_cnt) AS tickets_cnt
+    FROM (SELECT DISTINCT * FROM user_activity WHERE event_month = DATE '2024-09-01' AND user_id IS NOT NULL)
+    GROUP BY user_id, vertical, segment_rank
+), bucketed AS (
+    SELECT rollup.*, iteration, {BUCKET_SQL} AS bucket FROM rollup, {ITERATIONS_SQL} AS i
+)
+SELECT iteration, bucket, vertical, segment_rank, sum(revenue) AS revenue,
+       CAST(coalesce(sum(tickets_cnt), 0) AS BIGINT) AS tickets_cnt, count(*) AS users
+FROM bucketed GROUP BY iteration, bucket, vertical, segment_rank
+"""
+
+# Monthly and daily wCR of every non-empty bucket of September 2024 (30 days).
+WEIGHTED_CONVERSION_SQL = f"""
+WITH cells AS ({SEGMENT_CELLS_SQL})
+SELECT iteration, bucket,
+       sum(revenue * tickets_cnt / users) / nullif(sum(revenue), 0) AS wcr,
+       sum(revenue * tickets_cnt / users) / nullif(sum(revenue), 0) / 30 AS daily_wcr
+FROM cells GROUP BY iteration, bucket
+"""
+
+# Daily wCR MDE of September 2024: alpha 0.05, 50 buckets, 10 iterations.
+MDE_WCR_MONTH_SQL = f"""
+WITH per_iteration AS (
+    SELECT iteration, avg(daily_wcr) AS m, var_samp(daily_wcr) AS v, count(daily_wcr) AS n
+    FROM ({WEIGHTED_CONVERSION_SQL}) GROUP BY iteration
+), summary AS (
+    SELECT avg(m) AS mean, avg(v) AS variance, CAST(min(n) AS INTEGER) AS min_buckets, avg(v / n) AS se2
+    FROM per_iteration
+)
+SELECT 50 AS n_buckets, min_buckets, mean, variance, t.t_value,
+       CASE WHEN min_buckets >= 2 AND mean <> 0 THEN t.t_value * sqrt(2 * se2) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = {DOF_SQL.format(n="summary.min_buckets")}
+"""
