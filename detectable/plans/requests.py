@@ -82,33 +82,42 @@ def _purchase_answers(spark: SparkSession, data_dir: str, side: DataFrame, ratio
     purchases = distinct_purchases(read_purchases(spark, data_dir)).withColumn("month", utc_month(F.col("purchased_at")))
     if ratio:
         purchases = purchases.where(F.col("amount").isNotNull())
-    joined = purchases.join(side, (F.col("month") == F.col("r_period")) & _vertical_matches())
-    users = user_purchase_sums(joined, PARAMS)
+    # Requests select by month and vertical only, so purchases are summed per user,
+    # month and vertical once and the requests join those sums, not the raw rows.
+    sums = user_purchase_sums(purchases, ["month", "vertical"])
+    joined = sums.join(side, (F.col("month") == F.col("r_period")) & _vertical_matches())
+    users = joined.groupBy(*PARAMS, "user_id").agg(
+        F.sum("amount").alias("amount"), F.sum("purchases").alias("purchases"), F.sum("items").alias("items")
+    )
     totals = bucket_purchase_totals(users, PARAMS, F.col("n_buckets"), F.col("n_iter"))
     if ratio:
         return ratio_summary(totals, PARAMS, "n_buckets", "alpha", "amount", "purchases")
     return total_summary(totals, PARAMS, "n_buckets", "alpha")
 
 
-def _activity_rows(spark: SparkSession, data_dir: str, side: DataFrame, months) -> DataFrame:
+def _monthly_rollup(spark: SparkSession, data_dir: str, months) -> DataFrame:
+    """The rollup of the requested months, built once for all requests of a kind.
+
+    Requests select by month and vertical, both rollup keys, so joining the
+    requests to the rollup equals rolling up each request's rows.
+    """
     activity = read_user_activity(spark, data_dir).where(F.col("user_id").isNotNull() & F.col("event_month").isin(*months))
-    return distinct_rows(activity)
+    return rollup_rows(distinct_rows(activity))
 
 
 def _wcr_answers(spark: SparkSession, data_dir: str, side: DataFrame, months) -> DataFrame:
-    rows = _activity_rows(spark, data_dir, side, months).join(
+    rollup = _monthly_rollup(spark, data_dir, months).join(
         side, (F.col("event_month") == F.col("r_period")) & _vertical_matches()
     )
-    rollup = rollup_rows(rows, [*PARAMS, "r_period"])
     return wcr_summary(rollup, [*PARAMS, "r_period"], "n_buckets", "n_iter", "alpha", "r_period")
 
 
 def _aa_answers(spark: SparkSession, data_dir: str, side: DataFrame, months) -> DataFrame:
-    rows = _activity_rows(spark, data_dir, side, months).join(
+    rollup = _monthly_rollup(spark, data_dir, months).join(
         side, (F.col("event_month") == F.col("r_period")) & _vertical_matches()
     )
     keys = [*PARAMS, "r_period"]
-    stats = aa_wcr_statistics(rollup_rows(rows, keys), keys, "n_buckets", "n_iter", "r_period")
+    stats = aa_wcr_statistics(rollup, keys, "n_buckets", "n_iter", "r_period")
     return stats.groupBy("request_id").agg(
         F.avg("statistic").alias("mean"), F.var_samp("statistic").alias("variance")
     ).select(
@@ -123,10 +132,9 @@ def _aa_answers(spark: SparkSession, data_dir: str, side: DataFrame, months) ->
 
 def _cuped_answers(spark: SparkSession, data_dir: str, side: DataFrame, months) -> DataFrame:
     in_pair = (F.col("event_month") == F.col("r_period")) | (F.col("event_month") == F.col("r_pre"))
-    rows = _activity_rows(spark, data_dir, side, months).join(side, in_pair & _vertical_matches())
-    rows = rows.withColumn("role", F.when(F.col("event_month") == F.col("r_pre"), "pre").otherwise("post"))
+    rollup = _monthly_rollup(spark, data_dir, months).join(side, in_pair & _vertical_matches())
+    rollup = rollup.withColumn("role", F.when(F.col("event_month") == F.col("r_pre"), "pre").otherwise("post"))
     keys = [*PARAMS]
-    rollup = rollup_rows(rows, [*keys, "role"])
     xy = bucket_pairs(panel_rollup(rollup, keys), keys, "n_buckets", "n_iter")
     return cuped_summary(xy, keys, "n_buckets", "alpha")
 
