@@ -97,6 +97,31 @@ def bucket_value_summary(values: DataFrame, keys: list[str], value: str, n_bucke
     return summarize(iteration_moments(values, keys, value), keys, n_buckets, alpha)
 
 
+def full_bucketing_values(
+    units: DataFrame, keys: list[str], metric, n_buckets, n_iter, unit: str = "user_id"
+) -> DataFrame:
+    """Bucket ``units`` K times and evaluate ``metric`` whole inside each non-empty bucket.
+
+    ``metric`` is an aggregate Column (such as ``sum(a) / sum(b)``), or a
+    function ``(bucketed, group_columns) -> DataFrame`` returning one
+    ``value`` per group for composites that need more than one aggregation
+    step (as wCR does). Output: ``keys``, iteration, bucket, value.
+    """
+    bucketed = assign_buckets(units, unit, _param(n_buckets), _param(n_iter))
+    group = [*keys, "iteration", "bucket"]
+    if isinstance(metric, Column):
+        return bucketed.groupBy(*group).agg(metric.alias("value"))
+    return metric(bucketed, group).select(*group, "value")
+
+
+def full_bucketing_summary(
+    units: DataFrame, keys: list[str], metric, n_buckets, n_iter, alpha, unit: str = "user_id"
+) -> DataFrame:
+    """MDE of a composite metric by full bucketing: the metric of each bucket is one value."""
+    values = full_bucketing_values(units, keys, metric, n_buckets, n_iter, unit)
+    return bucket_value_summary(values, keys, "value", n_buckets, alpha)
+
+
 # ------------------------------------------------------------ weighted conversion
 
 

@@ -25,6 +25,7 @@ from detectable.operators.metrics import (
     bucket_purchase_totals,
     bucket_value_summary,
     distinct_purchases,
+    full_bucketing_values,
     ratio_moments,
     ratio_summary,
     total_summary,
@@ -226,13 +227,12 @@ def mde_cuped_total_amount(
 
 
 def _per_bucket_mean(spark: SparkSession, data_dir: str, n_buckets: int, n_iter: int, per: str) -> DataFrame:
+    """Amount per buyer (``per='buyers'``) or per purchase of each non-empty bucket."""
     purchases = clean_purchases(spark, data_dir, F.col("user_id").isNotNull() & F.col("amount").isNotNull())
     users = purchases.groupBy("user_id").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("purchases"))
-    bucketed = assign_buckets(users, "user_id", n_buckets, n_iter)
-    sums = bucketed.groupBy("iteration", "bucket").agg(
-        F.sum("amount").alias("amount"), F.sum("purchases").alias("purchases"), F.count(F.lit(1)).alias("buyers")
-    )
-    return sums.withColumn("value", F.try_divide(F.col("amount"), F.col(per).cast("double")))
+    count = F.count(F.lit(1)) if per == "buyers" else F.sum("purchases")
+    metric = F.try_divide(F.sum("amount"), count.cast("double"))
+    return full_bucketing_values(users, [], metric, n_buckets, n_iter)
 
 
 def mde_amount_per_buyer_full_bucketed(
