@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from detectable.functions.critical import SUPPORTED_ALPHAS, t_critical
+
 
 def aa_statistics(values: DataFrame, keys: list[str], value: str, iteration: str = "iteration", variant: str = "variant"):
     """One row per ``keys`` and iteration with diff, diff_var and statistic."""
@@ -65,3 +67,17 @@ def normality(stats: DataFrame, keys: list[str], value: str = "statistic", thres
     agg = stats.groupBy(*keys).agg(*aggs)
     jb = F.col("n") / 6.0 * (F.col("skewness") * F.col("skewness") + F.col("kurtosis") * F.col("kurtosis") / 4.0)
     return agg.withColumn("jb", jb).withColumn("p_value", F.exp(-F.col("jb") / 2.0))
+
+
+def rejection_rates(stats: DataFrame, n_buckets, alphas=SUPPORTED_ALPHAS, value: str = "statistic") -> DataFrame:
+    """Per alpha: non-NULL statistics, those beyond the two-sided t value at B buckets, and their share.
+
+    The alphas are exploded onto the statistics, so every level is one
+    grouping key of the same aggregate.
+    """
+    levels = stats.withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in alphas])))
+    t_value = t_critical(F.col("alpha"), F.lit(n_buckets))
+    return levels.groupBy("alpha").agg(
+        F.count(value).alias("iterations"),
+        F.count(F.when(F.abs(F.col(value)) > t_value, 1)).alias("rejections"),
+    ).withColumn("rate", F.try_divide(F.col("rejections").cast("double"), F.col("iterations").cast("double")))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from detectable.functions.critical import t_critical
 from detectable.functions.dates import as_date
-from detectable.operators.aa import aa_statistics, normality
+from detectable.functions.critical import SUPPORTED_ALPHAS
+from detectable.operators.aa import aa_statistics, normality, rejection_rates
 from detectable.operators.metrics import bucket_wcr
 from detectable.plans.common import N_BUCKETS, N_ITER, PERIOD
 from detectable.plans.wcr import period_rollup
@@ -66,3 +67,21 @@ def aa_calibration_by_vertical(
         F.stddev_samp(x).alias("stddev"),
         F.try_divide(F.count(F.when(F.abs(x) > t_value, 1)).cast("double"), F.count(x).cast("double")).alias("share_outside"),
     )
+
+
+def aa_false_positive_rate_wcr(
+    spark: SparkSession,
+    data_dir: str,
+    period=PERIOD,
+    n_buckets: int = N_BUCKETS,
+    n_iter: int = 1000,
+    alphas=SUPPORTED_ALPHAS,
+) -> DataFrame:
+    """Share of A/A splits of one month's daily wCR that look significant at each supported alpha.
+
+    The wCR twin of the amount check: under a sound bucketing the rate at
+    level alpha should be close to alpha. Statistics as ``aa_check_wcr``.
+    """
+    period = as_date(period)
+    stats = aa_wcr_statistics(period_rollup(spark, data_dir, period), [], n_buckets, n_iter, period)
+    return rejection_rates(stats, n_buckets, alphas)

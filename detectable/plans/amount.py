@@ -15,10 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from detectable.functions.critical import SUPPORTED_ALPHAS, check_alpha, check_buckets, t_critical
+from detectable.functions.critical import SUPPORTED_ALPHAS, check_alpha, check_buckets
 from detectable.functions.dates import as_utc_instant, month_of, next_month_of, utc_month
 from detectable.functions.hashing import digest60
-from detectable.operators.aa import aa_statistics
+from detectable.operators.aa import aa_statistics, rejection_rates
 from detectable.operators.assignment import assign_buckets, assign_variants, with_bucket_hash, with_iterations
 from detectable.operators.cuped import cuped_adjust
 from detectable.operators.metrics import (
@@ -267,13 +267,7 @@ def aa_false_positive_rate_amount(
     bucketed = assign_variants(assign_buckets(users, "user_id", n_buckets, n_iter))
     totals = bucketed.groupBy("variant", "iteration", "bucket").agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"))
     filled = fill_empty_buckets(totals, ["variant"], n_buckets, ["amount"])
-    stats = aa_statistics(filled, [], "amount")
-    levels = stats.withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in alphas])))
-    t_value = t_critical(F.col("alpha"), F.lit(n_buckets))
-    return levels.groupBy("alpha").agg(
-        F.count("statistic").alias("iterations"),
-        F.count(F.when(F.abs(F.col("statistic")) > t_value, 1)).alias("rejections"),
-    ).withColumn("rate", F.try_divide(F.col("rejections").cast("double"), F.col("iterations").cast("double")))
+    return rejection_rates(aa_statistics(filled, [], "amount"), n_buckets, alphas)
 
 
 def approx_mde_sampled_users(

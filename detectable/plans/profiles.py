@@ -208,6 +208,42 @@ def revenue_quantiles_by_vertical(spark: SparkSession, data_dir: str, period=PER
     )
 
 
+# Standard normal 0.95 quantile, for the Wilson-Hilferty chi-square critical value.
+Z_95 = 1.6448536269514722
+
+
+def bucket_balance_check(
+    spark: SparkSession, data_dir: str, period=PERIOD, n_buckets: int = N_BUCKETS, n_iter: int = N_ITER
+) -> DataFrame:
+    """Sample-ratio check of the bucket hash: do one month's users spread evenly over the buckets?
+
+    Per iteration: the month's distinct users, Pearson's chi-square of users
+    per bucket against an even split (``sum(c^2) * B / n - n``), its B - 1
+    degrees of freedom, the 0.95 critical value by the Wilson-Hilferty
+    approximation, and whether it is exceeded. Roughly one iteration in
+    twenty should exceed it by chance; many more point at a biased hash.
+    """
+    users = usable_activity(read_user_activity(spark, data_dir), [as_date(period)]).select("user_id")
+    counts = unit_assignment(users, "user_id", n_buckets, n_iter).groupBy("iteration", "bucket").agg(
+        F.count(F.lit(1)).alias("users")
+    )
+    filled = fill_empty_buckets(counts, [], n_buckets, ["users"])
+    per_iteration = filled.groupBy("iteration").agg(
+        F.sum("users").alias("users"), F.sum(F.col("users").cast("double") * F.col("users")).alias("_squares")
+    )
+    k = float(n_buckets - 1)
+    critical = k * (1 - 2 / (9 * k) + Z_95 * (2 / (9 * k)) ** 0.5) ** 3
+    chi_square = F.try_divide(F.col("_squares") * F.lit(float(n_buckets)), F.col("users").cast("double")) - F.col("users")
+    return per_iteration.select(
+        F.col("iteration").cast("int"),
+        "users",
+        chi_square.alias("chi_square"),
+        F.lit(n_buckets - 1).alias("dof"),
+        F.lit(critical).alias("critical_95"),
+        (chi_square > F.lit(critical)).alias("imbalanced"),
+    )
+
+
 # ------------------------------------------------------------- reference SQL
 
 # One month (2024-09) of distinct activity rows with a user, rolled up per user and stratum.
