@@ -22,7 +22,28 @@ def _col(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
 
+# From this many iterations on, the input is spread over the cluster before it is copied.
+SPREAD_ITERATIONS = 100
+
+
+def _spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over at least the shuffle partitions and the cluster's cores.
+
+    Copying rows K times makes a small input (per-user sums, a month's
+    rollup) K times larger after the exchange that produced it; adaptive
+    execution may have coalesced that input into one partition, which would
+    leave all K-fold work to one task. An explicit partition count is kept
+    as it is.
+    """
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(parts)
+
+
 def with_iterations(df: DataFrame, n_iter, iteration: str = "iteration") -> DataFrame:
+    """Copy each row once per iteration 1..K (``n_iter`` an int or a Column of the rows)."""
+    if isinstance(n_iter, Column) or int(n_iter) >= SPREAD_ITERATIONS:
+        df = _spread(df)
     return df.withColumn(iteration, F.explode(iterations(n_iter)))
 
 

@@ -39,6 +39,11 @@ def _param(value) -> Column:
     return F.lit(value)
 
 
+def _iterations(value):
+    """A fixed iteration count stays an int, so copying knows how many copies it makes."""
+    return value if isinstance(value, int) else _param(value)
+
+
 # ---------------------------------------------------------------- purchases
 
 
@@ -63,7 +68,7 @@ def user_purchase_sums(purchases: DataFrame, keys: list[str] | None = None) -> D
 
 def bucket_purchase_totals(user_sums: DataFrame, keys: list[str], n_buckets, n_iter, fill: bool = True) -> DataFrame:
     """amount, purchases and items per ``keys``, iteration and bucket; empty buckets 0."""
-    bucketed = assign_buckets(user_sums, "user_id", _param(n_buckets), _param(n_iter))
+    bucketed = assign_buckets(user_sums, "user_id", _param(n_buckets), _iterations(n_iter))
     totals = bucketed.groupBy(*keys, "iteration", "bucket").agg(
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"),
         F.coalesce(F.sum("purchases"), F.lit(0)).cast("bigint").alias("purchases"),
@@ -107,7 +112,7 @@ def full_bucketing_values(
     ``value`` per group for composites that need more than one aggregation
     step (as wCR does). Output: ``keys``, iteration, bucket, value.
     """
-    bucketed = assign_buckets(units, unit, _param(n_buckets), _param(n_iter))
+    bucketed = assign_buckets(units, unit, _param(n_buckets), _iterations(n_iter))
     group = [*keys, "iteration", "bucket"]
     if isinstance(metric, Column):
         return bucketed.groupBy(*group).agg(metric.alias("value"))
@@ -138,7 +143,7 @@ def bucket_wcr(
     ``period`` (a date, or a column name such as ``event_month``) fixes the
     number of days for ``daily_wcr``; without it only ``wcr`` is returned.
     """
-    bucketed = assign_buckets(rollup, "user_id", _param(n_buckets), _param(n_iter))
+    bucketed = assign_buckets(rollup, "user_id", _param(n_buckets), _iterations(n_iter))
     group = [*keys, "iteration"]
     if arms:
         bucketed = assign_variants(bucketed)
