@@ -2,7 +2,8 @@
 
 Written tables live under one shared root. It is taken from the session:
 ``spark.checkpoint.dir`` when the cluster names one (the folder every
-executor can reach), else Spark's warehouse directory. A caller may always
+executor can reach), else the folder given to ``setCheckpointDir``, else
+Spark's warehouse directory. A caller may always
 pass an explicit root instead. Jobs write a table and read it back, so the
 returned DataFrame no longer carries the lineage of the computation and a
 lost executor re-reads files instead of recomputing the whole plan.
@@ -24,6 +25,8 @@ def shared_root(spark: SparkSession, root: str | None = None) -> str:
     if root:
         return root
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(base, ROOT_FOLDER)
