@@ -18,7 +18,7 @@ from detectable.functions.dates import as_date
 from detectable.functions.critical import SUPPORTED_ALPHAS
 from detectable.operators.aa import aa_statistics, normality, rejection_rates
 from detectable.operators.metrics import bucket_wcr
-from detectable.plans.common import N_BUCKETS, N_ITER, PERIOD
+from detectable.plans.common import BUCKET_SQL, ITERATIONS_SQL, N_BUCKETS, N_ITER, PERIOD, VARIANT_SQL
 from detectable.plans.wcr import period_rollup
 
 # Significance used to count false alarms in the normality and calibration reports.
@@ -85,3 +85,34 @@ def aa_false_positive_rate_wcr(
     period = as_date(period)
     stats = aa_wcr_statistics(period_rollup(spark, data_dir, period), [], n_buckets, n_iter, period)
     return rejection_rates(stats, n_buckets, alphas)
+
+
+# ------------------------------------------------------------- reference SQL
+
+# A/A statistic of daily wCR per iteration for September 2024 (50 buckets, 10 iterations),
+# with revenue shares computed inside each arm's bucket.
+AA_CHECK_WCR_SQL = f"""
+WITH rollup AS (
+    SELECT user_id, vertical, segment_rank, max(revenue) AS revenue, sum(tickets_cnt) AS tickets_cnt
+    FROM (SELECT DISTINCT * FROM user_activity WHERE event_month = DATE '2024-09-01' AND user_id IS NOT NULL)
+    GROUP BY user_id, vertical, segment_rank
+), cells AS (
+    SELECT iteration, {VARIANT_SQL} AS variant, {BUCKET_SQL} AS bucket, vertical, segment_rank,
+           sum(revenue) AS revenue, coalesce(sum(tickets_cnt), 0) AS conv, count(*) AS users
+    FROM rollup, {ITERATIONS_SQL} AS i GROUP BY ALL
+), buckets AS (
+    SELECT iteration, variant, bucket, sum(revenue * conv / users) / nullif(sum(revenue), 0) / 30 AS daily_wcr
+    FROM cells GROUP BY iteration, variant, bucket
+), arms AS (
+    SELECT iteration, variant, avg(daily_wcr) AS m, var_samp(daily_wcr) AS v, count(daily_wcr) AS n
+    FROM buckets GROUP BY iteration, variant
+), paired AS (
+    SELECT a0.iteration, a0.m - a1.m AS diff, a0.v / a0.n + a1.v / a1.n AS diff_var, a0.n AS n0, a1.n AS n1
+    FROM arms AS a0 JOIN arms AS a1 ON a0.iteration = a1.iteration AND a0.variant = 0 AND a1.variant = 1
+)
+SELECT iteration,
+       CASE WHEN n0 >= 2 AND n1 >= 2 THEN diff END AS diff,
+       CASE WHEN n0 >= 2 AND n1 >= 2 THEN diff_var END AS diff_var,
+       CASE WHEN n0 >= 2 AND n1 >= 2 AND diff_var <> 0 THEN diff / sqrt(diff_var) END AS statistic
+FROM paired
+"""
