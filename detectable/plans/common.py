@@ -24,11 +24,13 @@ BUCKET_CANDIDATES = (10, 20, 30, 50, 100)
 
 # Iterations 1..10 as a one-column table.
 ITERATIONS_SQL = "(SELECT CAST(range AS INTEGER) AS iteration FROM range(1, 11))"
-# Bucket of user_id in iteration: first 15 hex digits of MD5('<user>:b:<(17 + i)^2>') modulo 50.
-BUCKET_SQL = (
+# Bucket of user_id in iteration: first 15 hex digits of MD5('<user>:b:<(17 + i)^2>') modulo {b}.
+BUCKET_OF_SQL = (
     "CAST(CAST('0x' || substr(md5(CAST(user_id AS VARCHAR) || ':b:' || "
-    "CAST((17 + iteration) * (17 + iteration) AS VARCHAR)), 1, 15) AS BIGINT) % 50 AS INTEGER)"
+    "CAST((17 + iteration) * (17 + iteration) AS VARCHAR)), 1, 15) AS BIGINT) % {b} AS INTEGER)"
 )
+# The bucket among 50.
+BUCKET_SQL = BUCKET_OF_SQL.format(b=50)
 # A/A arm of user_id in iteration: first 15 hex digits of MD5('<user>:a:<i>') modulo 2.
 VARIANT_SQL = (
     "CAST(CAST('0x' || substr(md5(CAST(user_id AS VARCHAR) || ':a:' || CAST(iteration AS VARCHAR)), 1, 15)"

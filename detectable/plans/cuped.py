@@ -26,7 +26,17 @@ from detectable.operators.conversion import segment_cells, weighted_conversion
 from detectable.operators.cuped import cuped_adjust, with_theta
 from detectable.operators.moments import iteration_moments, summarize
 from detectable.operators.rollup import rollup_rows, usable_activity
-from detectable.plans.common import ALPHA, N_BUCKETS, N_ITER, PERIOD, PRE_PERIOD
+from detectable.plans.common import (
+    ALPHA,
+    BUCKET_OF_SQL,
+    DOF_SQL,
+    ITERATIONS_SQL,
+    N_BUCKETS,
+    N_ITER,
+    PERIOD,
+    PRE_PERIOD,
+    T_VALUES_SQL,
+)
 from detectable.sources.storage import write_result
 from detectable.sources.tables import read_user_activity
 
@@ -208,3 +218,67 @@ def cuped_gain_report(
         F.col("r.mde").alias("mde_raw"),
         F.try_divide(F.col("c.variance"), F.col("r.variance")).alias("variance_ratio"),
     )
+
+
+# ------------------------------------------------------------- reference SQL
+
+# Pre (2024-08) and post (2024-09) wCR of each iteration and bucket of 2B = 100, over the
+# population of pre-month (user, vertical) pairs.
+CUPED_XY_SQL = f"""
+WITH rollup AS (
+    SELECT event_month, user_id, vertical, segment_rank, max(revenue) AS revenue, sum(tickets_cnt) AS tickets_cnt
+    FROM (SELECT DISTINCT * FROM user_activity
+          WHERE event_month IN (DATE '2024-08-01', DATE '2024-09-01') AND user_id IS NOT NULL)
+    GROUP BY event_month, user_id, vertical, segment_rank
+), pre AS (SELECT * FROM rollup WHERE event_month = DATE '2024-08-01'),
+pairs AS (SELECT DISTINCT user_id, vertical FROM pre WHERE vertical IS NOT NULL),
+post AS (
+    SELECT r.* FROM rollup AS r JOIN pairs AS p ON r.user_id = p.user_id AND r.vertical = p.vertical
+    WHERE r.event_month = DATE '2024-09-01'
+), panel AS (
+    SELECT 'pre' AS role, * FROM pre UNION ALL SELECT 'post' AS role, * FROM post
+), cells AS (
+    SELECT iteration, {BUCKET_OF_SQL.format(b=100)} AS bucket, role, vertical, segment_rank,
+           sum(revenue) AS revenue, coalesce(sum(tickets_cnt), 0) AS conv, count(*) AS users
+    FROM panel, {ITERATIONS_SQL} AS i GROUP BY ALL
+), wcr AS (
+    SELECT iteration, bucket, role, sum(revenue * conv / users) / nullif(sum(revenue), 0) AS wcr
+    FROM cells GROUP BY iteration, bucket, role
+)
+SELECT iteration, bucket,
+       max(CASE WHEN role = 'pre' THEN wcr END) AS x, max(CASE WHEN role = 'post' THEN wcr END) AS y
+FROM wcr GROUP BY iteration, bucket
+"""
+
+# CUPED coefficient per iteration over buckets with both x and y.
+CUPED_THETA_SQL = f"""
+WITH stats AS (
+    SELECT iteration, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS pairs,
+           covar_samp(y, x) AS c,
+           var_samp(CASE WHEN y IS NOT NULL THEN x END) AS vx,
+           avg(CASE WHEN y IS NOT NULL THEN x END) AS mx
+    FROM ({CUPED_XY_SQL}) GROUP BY iteration
+)
+SELECT iteration, pairs,
+       CASE WHEN pairs >= 2 AND vx > 0 THEN c / vx ELSE 0.0 END AS theta,
+       CASE WHEN pairs >= 2 AND vx > 0 THEN c / vx * mx ELSE 0.0 END AS theta_offset
+FROM stats
+"""
+
+# CUPED-adjusted monthly wCR MDE: alpha 0.05, 50 buckets, 10 iterations.
+MDE_CUPED_WCR_SQL = f"""
+WITH adjusted AS (
+    SELECT xy.iteration, xy.y - t.theta * xy.x + t.theta_offset AS adjusted
+    FROM ({CUPED_XY_SQL}) AS xy JOIN ({CUPED_THETA_SQL}) AS t USING (iteration)
+    WHERE xy.bucket < 50
+), per_iteration AS (
+    SELECT iteration, avg(adjusted) AS m, var_samp(adjusted) AS v, count(adjusted) AS n
+    FROM adjusted GROUP BY iteration
+), summary AS (
+    SELECT avg(m) AS mean, avg(v) AS variance, CAST(min(n) AS INTEGER) AS min_buckets, avg(v / n) AS se2
+    FROM per_iteration
+)
+SELECT 50 AS n_buckets, min_buckets, mean, variance, t.t_value,
+       CASE WHEN min_buckets >= 2 AND mean <> 0 THEN t.t_value * sqrt(2 * se2) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = {DOF_SQL.format(n="summary.min_buckets")}
+"""

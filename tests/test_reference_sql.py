@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from detectable.plans import aa, amount, maintenance, profiles, requests, wcr
+from detectable.plans import aa, amount, cuped, maintenance, profiles, requests, wcr
 
 TABLES = ("user_activity", "purchases", "segment_changes", "mde_requests")
 
@@ -19,6 +19,8 @@ CASES = [
     ("weighted_conversion", wcr.weighted_conversion_by_bucket, wcr.WEIGHTED_CONVERSION_SQL),
     ("mde_wcr_month", wcr.mde_wcr_month, wcr.MDE_WCR_MONTH_SQL),
     ("aa_check_wcr", aa.aa_check_wcr, aa.AA_CHECK_WCR_SQL),
+    ("cuped_theta", cuped.cuped_theta, cuped.CUPED_THETA_SQL),
+    ("mde_cuped_wcr", cuped.mde_cuped_wcr, cuped.MDE_CUPED_WCR_SQL),
     ("bucket_totals", amount.bucket_totals, amount.BUCKET_TOTALS_SQL),
     ("mde_total_amount", amount.mde_total_amount, amount.MDE_TOTAL_AMOUNT_SQL),
     ("t_critical_lookup", requests.t_critical_lookup, requests.T_CRITICAL_LOOKUP_SQL),
