@@ -35,6 +35,7 @@ from detectable.operators.moments import fill_empty_buckets, iteration_moments,
 from detectable.plans.common import (
     ALPHA,
     BUCKET_SQL,
+    DOF_SQL,
     ITERATIONS_SQL,
     N_BUCKETS,
     N_ITER,
@@ -333,3 +334,53 @@ SELECT 50 AS n_buckets, 50 AS min_buckets, mean, variance, t.t_value,
        CASE WHEN mean <> 0 THEN t.t_value * sqrt(2 * variance / 50) / mean END AS mde
 FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = 40
 """
+
+
+# Moments of the bucket totals per iteration, with the delta-method variance of amount / purchases.
+BUCKET_MOMENTS_SQL = f"""
+WITH m AS (
+    SELECT iteration, CAST(count(*) AS INTEGER) AS n, avg(amount) AS mean_num, avg(purchases) AS mean_den,
+           var_samp(amount) AS var_num, var_samp(purchases) AS var_den, covar_samp(amount, purchases) AS covar
+    FROM ({BUCKET_TOTALS_SQL}) GROUP BY iteration
+)
+SELECT iteration, n, mean_num, mean_den, var_num, var_den, covar,
+       CASE WHEN mean_den <> 0 THEN mean_num / mean_den END AS ratio,
+       CASE WHEN mean_den <> 0 THEN var_num / (mean_den * mean_den)
+            - 2 * mean_num * covar / (mean_den * mean_den * mean_den)
+            + mean_num * mean_num * var_den / (mean_den * mean_den * mean_den * mean_den) END AS ratio_var
+FROM m
+"""
+
+
+def _delta_ratio_mde_sql(den: str, where: str) -> str:
+    """Delta-method MDE of sum(amount) / sum(den) over 50 buckets and 10 iterations, alpha 0.05."""
+    return f"""
+WITH cells AS (
+    SELECT iteration, {BUCKET_SQL} AS bucket, sum(amount) AS x, sum({den}) AS y
+    FROM (SELECT DISTINCT * FROM purchases WHERE {where}) AS p, {ITERATIONS_SQL} AS i GROUP BY ALL
+), grid AS (
+    SELECT iteration, CAST(range AS INTEGER) AS bucket FROM {ITERATIONS_SQL} AS i, range(0, 50)
+), filled AS (
+    SELECT grid.iteration, coalesce(cells.x, 0.0) AS x, CAST(coalesce(cells.y, 0) AS DOUBLE) AS y
+    FROM grid LEFT JOIN cells USING (iteration, bucket)
+), m AS (
+    SELECT iteration, avg(x) AS mx, avg(y) AS my, var_samp(x) AS vx, var_samp(y) AS vy, covar_samp(x, y) AS c
+    FROM filled GROUP BY iteration
+), per_iteration AS (
+    SELECT CASE WHEN my <> 0 THEN mx / my END AS r,
+           CASE WHEN my <> 0 THEN vx / (my * my) - 2 * mx * c / (my * my * my) + mx * mx * vy / (my * my * my * my) END AS v
+    FROM m
+), summary AS (SELECT avg(r) AS mean, avg(v) AS variance FROM per_iteration)
+SELECT 50 AS n_buckets, 50 AS min_buckets, mean, variance, t.t_value,
+       CASE WHEN mean <> 0 THEN t.t_value * sqrt(2 * variance / 50) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = {DOF_SQL.format(n="50")}
+"""
+
+
+# Delta-method MDE of the average purchase amount (one unit per purchase).
+MDE_AVERAGE_ORDER_VALUE_SQL = _delta_ratio_mde_sql("1", "user_id IS NOT NULL AND amount IS NOT NULL")
+
+# Delta-method MDE of amount per item.
+MDE_PRICE_PER_ITEM_SQL = _delta_ratio_mde_sql(
+    "items_cnt", "user_id IS NOT NULL AND amount IS NOT NULL AND items_cnt IS NOT NULL"
+)

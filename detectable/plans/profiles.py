@@ -265,3 +265,69 @@ ASSIGN_VARIANTS_SQL = f"""
 SELECT user_id, iteration, {BUCKET_SQL} AS bucket, {VARIANT_SQL} AS variant
 FROM (SELECT DISTINCT user_id FROM user_activity WHERE user_id IS NOT NULL) AS u, {ITERATIONS_SQL} AS i
 """
+
+
+# Rows per month, rows loaded 7 and 30 days after the month closed, and the last load.
+LATE_ROWS_BY_MONTH_SQL = """
+SELECT event_month, count(*) AS row_count,
+       count(*) FILTER (WHERE loaded_at >= CAST(event_month + INTERVAL 1 MONTH + INTERVAL 7 DAY AS TIMESTAMP)) AS after_7_days,
+       count(*) FILTER (WHERE loaded_at >= CAST(event_month + INTERVAL 1 MONTH + INTERVAL 30 DAY AS TIMESTAMP)) AS after_30_days,
+       max(loaded_at) AS last_loaded_at,
+       CAST(count(*) FILTER (WHERE loaded_at >= CAST(event_month + INTERVAL 1 MONTH + INTERVAL 7 DAY AS TIMESTAMP)) AS DOUBLE)
+           / count(*) AS late_share
+FROM user_activity GROUP BY event_month
+"""
+
+# The 10 users with the most distinct rows in each month, and their share of the month.
+TOP_ACCOUNTS_BY_MONTH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM user_activity WHERE user_id IS NOT NULL),
+per_user AS (SELECT event_month, user_id, count(*) AS row_count FROM d GROUP BY event_month, user_id),
+months AS (SELECT event_month, count(*) AS n FROM d GROUP BY event_month),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY event_month ORDER BY row_count DESC, user_id) AS top_rank FROM per_user
+)
+SELECT r.event_month, CAST(r.top_rank AS INTEGER) AS top_rank, r.user_id, r.row_count,
+       CAST(r.row_count AS DOUBLE) / m.n AS share
+FROM ranked AS r JOIN months AS m USING (event_month) WHERE r.top_rank <= 10
+"""
+
+# Pre-month (2024-08) rollup rows with a vertical, each joined to the post-month (2024-09) rows of its pair.
+PRE_POST_PANEL_SQL = """
+WITH rollup AS (
+    SELECT event_month, user_id, vertical, segment_rank, max(revenue) AS revenue,
+           CAST(sum(tickets_cnt) AS BIGINT) AS tickets_cnt
+    FROM (SELECT DISTINCT * FROM user_activity
+          WHERE event_month IN (DATE '2024-08-01', DATE '2024-09-01') AND user_id IS NOT NULL)
+    GROUP BY event_month, user_id, vertical, segment_rank
+), pre AS (SELECT * FROM rollup WHERE event_month = DATE '2024-08-01' AND vertical IS NOT NULL),
+post AS (SELECT * FROM rollup WHERE event_month = DATE '2024-09-01')
+SELECT pre.user_id, pre.vertical, pre.segment_rank AS segment_rank_pre, pre.revenue AS revenue_pre,
+       pre.tickets_cnt AS tickets_cnt_pre, post.segment_rank AS segment_rank_post, post.revenue AS revenue_post,
+       post.tickets_cnt AS tickets_cnt_post
+FROM pre LEFT JOIN post ON pre.user_id = post.user_id AND pre.vertical = post.vertical
+"""
+
+# Distinct users per vertical and pair of pre and post ranks of the panel.
+SEGMENT_MIGRATION_MATRIX_SQL = f"""
+SELECT vertical, segment_rank_pre, segment_rank_post, count(DISTINCT user_id) AS users
+FROM ({PRE_POST_PANEL_SQL}) GROUP BY vertical, segment_rank_pre, segment_rank_post
+"""
+
+# Pre-month (user, vertical) pairs that stay, churn, or are new in the analysis month, per vertical.
+PANEL_RETENTION_SUMMARY_SQL = """
+WITH pairs AS (
+    SELECT DISTINCT event_month, user_id, vertical FROM user_activity
+    WHERE user_id IS NOT NULL AND vertical IS NOT NULL AND event_month IN (DATE '2024-08-01', DATE '2024-09-01')
+), pre AS (SELECT user_id, vertical FROM pairs WHERE event_month = DATE '2024-08-01'),
+post AS (SELECT user_id, vertical FROM pairs WHERE event_month = DATE '2024-09-01'),
+flags AS (
+    SELECT coalesce(pre.vertical, post.vertical) AS vertical, pre.user_id IS NOT NULL AS has_pre,
+           post.user_id IS NOT NULL AS has_post
+    FROM pre FULL OUTER JOIN post ON pre.user_id = post.user_id AND pre.vertical = post.vertical
+)
+SELECT vertical, count(*) FILTER (WHERE has_pre) AS pre_pairs,
+       count(*) FILTER (WHERE has_pre AND has_post) AS retained,
+       count(*) FILTER (WHERE has_pre AND NOT has_post) AS churned,
+       count(*) FILTER (WHERE has_post AND NOT has_pre) AS new_pairs
+FROM flags GROUP BY vertical
+"""

@@ -296,3 +296,49 @@ SELECT 50 AS n_buckets, min_buckets, mean, variance, t.t_value,
        CASE WHEN min_buckets >= 2 AND mean <> 0 THEN t.t_value * sqrt(2 * se2) / mean END AS mde
 FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = {DOF_SQL.format(n="summary.min_buckets")}
 """
+
+
+# Daily wCR MDE of September 2024 for each non-NULL vertical on its own rows.
+MDE_WCR_BY_VERTICAL_SQL = f"""
+WITH rollup AS (
+    SELECT user_id, vertical, segment_rank, max(revenue) AS revenue, sum(tickets_cnt) AS tickets_cnt
+    FROM (SELECT DISTINCT * FROM user_activity
+          WHERE event_month = DATE '2024-09-01' AND user_id IS NOT NULL AND vertical IS NOT NULL)
+    GROUP BY user_id, vertical, segment_rank
+), cells AS (
+    SELECT vertical, iteration, {BUCKET_SQL} AS bucket, segment_rank,
+           sum(revenue) AS revenue, coalesce(sum(tickets_cnt), 0) AS conv, count(*) AS users
+    FROM rollup, {ITERATIONS_SQL} AS i GROUP BY ALL
+), buckets AS (
+    SELECT vertical, iteration, bucket, sum(revenue * conv / users) / nullif(sum(revenue), 0) / 30 AS daily_wcr
+    FROM cells GROUP BY vertical, iteration, bucket
+), per_iteration AS (
+    SELECT vertical, iteration, avg(daily_wcr) AS m, var_samp(daily_wcr) AS v, count(daily_wcr) AS n
+    FROM buckets GROUP BY vertical, iteration
+), summary AS (
+    SELECT vertical, avg(m) AS mean, avg(v) AS variance, CAST(min(n) AS INTEGER) AS min_buckets,
+           avg(CASE WHEN n > 0 THEN v / n END) AS se2
+    FROM per_iteration GROUP BY vertical
+)
+SELECT vertical, 50 AS n_buckets, min_buckets, mean, variance, t.t_value,
+       CASE WHEN min_buckets >= 2 AND mean <> 0 THEN t.t_value * sqrt(2 * se2) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = {DOF_SQL.format(n="summary.min_buckets")}
+"""
+
+# Unbucketed wCR of every month over all of its rollup rows.
+WCR_POPULATION_VALUE_SQL = """
+WITH rollup AS (
+    SELECT event_month, user_id, vertical, segment_rank, max(revenue) AS revenue, sum(tickets_cnt) AS tickets_cnt
+    FROM (SELECT DISTINCT * FROM user_activity WHERE user_id IS NOT NULL)
+    GROUP BY event_month, user_id, vertical, segment_rank
+), strata AS (
+    SELECT event_month, vertical, segment_rank, sum(revenue) AS revenue,
+           coalesce(sum(tickets_cnt), 0) AS conv, count(*) AS users
+    FROM rollup GROUP BY event_month, vertical, segment_rank
+), w AS (
+    SELECT event_month, sum(revenue * conv / users) / nullif(sum(revenue), 0) AS wcr, count(*) AS strata
+    FROM strata GROUP BY event_month
+), u AS (SELECT event_month, count(DISTINCT user_id) AS users FROM rollup GROUP BY event_month)
+SELECT event_month, wcr, wcr / day(last_day(event_month)) AS daily_wcr, users, strata
+FROM w JOIN u USING (event_month)
+"""

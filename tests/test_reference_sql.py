@@ -23,6 +23,16 @@ CASES = [
     ("mde_cuped_wcr", cuped.mde_cuped_wcr, cuped.MDE_CUPED_WCR_SQL),
     ("bucket_totals", amount.bucket_totals, amount.BUCKET_TOTALS_SQL),
     ("mde_total_amount", amount.mde_total_amount, amount.MDE_TOTAL_AMOUNT_SQL),
+    ("bucket_moments", amount.bucket_moments, amount.BUCKET_MOMENTS_SQL),
+    ("mde_average_order_value", amount.mde_average_order_value, amount.MDE_AVERAGE_ORDER_VALUE_SQL),
+    ("mde_price_per_item", amount.mde_price_per_item, amount.MDE_PRICE_PER_ITEM_SQL),
+    ("mde_wcr_by_vertical", wcr.mde_wcr_by_vertical, wcr.MDE_WCR_BY_VERTICAL_SQL),
+    ("wcr_population_value", wcr.wcr_population_value, wcr.WCR_POPULATION_VALUE_SQL),
+    ("late_rows_by_month", profiles.late_rows_by_month, profiles.LATE_ROWS_BY_MONTH_SQL),
+    ("top_accounts_by_month", profiles.top_accounts_by_month, profiles.TOP_ACCOUNTS_BY_MONTH_SQL),
+    ("pre_post_panel", profiles.pre_post_panel, profiles.PRE_POST_PANEL_SQL),
+    ("segment_migration_matrix", profiles.segment_migration_matrix, profiles.SEGMENT_MIGRATION_MATRIX_SQL),
+    ("panel_retention_summary", profiles.panel_retention_summary, profiles.PANEL_RETENTION_SUMMARY_SQL),
     ("t_critical_lookup", requests.t_critical_lookup, requests.T_CRITICAL_LOOKUP_SQL),
     ("dedup_user_activity", maintenance.dedup_user_activity, maintenance.DEDUP_USER_ACTIVITY_SQL),
     ("build_monthly_user_rollup", maintenance.build_monthly_user_rollup, maintenance.BUILD_MONTHLY_USER_ROLLUP_SQL),
