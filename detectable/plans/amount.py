@@ -352,35 +352,113 @@ FROM m
 """
 
 
-def _delta_ratio_mde_sql(den: str, where: str) -> str:
-    """Delta-method MDE of sum(amount) / sum(den) over 50 buckets and 10 iterations, alpha 0.05."""
+def _delta_ratio_mde_sql(den: str, where: str, key: str = "0") -> str:
+    """Delta-method MDE of sum(amount) / sum(den) per value of ``key`` (50 buckets, 10 iterations, alpha 0.05)."""
     return f"""
-WITH cells AS (
-    SELECT iteration, {BUCKET_SQL} AS bucket, sum(amount) AS x, sum({den}) AS y
-    FROM (SELECT DISTINCT * FROM purchases WHERE {where}) AS p, {ITERATIONS_SQL} AS i GROUP BY ALL
+WITH p AS (SELECT DISTINCT * FROM purchases WHERE {where}),
+cells AS (
+    SELECT {key} AS k, iteration, {BUCKET_SQL} AS bucket, sum(amount) AS x, sum({den}) AS y
+    FROM p, {ITERATIONS_SQL} AS i GROUP BY ALL
 ), grid AS (
-    SELECT iteration, CAST(range AS INTEGER) AS bucket FROM {ITERATIONS_SQL} AS i, range(0, 50)
+    SELECT k, iteration, CAST(range AS INTEGER) AS bucket
+    FROM (SELECT DISTINCT {key} AS k FROM p) AS keys, {ITERATIONS_SQL} AS i, range(0, 50)
 ), filled AS (
-    SELECT grid.iteration, coalesce(cells.x, 0.0) AS x, CAST(coalesce(cells.y, 0) AS DOUBLE) AS y
-    FROM grid LEFT JOIN cells USING (iteration, bucket)
+    SELECT grid.k, grid.iteration, coalesce(cells.x, 0.0) AS x, CAST(coalesce(cells.y, 0) AS DOUBLE) AS y
+    FROM grid LEFT JOIN cells USING (k, iteration, bucket)
 ), m AS (
-    SELECT iteration, avg(x) AS mx, avg(y) AS my, var_samp(x) AS vx, var_samp(y) AS vy, covar_samp(x, y) AS c
-    FROM filled GROUP BY iteration
+    SELECT k, iteration, avg(x) AS mx, avg(y) AS my, var_samp(x) AS vx, var_samp(y) AS vy, covar_samp(x, y) AS c
+    FROM filled GROUP BY k, iteration
 ), per_iteration AS (
-    SELECT CASE WHEN my <> 0 THEN mx / my END AS r,
+    SELECT k, CASE WHEN my <> 0 THEN mx / my END AS r,
            CASE WHEN my <> 0 THEN vx / (my * my) - 2 * mx * c / (my * my * my) + mx * mx * vy / (my * my * my * my) END AS v
     FROM m
-), summary AS (SELECT avg(r) AS mean, avg(v) AS variance FROM per_iteration)
-SELECT 50 AS n_buckets, 50 AS min_buckets, mean, variance, t.t_value,
+), summary AS (SELECT k, avg(r) AS mean, avg(v) AS variance FROM per_iteration GROUP BY k)
+SELECT k, 50 AS n_buckets, 50 AS min_buckets, mean, variance, t.t_value,
        CASE WHEN mean <> 0 THEN t.t_value * sqrt(2 * variance / 50) / mean END AS mde
 FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = {DOF_SQL.format(n="50")}
 """
 
 
+def _total_mde_sql(source: str, key: str) -> str:
+    """MDE of total amount per value of ``key`` over distinct purchases ``source`` (50 buckets, 10 iterations)."""
+    return f"""
+WITH p AS ({source}),
+cells AS (
+    SELECT {key} AS k, iteration, {BUCKET_SQL} AS bucket, sum(amount) AS amount
+    FROM p, {ITERATIONS_SQL} AS i WHERE user_id IS NOT NULL GROUP BY ALL
+), grid AS (
+    SELECT k, iteration, CAST(range AS INTEGER) AS bucket
+    FROM (SELECT DISTINCT {key} AS k FROM p WHERE user_id IS NOT NULL) AS keys, {ITERATIONS_SQL} AS i, range(0, 50)
+), filled AS (
+    SELECT grid.k, grid.iteration, coalesce(cells.amount, 0.0) AS amount
+    FROM grid LEFT JOIN cells USING (k, iteration, bucket)
+), per_iteration AS (
+    SELECT k, iteration, avg(amount) AS m, var_samp(amount) AS v FROM filled GROUP BY k, iteration
+), summary AS (SELECT k, avg(m) AS mean, avg(v) AS variance FROM per_iteration GROUP BY k)
+SELECT k, 50 AS n_buckets, 50 AS min_buckets, mean, variance, t.t_value,
+       CASE WHEN mean <> 0 THEN t.t_value * sqrt(2 * variance / 50) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = 40
+"""
+
+
+_ROW_SUMMARY = "n_buckets, min_buckets, mean, variance, t_value, mde"
+
 # Delta-method MDE of the average purchase amount (one unit per purchase).
-MDE_AVERAGE_ORDER_VALUE_SQL = _delta_ratio_mde_sql("1", "user_id IS NOT NULL AND amount IS NOT NULL")
+MDE_AVERAGE_ORDER_VALUE_SQL = (
+    f"SELECT {_ROW_SUMMARY} FROM ({_delta_ratio_mde_sql('1', 'user_id IS NOT NULL AND amount IS NOT NULL')})"
+)
 
 # Delta-method MDE of amount per item.
-MDE_PRICE_PER_ITEM_SQL = _delta_ratio_mde_sql(
-    "items_cnt", "user_id IS NOT NULL AND amount IS NOT NULL AND items_cnt IS NOT NULL"
+MDE_PRICE_PER_ITEM_SQL = (
+    f"SELECT {_ROW_SUMMARY} FROM ("
+    f"{_delta_ratio_mde_sql('items_cnt', 'user_id IS NOT NULL AND amount IS NOT NULL AND items_cnt IS NOT NULL')})"
+)
+
+# Delta-method MDE of the average purchase amount for each vertical on its own purchases.
+MDE_PURCHASES_BY_VERTICAL_SQL = (
+    f"SELECT k AS vertical, {_ROW_SUMMARY} FROM ("
+    f"{_delta_ratio_mde_sql('1', 'user_id IS NOT NULL AND amount IS NOT NULL', 'vertical')})"
 )
+
+# MDE of total amount for each UTC calendar month of purchase.
+MDE_TOTAL_AMOUNT_BY_MONTH_SQL = (
+    f"SELECT k AS purchase_month, {_ROW_SUMMARY} FROM ("
+    f"{_total_mde_sql('SELECT DISTINCT * FROM purchases', 'CAST(date_trunc(\'month\', purchased_at) AS DATE)')})"
+)
+
+# MDE of total amount for each non-NULL channel value as stored.
+MDE_AMOUNT_BY_CHANNEL_SQL = (
+    f"SELECT k AS channel, {_ROW_SUMMARY} FROM ("
+    f"{_total_mde_sql('SELECT DISTINCT * FROM purchases WHERE channel IS NOT NULL', 'channel')})"
+)
+
+# MDE of total amount after 7, 14, 21 and 28 days from 2024-09-01 00:00 UTC.
+MDE_BY_DURATION_SQL = (
+    f"SELECT CAST(k AS INTEGER) AS days, {_ROW_SUMMARY} FROM ("
+    + _total_mde_sql(
+        "SELECT p.*, d.days FROM (SELECT DISTINCT * FROM purchases) AS p JOIN (VALUES (7), (14), (21), (28)) AS d(days)"
+        " ON p.purchased_at >= TIMESTAMPTZ '2024-09-01 00:00:00+00'"
+        " AND p.purchased_at < TIMESTAMPTZ '2024-09-01 00:00:00+00' + d.days * INTERVAL 1 DAY",
+        "days",
+    )
+    + ")"
+)
+
+# Full-bucketing MDE of amount per buyer: each non-empty bucket's amount over its distinct buyers.
+MDE_AMOUNT_PER_BUYER_FULL_BUCKETED_SQL = f"""
+WITH users AS (
+    SELECT user_id, sum(amount) AS amount
+    FROM (SELECT DISTINCT * FROM purchases WHERE user_id IS NOT NULL AND amount IS NOT NULL) GROUP BY user_id
+), buckets AS (
+    SELECT iteration, {BUCKET_SQL} AS bucket, sum(amount) / count(*) AS value
+    FROM users, {ITERATIONS_SQL} AS i GROUP BY ALL
+), per_iteration AS (
+    SELECT iteration, avg(value) AS m, var_samp(value) AS v, count(value) AS n FROM buckets GROUP BY iteration
+), summary AS (
+    SELECT avg(m) AS mean, avg(v) AS variance, CAST(min(n) AS INTEGER) AS min_buckets, avg(v / n) AS se2
+    FROM per_iteration
+)
+SELECT 50 AS n_buckets, min_buckets, mean, variance, t.t_value,
+       CASE WHEN min_buckets >= 2 AND mean <> 0 THEN t.t_value * sqrt(2 * se2) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = {DOF_SQL.format(n="summary.min_buckets")}
+"""

@@ -208,3 +208,55 @@ SELECT event_month, user_id, vertical, segment_rank, max(revenue) AS revenue,
        CAST(sum(tickets_cnt) AS BIGINT) AS tickets_cnt, CAST(sum(row_count) AS BIGINT) AS row_count
 FROM fixed GROUP BY event_month, user_id, vertical, segment_rank
 """
+
+# Rows per first failing check of the user mart, repeated copies of passing rows, and valid rows.
+VALIDATE_USER_ACTIVITY_SQL = """
+WITH checked AS (
+    SELECT *, CASE
+        WHEN user_id IS NULL THEN 'null_user_id'
+        WHEN vertical IS NULL THEN 'null_vertical'
+        WHEN segment_rank IS NULL THEN 'null_segment_rank'
+        WHEN segment_rank NOT BETWEEN 1 AND 4 THEN 'segment_out_of_range'
+        WHEN day(event_month) <> 1 THEN 'month_not_first_day'
+        WHEN event_ts < CAST(event_month AS TIMESTAMP) OR event_ts >= CAST(event_month + INTERVAL 1 MONTH AS TIMESTAMP)
+            THEN 'event_outside_month'
+        WHEN loaded_at < event_ts THEN 'loaded_before_event'
+    END AS reason
+    FROM user_activity
+), copies AS (
+    SELECT count(*) AS k FROM checked WHERE reason IS NULL
+    GROUP BY user_id, event_month, vertical, segment_rank, revenue, tickets_cnt, event_ts, loaded_at
+), counts AS (
+    SELECT reason, count(*) AS row_count FROM checked WHERE reason IS NOT NULL GROUP BY reason
+    UNION ALL SELECT 'repeated_row', sum(k - 1) FROM copies
+    UNION ALL SELECT 'valid', count(*) FROM copies
+), reasons AS (
+    SELECT * FROM (VALUES ('null_user_id'), ('null_vertical'), ('null_segment_rank'), ('segment_out_of_range'),
+        ('month_not_first_day'), ('event_outside_month'), ('loaded_before_event'), ('repeated_row'), ('valid')) AS r(reason)
+)
+SELECT reasons.reason, CAST(coalesce(sum(counts.row_count), 0) AS BIGINT) AS row_count
+FROM reasons LEFT JOIN counts USING (reason) GROUP BY reasons.reason
+"""
+
+# Rows per first failing check of the purchases, repeated deliveries of passing purchases, and valid rows.
+VALIDATE_PURCHASES_SQL = """
+WITH checked AS (
+    SELECT *, CASE
+        WHEN user_id IS NULL THEN 'null_user_id'
+        WHEN amount IS NULL THEN 'null_amount'
+        WHEN items_cnt IS NULL THEN 'null_items_cnt'
+        WHEN ingested_at < purchased_at THEN 'ingested_before_purchase'
+    END AS reason
+    FROM purchases
+), copies AS (SELECT count(*) AS k FROM checked WHERE reason IS NULL GROUP BY purchase_id),
+counts AS (
+    SELECT reason, count(*) AS row_count FROM checked WHERE reason IS NOT NULL GROUP BY reason
+    UNION ALL SELECT 'repeated_purchase', sum(k - 1) FROM copies
+    UNION ALL SELECT 'valid', count(*) FROM copies
+), reasons AS (
+    SELECT * FROM (VALUES ('null_user_id'), ('null_amount'), ('null_items_cnt'), ('ingested_before_purchase'),
+        ('repeated_purchase'), ('valid')) AS r(reason)
+)
+SELECT reasons.reason, CAST(coalesce(sum(counts.row_count), 0) AS BIGINT) AS row_count
+FROM reasons LEFT JOIN counts USING (reason) GROUP BY reasons.reason
+"""

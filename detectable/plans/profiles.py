@@ -331,3 +331,22 @@ SELECT vertical, count(*) FILTER (WHERE has_pre) AS pre_pairs,
        count(*) FILTER (WHERE has_post AND NOT has_pre) AS new_pairs
 FROM flags GROUP BY vertical
 """
+
+# Users, distinct rows, revenue and the largest user's share of rows per bucket of September 2024.
+BUCKET_SIZE_PROFILE_SQL = f"""
+WITH users AS (
+    SELECT user_id, count(*) AS row_count, coalesce(sum(revenue), 0.0) AS revenue
+    FROM (SELECT DISTINCT * FROM user_activity WHERE event_month = DATE '2024-09-01' AND user_id IS NOT NULL)
+    GROUP BY user_id
+), cells AS (
+    SELECT iteration, {BUCKET_SQL} AS bucket, count(*) AS users, sum(row_count) AS row_count,
+           sum(revenue) AS revenue, max(row_count) AS top_rows
+    FROM users, {ITERATIONS_SQL} AS i GROUP BY ALL
+), grid AS (
+    SELECT iteration, CAST(range AS INTEGER) AS bucket FROM {ITERATIONS_SQL} AS i, range(0, 50)
+)
+SELECT grid.iteration, grid.bucket, coalesce(cells.users, 0) AS users,
+       CAST(coalesce(cells.row_count, 0) AS BIGINT) AS row_count, coalesce(cells.revenue, 0.0) AS revenue,
+       CAST(cells.top_rows AS DOUBLE) / nullif(cells.row_count, 0) AS top_user_share
+FROM grid LEFT JOIN cells USING (iteration, bucket)
+"""

@@ -342,3 +342,38 @@ WITH rollup AS (
 SELECT event_month, wcr, wcr / day(last_day(event_month)) AS daily_wcr, users, strata
 FROM w JOIN u USING (event_month)
 """
+
+# Stratum shares of bucket revenue and conversions per user, for September 2024.
+SEGMENT_WEIGHTS_SQL = f"""
+SELECT iteration, bucket, vertical, segment_rank, revenue, tickets_cnt, users,
+       revenue / nullif(sum(revenue) OVER (PARTITION BY iteration, bucket), 0) AS share,
+       CAST(tickets_cnt AS DOUBLE) / users AS cr
+FROM ({SEGMENT_CELLS_SQL})
+"""
+
+# Delta-method MDE of conversions per active user in September 2024 (50 buckets, 10 iterations, alpha 0.05).
+MDE_CONVERSIONS_PER_USER_SQL = f"""
+WITH rollup AS (
+    SELECT user_id, vertical, segment_rank, sum(tickets_cnt) AS tickets_cnt
+    FROM (SELECT DISTINCT * FROM user_activity WHERE event_month = DATE '2024-09-01' AND user_id IS NOT NULL)
+    GROUP BY user_id, vertical, segment_rank
+), cells AS (
+    SELECT iteration, {BUCKET_SQL} AS bucket, coalesce(sum(tickets_cnt), 0) AS x, count(DISTINCT user_id) AS y
+    FROM rollup, {ITERATIONS_SQL} AS i GROUP BY ALL
+), grid AS (
+    SELECT iteration, CAST(range AS INTEGER) AS bucket FROM {ITERATIONS_SQL} AS i, range(0, 50)
+), filled AS (
+    SELECT grid.iteration, CAST(coalesce(x, 0) AS DOUBLE) AS x, CAST(coalesce(y, 0) AS DOUBLE) AS y
+    FROM grid LEFT JOIN cells USING (iteration, bucket)
+), m AS (
+    SELECT iteration, avg(x) AS mx, avg(y) AS my, var_samp(x) AS vx, var_samp(y) AS vy, covar_samp(x, y) AS c
+    FROM filled GROUP BY iteration
+), per_iteration AS (
+    SELECT CASE WHEN my <> 0 THEN mx / my END AS r,
+           CASE WHEN my <> 0 THEN vx / (my * my) - 2 * mx * c / (my * my * my) + mx * mx * vy / (my * my * my * my) END AS v
+    FROM m
+), summary AS (SELECT avg(r) AS mean, avg(v) AS variance FROM per_iteration)
+SELECT 50 AS n_buckets, 50 AS min_buckets, mean, variance, t.t_value,
+       CASE WHEN mean <> 0 THEN t.t_value * sqrt(2 * variance / 50) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = 40
+"""

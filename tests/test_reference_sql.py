@@ -33,6 +33,20 @@ CASES = [
     ("pre_post_panel", profiles.pre_post_panel, profiles.PRE_POST_PANEL_SQL),
     ("segment_migration_matrix", profiles.segment_migration_matrix, profiles.SEGMENT_MIGRATION_MATRIX_SQL),
     ("panel_retention_summary", profiles.panel_retention_summary, profiles.PANEL_RETENTION_SUMMARY_SQL),
+    ("mde_purchases_by_vertical", amount.mde_purchases_by_vertical, amount.MDE_PURCHASES_BY_VERTICAL_SQL),
+    ("mde_total_amount_by_month", amount.mde_total_amount_by_month, amount.MDE_TOTAL_AMOUNT_BY_MONTH_SQL),
+    ("mde_amount_by_channel", amount.mde_amount_by_channel, amount.MDE_AMOUNT_BY_CHANNEL_SQL),
+    ("mde_by_duration", amount.mde_by_duration, amount.MDE_BY_DURATION_SQL),
+    (
+        "mde_amount_per_buyer_full_bucketed",
+        amount.mde_amount_per_buyer_full_bucketed,
+        amount.MDE_AMOUNT_PER_BUYER_FULL_BUCKETED_SQL,
+    ),
+    ("segment_weights", wcr.segment_weights_by_bucket, wcr.SEGMENT_WEIGHTS_SQL),
+    ("mde_conversions_per_user", wcr.mde_conversions_per_user, wcr.MDE_CONVERSIONS_PER_USER_SQL),
+    ("bucket_size_profile", profiles.bucket_size_profile, profiles.BUCKET_SIZE_PROFILE_SQL),
+    ("validate_user_activity", maintenance.validate_user_activity, maintenance.VALIDATE_USER_ACTIVITY_SQL),
+    ("validate_purchases", maintenance.validate_purchases, maintenance.VALIDATE_PURCHASES_SQL),
     ("t_critical_lookup", requests.t_critical_lookup, requests.T_CRITICAL_LOOKUP_SQL),
     ("dedup_user_activity", maintenance.dedup_user_activity, maintenance.DEDUP_USER_ACTIVITY_SQL),
     ("build_monthly_user_rollup", maintenance.build_monthly_user_rollup, maintenance.BUILD_MONTHLY_USER_ROLLUP_SQL),
