@@ -34,6 +34,7 @@ from detectable.operators.metrics import (
 from detectable.operators.moments import fill_empty_buckets, iteration_moments, summarize
 from detectable.plans.common import (
     ALPHA,
+    BUCKET_OF_SQL,
     BUCKET_SQL,
     DOF_SQL,
     ITERATIONS_SQL,
@@ -462,3 +463,23 @@ SELECT 50 AS n_buckets, min_buckets, mean, variance, t.t_value,
        CASE WHEN min_buckets >= 2 AND mean <> 0 THEN t.t_value * sqrt(2 * se2) / mean END AS mde
 FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = {DOF_SQL.format(n="summary.min_buckets")}
 """
+
+# MDE of total amount for bucket counts 10, 20, 30, 50, 100 and 200 (alpha 0.05, 10 iterations).
+BUCKET_COUNT_STUDY_AMOUNT_SQL = f"""
+WITH candidates AS (SELECT * FROM (VALUES (10), (20), (30), (50), (100), (200)) AS c(nb)),
+users AS (
+    SELECT user_id, sum(amount) AS amount FROM (SELECT DISTINCT * FROM purchases) WHERE user_id IS NOT NULL GROUP BY user_id
+), cells AS (
+    SELECT nb, iteration, {BUCKET_OF_SQL.format(b="nb")} AS bucket, sum(amount) AS amount
+    FROM users, candidates, {ITERATIONS_SQL} AS i GROUP BY ALL
+), grid AS (
+    SELECT nb, iteration, CAST(b.range AS INTEGER) AS bucket
+    FROM candidates, {ITERATIONS_SQL} AS i, LATERAL (SELECT range FROM range(0, nb)) AS b
+), per_iteration AS (
+    SELECT grid.nb, grid.iteration, avg(coalesce(cells.amount, 0.0)) AS m, var_samp(coalesce(cells.amount, 0.0)) AS v
+    FROM grid LEFT JOIN cells USING (nb, iteration, bucket) GROUP BY grid.nb, grid.iteration
+), summary AS (SELECT nb, avg(m) AS mean, avg(v) AS variance FROM per_iteration GROUP BY nb)
+SELECT CAST(nb AS INTEGER) AS n_buckets, CAST(nb AS INTEGER) AS min_buckets, mean, variance, t.t_value,
+       CASE WHEN mean <> 0 THEN t.t_value * sqrt(2 * variance / nb) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = {DOF_SQL.format(n="summary.nb")}
+"""

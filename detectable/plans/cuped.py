@@ -282,3 +282,10 @@ SELECT 50 AS n_buckets, min_buckets, mean, variance, t.t_value,
        CASE WHEN min_buckets >= 2 AND mean <> 0 THEN t.t_value * sqrt(2 * se2) / mean END AS mde
 FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = {DOF_SQL.format(n="summary.min_buckets")}
 """
+
+# CUPED-adjusted wCR of each complete bucket below 50, per iteration.
+CUPED_ADJUST_SQL = f"""
+SELECT xy.iteration, xy.bucket, xy.x AS pre_wcr, xy.y AS post_wcr, xy.y - t.theta * xy.x + t.theta_offset AS adjusted
+FROM ({CUPED_XY_SQL}) AS xy JOIN ({CUPED_THETA_SQL}) AS t USING (iteration)
+WHERE xy.bucket < 50 AND xy.x IS NOT NULL AND xy.y IS NOT NULL
+"""

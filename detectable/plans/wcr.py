@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from detectable.functions.critical import SUPPORTED_ALPHAS, check_alpha, check_buckets
@@ -25,6 +25,7 @@ from detectable.operators.rollup import rollup_rows, usable_activity
 from detectable.plans.common import (
     ALPHA,
     BUCKET_CANDIDATES,
+    BUCKET_OF_SQL,
     BUCKET_SQL,
     DOF_SQL,
     ITERATIONS_SQL,
@@ -33,6 +34,7 @@ from detectable.plans.common import (
     PERIOD,
     T_VALUES_SQL,
 )
+from detectable.plans.maintenance import APPLY_SEGMENT_CHANGES_SQL
 from detectable.sources.storage import write_result
 from detectable.sources.tables import read_segment_changes, read_user_activity
 
@@ -155,6 +157,10 @@ def mde_iteration_stability(
     )
 
 
+# Relative difference under which two MDEs of a bucket-count study count as equal.
+TIE_TOLERANCE = 1e-9
+
+
 def _candidate_bucket_wcr(rollup: DataFrame, keys: list[str], candidates, n_iter: int, period) -> DataFrame:
     """Bucket daily wCR for several bucket counts: hash once, then ``pmod`` by each count."""
     hashed = with_bucket_hash(with_iterations(rollup, n_iter))
@@ -179,14 +185,25 @@ def bucket_count_study(
 def best_bucket_count_by_vertical(
     spark: SparkSession, data_dir: str, period=PERIOD, alpha: float = ALPHA, n_iter: int = N_ITER, candidates=BUCKET_CANDIDATES
 ) -> DataFrame:
-    """For each vertical, the candidate bucket count with the lowest daily wCR MDE (ties: fewer buckets)."""
+    """For each vertical, the candidate bucket count with the lowest daily wCR MDE (ties: fewer buckets).
+
+    A vertical with few users fills the same buckets under several counts,
+    which gives mathematically equal MDEs that differ only in rounding; MDEs
+    within a relative ``TIE_TOLERANCE`` of the lowest count as tied, so the
+    pick does not depend on the order in which sums were added.
+    """
     check_alpha(alpha)
     period = as_date(period)
     rollup = period_rollup(spark, data_dir, period).where(F.col("vertical").isNotNull())
     values = _candidate_bucket_wcr(rollup, ["vertical"], candidates, n_iter, period)
     study = bucket_value_summary(values, ["vertical", "n_buckets"], "daily_wcr", "n_buckets", alpha)
-    best = study.where(F.col("mde").isNotNull()).groupBy("vertical").agg(
-        F.min_by(F.struct("n_buckets", "mde"), F.struct("mde", "n_buckets")).alias("best"),
+    # The study has one row per vertical and candidate, so this window is tiny.
+    scored = study.where(F.col("mde").isNotNull()).withColumn(
+        "_lowest", F.min("mde").over(Window.partitionBy("vertical"))
+    )
+    tied = F.abs(F.col("mde") - F.col("_lowest")) <= F.lit(TIE_TOLERANCE) * F.abs(F.col("_lowest"))
+    best = scored.groupBy("vertical").agg(
+        F.min_by(F.struct("n_buckets", "mde"), F.when(tied, F.col("n_buckets"))).alias("best"),
         F.count(F.lit(1)).cast("int").alias("candidates"),
     )
     return best.select("vertical", F.col("best.n_buckets").alias("n_buckets"), F.col("best.mde").alias("mde"), "candidates")
@@ -377,3 +394,135 @@ SELECT 50 AS n_buckets, 50 AS min_buckets, mean, variance, t.t_value,
        CASE WHEN mean <> 0 THEN t.t_value * sqrt(2 * variance / 50) / mean END AS mde
 FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = 40
 """
+
+
+def _wcr_summary_sql(
+    rollup: str,
+    keys: list[str],
+    buckets: str = "50",
+    alpha: str = "0.05",
+    days: str = "30",
+    iterations: str = ITERATIONS_SQL,
+    where: str = "TRUE",
+) -> str:
+    """Daily wCR MDE per ``keys`` over ``rollup`` (rows with key columns, user_id, vertical,
+    segment_rank, revenue, tickets_cnt); bucket count, alpha and days may be column expressions."""
+    k = "".join(f"{c}, " for c in keys)
+    return f"""
+WITH rollup AS ({rollup}),
+cells AS (
+    SELECT {k}{alpha} AS a, {buckets} AS nb, {days} AS days, iteration, {BUCKET_OF_SQL.format(b=buckets)} AS bucket,
+           vertical, segment_rank, sum(revenue) AS revenue, coalesce(sum(tickets_cnt), 0) AS conv, count(*) AS users
+    FROM rollup, {iterations} AS i WHERE {where} GROUP BY ALL
+), buckets AS (
+    SELECT {k}a, nb, iteration, bucket, sum(revenue * conv / users) / nullif(sum(revenue), 0) / days AS value
+    FROM cells GROUP BY {k}a, nb, days, iteration, bucket
+), per_iteration AS (
+    SELECT {k}a, nb, iteration, avg(value) AS m, var_samp(value) AS v, count(value) AS n
+    FROM buckets GROUP BY {k}a, nb, iteration
+), summary AS (
+    SELECT {k}a, nb, avg(m) AS mean, avg(v) AS variance, CAST(min(n) AS INTEGER) AS min_buckets,
+           avg(CASE WHEN n > 0 THEN v / n END) AS se2
+    FROM per_iteration GROUP BY {k}a, nb
+)
+SELECT {"".join(f"summary.{c}, " for c in keys)}summary.a AS alpha, CAST(summary.nb AS INTEGER) AS n_buckets,
+       min_buckets, mean, variance, t.t_value,
+       CASE WHEN min_buckets >= 2 AND mean <> 0 THEN t.t_value * sqrt(2 * se2) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t
+  ON t.alpha = summary.a AND t.dof = {DOF_SQL.format(n="summary.min_buckets")}
+"""
+
+
+def _rollup_sql(where: str, extra: str = "") -> str:
+    """Rollup of distinct activity rows with a user and ``where``, with ``extra`` columns carried."""
+    return f"""
+SELECT event_month, user_id, vertical, segment_rank, max(revenue) AS revenue, sum(tickets_cnt) AS tickets_cnt{extra}
+FROM (SELECT DISTINCT * FROM user_activity WHERE user_id IS NOT NULL AND {where})
+GROUP BY event_month, user_id, vertical, segment_rank
+"""
+
+
+_SUMMARY_SQL = "n_buckets, min_buckets, mean, variance, t_value, mde"
+_SEPTEMBER = "event_month = DATE '2024-09-01'"
+_MONTH_DAYS = "day(last_day(event_month))"
+
+# Daily wCR MDE of every month, all verticals together.
+MDE_WCR_MONTHLY_TREND_SQL = (
+    f"SELECT event_month, {_SUMMARY_SQL} FROM ("
+    f"{_wcr_summary_sql(_rollup_sql('TRUE'), ['event_month'], days=_MONTH_DAYS)})"
+)
+
+# Daily wCR MDE of every month and non-NULL vertical, each on its own rows.
+MDE_WCR_GRID_VERTICAL_MONTH_SQL = (
+    f"SELECT event_month, vkey AS vertical, {_SUMMARY_SQL} FROM ("
+    + _wcr_summary_sql(
+        f"SELECT *, vertical AS vkey FROM ({_rollup_sql('vertical IS NOT NULL')})", ["event_month", "vkey"], days=_MONTH_DAYS
+    )
+    + ")"
+)
+
+# Daily wCR MDE of September 2024 at alpha 0.05, 0.1 and 0.2.
+MDE_ALPHA_GRID_SQL = (
+    f"SELECT alpha, {_SUMMARY_SQL} FROM ("
+    + _wcr_summary_sql(
+        f"SELECT * FROM ({_rollup_sql(_SEPTEMBER)}), (VALUES (0.05), (0.1), (0.2)) AS levels(level)",
+        [],
+        alpha="CAST(level AS DOUBLE)",
+    )
+    + ")"
+)
+
+# Daily wCR MDE of September 2024 for bucket counts 10, 20, 30, 50 and 100.
+BUCKET_COUNT_STUDY_SQL = (
+    f"SELECT {_SUMMARY_SQL} FROM ("
+    + _wcr_summary_sql(
+        f"SELECT * FROM ({_rollup_sql(_SEPTEMBER)}), (VALUES (10), (20), (30), (50), (100)) AS c(nbk)", [], buckets="nbk"
+    )
+    + ")"
+)
+
+# Daily wCR MDE of September 2024 from iterations 1..k, for k = 1..20.
+MDE_ITERATION_STABILITY_SQL = (
+    f"SELECT CAST(k AS INTEGER) AS iterations, {_SUMMARY_SQL} FROM ("
+    + _wcr_summary_sql(
+        f"SELECT * FROM ({_rollup_sql(_SEPTEMBER)}), range(1, 21) AS ks(k)",
+        ["k"],
+        iterations="(SELECT CAST(range AS INTEGER) AS iteration FROM range(1, 21))",
+        where="iteration <= k",
+    )
+    + ")"
+)
+
+# Daily wCR MDE of September 2024 from rows loaded before 2024-10-03 00:00 UTC.
+MDE_WCR_AS_OF_SQL = (
+    f"SELECT TIMESTAMP '2024-10-03 00:00:00' AS as_of, {_SUMMARY_SQL} FROM ("
+    + _wcr_summary_sql(
+        _rollup_sql(f"{_SEPTEMBER} AND loaded_at < TIMESTAMPTZ '2024-10-03 00:00:00+00'"), []
+    )
+    + ")"
+)
+
+# Daily wCR MDE of September 2024 on the rollup with segment corrections applied.
+MDE_WCR_CORRECTED_SEGMENTS_SQL = (
+    f"SELECT {_SUMMARY_SQL} FROM ("
+    + _wcr_summary_sql(f"SELECT * FROM ({APPLY_SEGMENT_CHANGES_SQL}) WHERE {_SEPTEMBER}", [])
+    + ")"
+)
+
+# Per non-NULL vertical, the candidate bucket count with the lowest daily wCR MDE (smaller on a tie).
+BEST_BUCKET_COUNT_BY_VERTICAL_SQL = f"""
+WITH study AS ({_wcr_summary_sql(
+    f"SELECT *, vertical AS vkey FROM ({_rollup_sql(_SEPTEMBER + ' AND vertical IS NOT NULL')}),"
+    " (VALUES (10), (20), (30), (50), (100)) AS c(nbk)",
+    ["vkey", "nbk"],
+    buckets="nbk",
+)}), scored AS (
+    SELECT vkey, n_buckets, mde, count(mde) OVER (PARTITION BY vkey) AS candidates,
+           min(mde) OVER (PARTITION BY vkey) AS lowest
+    FROM study WHERE mde IS NOT NULL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY vkey ORDER BY n_buckets) AS pick
+    FROM scored WHERE abs(mde - lowest) <= 1e-9 * abs(lowest)
+)
+SELECT vkey AS vertical, n_buckets, mde, CAST(candidates AS INTEGER) AS candidates FROM ranked WHERE pick = 1
+"""

@@ -47,6 +47,16 @@ CASES = [
     ("bucket_size_profile", profiles.bucket_size_profile, profiles.BUCKET_SIZE_PROFILE_SQL),
     ("validate_user_activity", maintenance.validate_user_activity, maintenance.VALIDATE_USER_ACTIVITY_SQL),
     ("validate_purchases", maintenance.validate_purchases, maintenance.VALIDATE_PURCHASES_SQL),
+    ("mde_wcr_monthly_trend", wcr.mde_wcr_monthly_trend, wcr.MDE_WCR_MONTHLY_TREND_SQL),
+    ("mde_wcr_grid_vertical_month", wcr.mde_wcr_grid_vertical_month, wcr.MDE_WCR_GRID_VERTICAL_MONTH_SQL),
+    ("mde_alpha_grid", wcr.mde_alpha_grid, wcr.MDE_ALPHA_GRID_SQL),
+    ("bucket_count_study", wcr.bucket_count_study, wcr.BUCKET_COUNT_STUDY_SQL),
+    ("mde_iteration_stability", wcr.mde_iteration_stability, wcr.MDE_ITERATION_STABILITY_SQL),
+    ("mde_wcr_as_of", wcr.mde_wcr_as_of, wcr.MDE_WCR_AS_OF_SQL),
+    ("mde_wcr_corrected_segments", wcr.mde_wcr_corrected_segments, wcr.MDE_WCR_CORRECTED_SEGMENTS_SQL),
+    ("best_bucket_count_by_vertical", wcr.best_bucket_count_by_vertical, wcr.BEST_BUCKET_COUNT_BY_VERTICAL_SQL),
+    ("cuped_adjust", cuped.cuped_adjusted_buckets, cuped.CUPED_ADJUST_SQL),
+    ("bucket_count_study_amount", amount.bucket_count_study_amount, amount.BUCKET_COUNT_STUDY_AMOUNT_SQL),
     ("t_critical_lookup", requests.t_critical_lookup, requests.T_CRITICAL_LOOKUP_SQL),
     ("dedup_user_activity", maintenance.dedup_user_activity, maintenance.DEDUP_USER_ACTIVITY_SQL),
     ("build_monthly_user_rollup", maintenance.build_monthly_user_rollup, maintenance.BUILD_MONTHLY_USER_ROLLUP_SQL),
