@@ -122,9 +122,20 @@ def cuped_adjusted_buckets(
     )
 
 
-def cuped_summary(xy: DataFrame, keys: list[str], n_buckets: int, alpha: float) -> DataFrame:
+def cuped_summary(xy: DataFrame, keys: list[str], n_buckets, n_iter, alpha) -> DataFrame:
+    """MDE of the adjusted bucket values of each ``keys`` group.
+
+    Every iteration 1..K of a group counts, also one without any complete
+    kept bucket: it has n = 0, so min_buckets is 0 and the MDE is NULL
+    instead of being computed from the other iterations alone.
+    """
     adjusted = cuped_adjust(xy, keys, n_buckets)
-    return summarize(iteration_moments(adjusted, keys, "adjusted"), keys, n_buckets, alpha)
+    moments = iteration_moments(adjusted, keys, "adjusted")
+    count = F.col(n_iter) if isinstance(n_iter, str) else F.lit(int(n_iter))
+    groups = xy.select(*keys, count.alias("_k")).distinct()
+    every = groups.select(*keys, F.explode(F.sequence(F.lit(1), F.col("_k").cast("int"))).alias("iteration"))
+    filled = every.join(moments, [*keys, "iteration"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    return summarize(filled, keys, n_buckets, alpha)
 
 
 def mde_cuped_wcr(
@@ -141,7 +152,7 @@ def mde_cuped_wcr(
     check_alpha(alpha)
     check_buckets(n_buckets, n_iter)
     xy = cuped_xy(spark, data_dir, pre_period, period, n_buckets, n_iter)
-    return write_result(cuped_summary(xy, [], n_buckets, alpha).select(*SUMMARY), "mde_cuped_wcr", root)
+    return write_result(cuped_summary(xy, [], n_buckets, n_iter, alpha).select(*SUMMARY), "mde_cuped_wcr", root)
 
 
 def _with_null_rows(groups: DataFrame, summary: DataFrame, keys: list[str], n_buckets: int) -> DataFrame:
@@ -172,7 +183,7 @@ def mde_cuped_wcr_by_vertical(
     rollup = _pair_rollup(spark, data_dir, pre, cur).where(F.col("vertical").isNotNull())
     xy = bucket_pairs(panel_rollup(rollup, ["vertical"]), ["vertical"], n_buckets, n_iter)
     verticals = rollup.where(F.col("role") == "pre").select("vertical").distinct()
-    return _with_null_rows(verticals, cuped_summary(xy, ["vertical"], n_buckets, alpha), ["vertical"], n_buckets)
+    return _with_null_rows(verticals, cuped_summary(xy, ["vertical"], n_buckets, n_iter, alpha), ["vertical"], n_buckets)
 
 
 def _consecutive_periods(rollup: DataFrame) -> DataFrame:
@@ -196,7 +207,7 @@ def mde_cuped_grid_vertical_month(
     rollup = rollup.join(periods, "period", "left_semi")
     xy = bucket_pairs(panel_rollup(rollup, keys), keys, n_buckets, n_iter)
     groups = rollup.where(F.col("role") == "pre").select(*keys).distinct()
-    return _with_null_rows(groups, cuped_summary(xy, keys, n_buckets, alpha), keys, n_buckets)
+    return _with_null_rows(groups, cuped_summary(xy, keys, n_buckets, n_iter, alpha), keys, n_buckets)
 
 
 def cuped_gain_report(
@@ -289,3 +300,90 @@ SELECT xy.iteration, xy.bucket, xy.x AS pre_wcr, xy.y AS post_wcr, xy.y - t.thet
 FROM ({CUPED_XY_SQL}) AS xy JOIN ({CUPED_THETA_SQL}) AS t USING (iteration)
 WHERE xy.bucket < 50 AND xy.x IS NOT NULL AND xy.y IS NOT NULL
 """
+
+
+def _cuped_by_sql(panel: str, keys: list[str]) -> str:
+    """CUPED wCR MDE per ``keys`` group (50 buckets, 10 iterations, alpha 0.05) over ``panel``:
+    rows with the key columns, role ('pre' or 'post'), user_id, vertical, segment_rank, revenue
+    and tickets_cnt. One row per group with pre rows; iterations without kept values count as n = 0."""
+    k = ", ".join(keys)
+    on = " AND ".join(f"a.{c} = b.{c}" for c in keys)
+    return f"""
+WITH panel AS ({panel}),
+pairs AS (SELECT DISTINCT {k}, user_id, vertical FROM panel WHERE role = 'pre' AND vertical IS NOT NULL),
+population AS (
+    SELECT * FROM panel WHERE role = 'pre'
+    UNION ALL
+    SELECT a.* FROM panel AS a JOIN pairs AS b ON {on} AND a.user_id = b.user_id AND a.vertical = b.vertical
+    WHERE a.role = 'post'
+), cells AS (
+    SELECT {k}, iteration, {BUCKET_OF_SQL.format(b=100)} AS bucket, role, vertical, segment_rank,
+           sum(revenue) AS revenue, coalesce(sum(tickets_cnt), 0) AS conv, count(*) AS users
+    FROM population, {ITERATIONS_SQL} AS i GROUP BY ALL
+), wcr AS (
+    SELECT {k}, iteration, bucket, role, sum(revenue * conv / users) / nullif(sum(revenue), 0) AS wcr
+    FROM cells GROUP BY {k}, iteration, bucket, role
+), xy AS (
+    SELECT {k}, iteration, bucket, max(CASE WHEN role = 'pre' THEN wcr END) AS x,
+           max(CASE WHEN role = 'post' THEN wcr END) AS y
+    FROM wcr GROUP BY {k}, iteration, bucket
+), theta AS (
+    SELECT {k}, iteration, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS pairs,
+           covar_samp(y, x) AS c, var_samp(CASE WHEN y IS NOT NULL THEN x END) AS vx,
+           avg(CASE WHEN y IS NOT NULL THEN x END) AS mx
+    FROM xy GROUP BY {k}, iteration
+), adjusted AS (
+    SELECT xy.{k.replace(", ", ", xy.")}, xy.iteration,
+           xy.y - CASE WHEN t.pairs >= 2 AND t.vx > 0 THEN t.c / t.vx ELSE 0.0 END * (xy.x - t.mx) AS adjusted
+    FROM xy JOIN theta AS t USING ({k}, iteration)
+    WHERE xy.bucket < 50 AND xy.x IS NOT NULL AND xy.y IS NOT NULL
+), groups AS (SELECT DISTINCT {k} FROM panel WHERE role = 'pre'),
+every AS (SELECT groups.*, i.iteration FROM groups, {ITERATIONS_SQL} AS i),
+per_iteration AS (
+    SELECT every.{k.replace(", ", ", every.")}, every.iteration, avg(adjusted) AS m, var_samp(adjusted) AS v,
+           count(adjusted) AS n
+    FROM every LEFT JOIN adjusted USING ({k}, iteration)
+    GROUP BY every.{k.replace(", ", ", every.")}, every.iteration
+), summary AS (
+    SELECT {k}, avg(m) AS mean, avg(v) AS variance, CAST(min(n) AS INTEGER) AS min_buckets,
+           avg(CASE WHEN n > 0 THEN v / n END) AS se2
+    FROM per_iteration GROUP BY {k}
+)
+SELECT {k}, 50 AS n_buckets, min_buckets, mean, variance, t.t_value,
+       CASE WHEN min_buckets >= 2 AND mean <> 0 THEN t.t_value * sqrt(2 * se2) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = {DOF_SQL.format(n="summary.min_buckets")}
+"""
+
+
+# Rollup of distinct activity rows with a user and a vertical, every month.
+_VERTICAL_ROLLUP_SQL = """
+SELECT event_month, user_id, vertical, segment_rank, max(revenue) AS revenue, sum(tickets_cnt) AS tickets_cnt
+FROM (SELECT DISTINCT * FROM user_activity WHERE user_id IS NOT NULL AND vertical IS NOT NULL)
+GROUP BY event_month, user_id, vertical, segment_rank
+"""
+
+# CUPED wCR MDE of 2024-09 against 2024-08 for each non-NULL vertical with pre-month rows.
+MDE_CUPED_WCR_BY_VERTICAL_SQL = "SELECT vkey AS vertical, n_buckets, min_buckets, mean, variance, t_value, mde FROM (" + _cuped_by_sql(
+    f"""
+    SELECT vertical AS vkey, CASE WHEN event_month = DATE '2024-08-01' THEN 'pre' ELSE 'post' END AS role, *
+    FROM ({_VERTICAL_ROLLUP_SQL}) WHERE event_month IN (DATE '2024-08-01', DATE '2024-09-01')
+    """,
+    ["vkey"],
+) + ")"
+
+# CUPED wCR MDE of every vertical and every period 2024-02..2024-12 against the month before.
+MDE_CUPED_GRID_VERTICAL_MONTH_SQL = (
+    "SELECT period, vkey AS vertical, n_buckets, min_buckets, mean, variance, t_value, mde FROM ("
+    + _cuped_by_sql(
+        f"""
+    SELECT * FROM (
+        SELECT event_month AS period, vertical AS vkey, 'post' AS role, * FROM ({_VERTICAL_ROLLUP_SQL})
+        UNION ALL
+        SELECT CAST(event_month + INTERVAL 1 MONTH AS DATE) AS period, vertical AS vkey, 'pre' AS role, *
+        FROM ({_VERTICAL_ROLLUP_SQL})
+    ) WHERE period BETWEEN DATE '2024-02-01' AND DATE '2024-12-01'
+    """,
+        ["period", "vkey"],
+    )
+    + ")"
+)

@@ -136,7 +136,7 @@ def _cuped_answers(spark: SparkSession, data_dir: str, side: DataFrame, months)
     rollup = rollup.withColumn("role", F.when(F.col("event_month") == F.col("r_pre"), "pre").otherwise("post"))
     keys = [*PARAMS]
     xy = bucket_pairs(panel_rollup(rollup, keys), keys, "n_buckets", "n_iter")
-    return cuped_summary(xy, keys, "n_buckets", "alpha")
+    return cuped_summary(xy, keys, "n_buckets", "n_iter", "alpha")
 
 
 def _months(rows, *fields):

@@ -56,6 +56,8 @@ CASES = [
     ("mde_wcr_corrected_segments", wcr.mde_wcr_corrected_segments, wcr.MDE_WCR_CORRECTED_SEGMENTS_SQL),
     ("best_bucket_count_by_vertical", wcr.best_bucket_count_by_vertical, wcr.BEST_BUCKET_COUNT_BY_VERTICAL_SQL),
     ("cuped_adjust", cuped.cuped_adjusted_buckets, cuped.CUPED_ADJUST_SQL),
+    ("mde_cuped_wcr_by_vertical", cuped.mde_cuped_wcr_by_vertical, cuped.MDE_CUPED_WCR_BY_VERTICAL_SQL),
+    ("mde_cuped_grid_vertical_month", cuped.mde_cuped_grid_vertical_month, cuped.MDE_CUPED_GRID_VERTICAL_MONTH_SQL),
     ("bucket_count_study_amount", amount.bucket_count_study_amount, amount.BUCKET_COUNT_STUDY_AMOUNT_SQL),
     ("t_critical_lookup", requests.t_critical_lookup, requests.T_CRITICAL_LOOKUP_SQL),
     ("dedup_user_activity", maintenance.dedup_user_activity, maintenance.DEDUP_USER_ACTIVITY_SQL),
