@@ -116,3 +116,61 @@ SELECT iteration,
        CASE WHEN n0 >= 2 AND n1 >= 2 AND diff_var <> 0 THEN diff / sqrt(diff_var) END AS statistic
 FROM paired
 """
+
+
+def _aa_statistics_sql(extra_where: str, key: str, iterations: int) -> str:
+    """A/A daily wCR statistic per ``key`` value and iteration 1..``iterations`` for September 2024."""
+    its = f"(SELECT CAST(range AS INTEGER) AS iteration FROM range(1, {iterations + 1}))"
+    return f"""
+WITH rollup AS (
+    SELECT {key} AS k, user_id, vertical, segment_rank, max(revenue) AS revenue, sum(tickets_cnt) AS tickets_cnt
+    FROM (SELECT DISTINCT * FROM user_activity
+          WHERE event_month = DATE '2024-09-01' AND user_id IS NOT NULL AND {extra_where})
+    GROUP BY k, user_id, vertical, segment_rank
+), cells AS (
+    SELECT k, iteration, {VARIANT_SQL} AS variant, {BUCKET_SQL} AS bucket, vertical, segment_rank,
+           sum(revenue) AS revenue, coalesce(sum(tickets_cnt), 0) AS conv, count(*) AS users
+    FROM rollup, {its} AS i GROUP BY ALL
+), buckets AS (
+    SELECT k, iteration, variant, bucket, sum(revenue * conv / users) / nullif(sum(revenue), 0) / 30 AS daily_wcr
+    FROM cells GROUP BY k, iteration, variant, bucket
+), arms AS (
+    SELECT k, iteration, variant, avg(daily_wcr) AS m, var_samp(daily_wcr) AS v, count(daily_wcr) AS n
+    FROM buckets GROUP BY k, iteration, variant
+), paired AS (
+    SELECT k, iteration, max(CASE WHEN variant = 0 THEN m END) - max(CASE WHEN variant = 1 THEN m END) AS diff,
+           max(CASE WHEN variant = 0 THEN v / n END) + max(CASE WHEN variant = 1 THEN v / n END) AS diff_var,
+           coalesce(max(CASE WHEN variant = 0 THEN n END), 0) AS n0, coalesce(max(CASE WHEN variant = 1 THEN n END), 0) AS n1
+    FROM arms GROUP BY k, iteration
+)
+SELECT k, iteration,
+       CASE WHEN n0 >= 2 AND n1 >= 2 AND diff_var <> 0 THEN diff / sqrt(diff_var) END AS statistic
+FROM paired
+"""
+
+
+# Normality of 1000 A/A statistics of daily wCR for September 2024 (Jarque-Bera), with the share beyond t(0.05, 50).
+AA_NORMALITY_REPORT_SQL = f"""
+WITH s AS (SELECT statistic AS x FROM ({_aa_statistics_sql("TRUE", "0", 1000)}) WHERE statistic IS NOT NULL),
+c AS (SELECT count(*) AS n, avg(x) AS mean, stddev_samp(x) AS stddev FROM s),
+m AS (
+    SELECT avg(power(x - c.mean, 2)) AS m2, avg(power(x - c.mean, 3)) AS m3, avg(power(x - c.mean, 4)) AS m4,
+           avg(CASE WHEN abs(x) > 2.0210753903062737 THEN 1.0 ELSE 0.0 END) AS share_outside
+    FROM s, c
+), shape AS (
+    SELECT c.n, c.mean, c.stddev, m.m3 / power(m.m2, 1.5) AS skewness, m.m4 / (m.m2 * m.m2) - 3 AS kurtosis,
+           m.share_outside
+    FROM c, m
+)
+SELECT n, mean, stddev, skewness, kurtosis, n / 6.0 * (skewness * skewness + kurtosis * kurtosis / 4) AS jb,
+       exp(-(n / 6.0 * (skewness * skewness + kurtosis * kurtosis / 4)) / 2) AS p_value, share_outside
+FROM shape
+"""
+
+# Per non-NULL vertical: count, mean, sample spread and share beyond 2.021075 of 200 A/A statistics.
+AA_CALIBRATION_BY_VERTICAL_SQL = f"""
+SELECT k AS vertical, count(statistic) AS n, avg(statistic) AS mean, stddev_samp(statistic) AS stddev,
+       CAST(count(*) FILTER (WHERE abs(statistic) > 2.0210753903062737) AS DOUBLE) / nullif(count(statistic), 0)
+           AS share_outside
+FROM ({_aa_statistics_sql("vertical IS NOT NULL", "vertical", 200)}) GROUP BY k
+"""

@@ -38,6 +38,7 @@ from detectable.plans.common import (
     BUCKET_SQL,
     DOF_SQL,
     ITERATIONS_SQL,
+    VARIANT_SQL,
     N_BUCKETS,
     N_ITER,
     PERIOD,
@@ -483,3 +484,27 @@ SELECT CAST(nb AS INTEGER) AS n_buckets, CAST(nb AS INTEGER) AS min_buckets, mea
        CASE WHEN mean <> 0 THEN t.t_value * sqrt(2 * variance / nb) / mean END AS mde
 FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = {DOF_SQL.format(n="summary.nb")}
 """
+
+# Share of 1000 A/A splits of total amount beyond the t value, at alpha 0.05, 0.1 and 0.2 (50 buckets per arm).
+AA_FALSE_POSITIVE_RATE_AMOUNT_SQL = f"""
+WITH its AS (SELECT CAST(range AS INTEGER) AS iteration FROM range(1, 1001)),
+users AS (
+    SELECT user_id, sum(amount) AS amount FROM (SELECT DISTINCT * FROM purchases) WHERE user_id IS NOT NULL GROUP BY user_id
+), cells AS (
+    SELECT iteration, {VARIANT_SQL} AS variant, {BUCKET_SQL} AS bucket, coalesce(sum(amount), 0.0) AS amount
+    FROM users, its GROUP BY ALL
+), grid AS (
+    SELECT iteration, variant, CAST(range AS INTEGER) AS bucket
+    FROM (SELECT DISTINCT iteration, variant FROM cells), range(0, 50)
+), arms AS (
+    SELECT grid.iteration, grid.variant, avg(coalesce(cells.amount, 0.0)) AS m, var_samp(coalesce(cells.amount, 0.0)) AS v
+    FROM grid LEFT JOIN cells USING (iteration, variant, bucket) GROUP BY grid.iteration, grid.variant
+), stats AS (
+    SELECT a0.iteration,
+           CASE WHEN a0.v / 50 + a1.v / 50 <> 0 THEN (a0.m - a1.m) / sqrt(a0.v / 50 + a1.v / 50) END AS statistic
+    FROM arms AS a0 JOIN arms AS a1 ON a0.iteration = a1.iteration AND a0.variant = 0 AND a1.variant = 1
+)
+SELECT t.alpha, count(statistic) AS iterations, count(*) FILTER (WHERE abs(statistic) > t.t_value) AS rejections,
+       CAST(count(*) FILTER (WHERE abs(statistic) > t.t_value) AS DOUBLE) / count(statistic) AS rate
+FROM stats, {T_VALUES_SQL} AS t WHERE t.dof = 40 GROUP BY t.alpha
+"""

@@ -19,6 +19,9 @@ CASES = [
     ("weighted_conversion", wcr.weighted_conversion_by_bucket, wcr.WEIGHTED_CONVERSION_SQL),
     ("mde_wcr_month", wcr.mde_wcr_month, wcr.MDE_WCR_MONTH_SQL),
     ("aa_check_wcr", aa.aa_check_wcr, aa.AA_CHECK_WCR_SQL),
+    ("aa_normality_report", aa.aa_normality_report, aa.AA_NORMALITY_REPORT_SQL),
+    ("aa_calibration_by_vertical", aa.aa_calibration_by_vertical, aa.AA_CALIBRATION_BY_VERTICAL_SQL),
+    ("aa_false_positive_rate_amount", amount.aa_false_positive_rate_amount, amount.AA_FALSE_POSITIVE_RATE_AMOUNT_SQL),
     ("cuped_theta", cuped.cuped_theta, cuped.CUPED_THETA_SQL),
     ("mde_cuped_wcr", cuped.mde_cuped_wcr, cuped.MDE_CUPED_WCR_SQL),
     ("bucket_totals", amount.bucket_totals, amount.BUCKET_TOTALS_SQL),
