@@ -18,7 +18,7 @@ from detectable.functions.dates import as_date
 from detectable.functions.critical import SUPPORTED_ALPHAS
 from detectable.operators.aa import aa_statistics, normality, rejection_rates
 from detectable.operators.metrics import bucket_wcr
-from detectable.plans.common import BUCKET_SQL, ITERATIONS_SQL, N_BUCKETS, N_ITER, PERIOD, VARIANT_SQL
+from detectable.plans.common import BUCKET_SQL, ITERATIONS_SQL, N_BUCKETS, N_ITER, PERIOD, T_VALUES_SQL, VARIANT_SQL
 from detectable.plans.wcr import period_rollup
 
 # Significance used to count false alarms in the normality and calibration reports.
@@ -174,3 +174,12 @@ SELECT k AS vertical, count(statistic) AS n, avg(statistic) AS mean, stddev_samp
            AS share_outside
 FROM ({_aa_statistics_sql("vertical IS NOT NULL", "vertical", 200)}) GROUP BY k
 """
+
+# Share of 1000 A/A statistics of September 2024 daily wCR beyond the t value at each supported alpha.
+AA_FALSE_POSITIVE_RATE_WCR_SQL = f"""
+SELECT t.alpha, count(s.statistic) AS iterations,
+       count(*) FILTER (WHERE abs(s.statistic) > t.t_value) AS rejections,
+       CAST(count(*) FILTER (WHERE abs(s.statistic) > t.t_value) AS DOUBLE) / nullif(count(s.statistic), 0) AS rate
+FROM ({_aa_statistics_sql("TRUE", "0", 1000)}) AS s, {T_VALUES_SQL} AS t
+WHERE t.dof = 40 GROUP BY t.alpha
+"""

@@ -508,3 +508,76 @@ SELECT t.alpha, count(statistic) AS iterations, count(*) FILTER (WHERE abs(stati
        CAST(count(*) FILTER (WHERE abs(statistic) > t.t_value) AS DOUBLE) / count(statistic) AS rate
 FROM stats, {T_VALUES_SQL} AS t WHERE t.dof = 40 GROUP BY t.alpha
 """
+
+# CUPED MDE of total amount in 2024-09 with each bucket's 2024-08 amount as covariate (2B = 100 buckets).
+MDE_CUPED_TOTAL_AMOUNT_SQL = f"""
+WITH p AS (
+    SELECT user_id, CAST(date_trunc('month', purchased_at) AS DATE) AS month, amount
+    FROM (SELECT DISTINCT * FROM purchases) WHERE user_id IS NOT NULL
+), users AS (
+    SELECT user_id, sum(amount) FILTER (WHERE month = DATE '2024-08-01') AS x,
+           sum(amount) FILTER (WHERE month = DATE '2024-09-01') AS y
+    FROM p WHERE month IN (DATE '2024-08-01', DATE '2024-09-01') GROUP BY user_id
+), cells AS (
+    SELECT iteration, {BUCKET_OF_SQL.format(b=100)} AS bucket, sum(x) AS x, sum(y) AS y
+    FROM users, {ITERATIONS_SQL} AS i GROUP BY ALL
+), filled AS (
+    SELECT i.iteration, CAST(b.range AS INTEGER) AS bucket, coalesce(cells.x, 0.0) AS x, coalesce(cells.y, 0.0) AS y
+    FROM {ITERATIONS_SQL} AS i CROSS JOIN range(0, 100) AS b
+    LEFT JOIN cells ON cells.iteration = i.iteration AND cells.bucket = b.range
+), theta AS (
+    SELECT iteration, CASE WHEN var_samp(x) > 0 THEN covar_samp(y, x) / var_samp(x) ELSE 0.0 END AS th, avg(x) AS mx
+    FROM filled GROUP BY iteration
+), adjusted AS (
+    SELECT iteration, y - th * (x - mx) AS a FROM filled JOIN theta USING (iteration) WHERE bucket < 50
+), per_iteration AS (SELECT iteration, avg(a) AS m, var_samp(a) AS v FROM adjusted GROUP BY iteration),
+summary AS (SELECT avg(m) AS mean, avg(v) AS variance FROM per_iteration)
+SELECT 50 AS n_buckets, 50 AS min_buckets, mean, variance, t.t_value,
+       CASE WHEN mean <> 0 THEN t.t_value * sqrt(2 * variance / 50) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = 40
+"""
+
+# Average purchase amount MDE by the delta method and by full bucketing (non-empty buckets' own ratio).
+MDE_METHOD_COMPARISON_AOV_SQL = f"""
+WITH users AS (
+    SELECT user_id, sum(amount) AS amount, count(*) AS purchases
+    FROM (SELECT DISTINCT * FROM purchases WHERE user_id IS NOT NULL AND amount IS NOT NULL) GROUP BY user_id
+), buckets AS (
+    SELECT iteration, {BUCKET_SQL} AS bucket, sum(amount) / sum(purchases) AS value
+    FROM users, {ITERATIONS_SQL} AS i GROUP BY ALL
+), per_iteration AS (
+    SELECT iteration, avg(value) AS m, var_samp(value) AS v, count(value) AS n FROM buckets GROUP BY iteration
+), summary AS (
+    SELECT avg(m) AS mean, avg(v) AS variance, CAST(min(n) AS INTEGER) AS min_buckets, avg(v / n) AS se2
+    FROM per_iteration
+)
+SELECT 'delta' AS method, * FROM ({MDE_AVERAGE_ORDER_VALUE_SQL})
+UNION ALL
+SELECT 'full' AS method, 50 AS n_buckets, min_buckets, mean, variance, t.t_value,
+       CASE WHEN min_buckets >= 2 AND mean <> 0 THEN t.t_value * sqrt(2 * se2) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = {DOF_SQL.format(n="summary.min_buckets")}
+"""
+
+# Month-to-date MDE of total amount for every UTC purchase day (50 buckets, 10 iterations, alpha 0.05).
+CUMULATIVE_MDE_SQL = f"""
+WITH p AS (
+    SELECT *, CAST(purchased_at AS DATE) AS day FROM (SELECT DISTINCT * FROM purchases)
+), days AS (SELECT DISTINCT day FROM p),
+daily AS (
+    SELECT day, iteration, {BUCKET_SQL} AS bucket, sum(amount) AS amount
+    FROM p, {ITERATIONS_SQL} AS i WHERE user_id IS NOT NULL GROUP BY ALL
+), grid AS (
+    SELECT days.day, i.iteration, CAST(b.range AS INTEGER) AS bucket FROM days, {ITERATIONS_SQL} AS i, range(0, 50) AS b
+), running AS (
+    SELECT grid.day, grid.iteration, grid.bucket,
+           sum(coalesce(daily.amount, 0.0)) OVER (
+               PARTITION BY date_trunc('month', grid.day), grid.iteration, grid.bucket ORDER BY grid.day
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS amount
+    FROM grid LEFT JOIN daily USING (day, iteration, bucket)
+), per_iteration AS (
+    SELECT day, iteration, avg(amount) AS m, var_samp(amount) AS v FROM running GROUP BY day, iteration
+), summary AS (SELECT day, avg(m) AS mean, avg(v) AS variance FROM per_iteration GROUP BY day)
+SELECT day AS as_of_day, 50 AS n_buckets, 50 AS min_buckets, mean, variance, t.t_value,
+       CASE WHEN mean <> 0 THEN t.t_value * sqrt(2 * variance / 50) / mean END AS mde
+FROM summary LEFT JOIN {T_VALUES_SQL} AS t ON t.alpha = 0.05 AND t.dof = 40
+"""

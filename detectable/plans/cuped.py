@@ -302,10 +302,12 @@ WHERE xy.bucket < 50 AND xy.x IS NOT NULL AND xy.y IS NOT NULL
 """
 
 
-def _cuped_by_sql(panel: str, keys: list[str]) -> str:
+def _cuped_by_sql(panel: str, keys: list[str], raw: bool = False) -> str:
     """CUPED wCR MDE per ``keys`` group (50 buckets, 10 iterations, alpha 0.05) over ``panel``:
     rows with the key columns, role ('pre' or 'post'), user_id, vertical, segment_rank, revenue
-    and tickets_cnt. One row per group with pre rows; iterations without kept values count as n = 0."""
+    and tickets_cnt. One row per group with pre rows; iterations without kept values count as n = 0.
+    With ``raw`` theta is 0: the same kept buckets, unadjusted."""
+    theta = "0.0" if raw else "CASE WHEN t.pairs >= 2 AND t.vx > 0 THEN t.c / t.vx ELSE 0.0 END"
     k = ", ".join(keys)
     on = " AND ".join(f"a.{c} = b.{c}" for c in keys)
     return f"""
@@ -334,7 +336,7 @@ population AS (
     FROM xy GROUP BY {k}, iteration
 ), adjusted AS (
     SELECT xy.{k.replace(", ", ", xy.")}, xy.iteration,
-           xy.y - CASE WHEN t.pairs >= 2 AND t.vx > 0 THEN t.c / t.vx ELSE 0.0 END * (xy.x - t.mx) AS adjusted
+           xy.y - {theta} * (xy.x - t.mx) AS adjusted
     FROM xy JOIN theta AS t USING ({k}, iteration)
     WHERE xy.bucket < 50 AND xy.x IS NOT NULL AND xy.y IS NOT NULL
 ), groups AS (SELECT DISTINCT {k} FROM panel WHERE role = 'pre'),
@@ -387,3 +389,27 @@ MDE_CUPED_GRID_VERTICAL_MONTH_SQL = (
     )
     + ")"
 )
+
+# Rollup of distinct activity rows with a user, every month, as post of its own month and pre of the next.
+_PAIRED_MONTHS_SQL = """
+WITH r AS (
+    SELECT event_month, user_id, vertical, segment_rank, max(revenue) AS revenue, sum(tickets_cnt) AS tickets_cnt
+    FROM (SELECT DISTINCT * FROM user_activity WHERE user_id IS NOT NULL)
+    GROUP BY event_month, user_id, vertical, segment_rank
+), tagged AS (
+    SELECT event_month AS period, 'post' AS role, * FROM r
+    UNION ALL
+    SELECT CAST(event_month + INTERVAL 1 MONTH AS DATE) AS period, 'pre' AS role, * FROM r
+)
+SELECT * FROM tagged
+WHERE period IN (SELECT event_month FROM r) AND CAST(period - INTERVAL 1 MONTH AS DATE) IN (SELECT event_month FROM r)
+"""
+
+# CUPED against unadjusted wCR MDE on the same buckets for every pair of consecutive months.
+CUPED_GAIN_REPORT_SQL = f"""
+WITH c AS ({_cuped_by_sql(_PAIRED_MONTHS_SQL, ["period"])}),
+r AS ({_cuped_by_sql(_PAIRED_MONTHS_SQL, ["period"], raw=True)})
+SELECT CAST(c.period - INTERVAL 1 MONTH AS DATE) AS pre_period, c.period, c.mde AS mde_cuped, r.mde AS mde_raw,
+       c.variance / nullif(r.variance, 0) AS variance_ratio
+FROM c JOIN r USING (period)
+"""

@@ -350,3 +350,17 @@ SELECT grid.iteration, grid.bucket, coalesce(cells.users, 0) AS users,
        CAST(cells.top_rows AS DOUBLE) / nullif(cells.row_count, 0) AS top_user_share
 FROM grid LEFT JOIN cells USING (iteration, bucket)
 """
+
+# Chi-square of September 2024 users per bucket against an even split, per iteration (49 degrees of freedom).
+BUCKET_BALANCE_CHECK_SQL = f"""
+WITH users AS (
+    SELECT DISTINCT user_id FROM user_activity WHERE event_month = DATE '2024-09-01' AND user_id IS NOT NULL
+), counts AS (
+    SELECT iteration, {BUCKET_SQL} AS bucket, count(*) AS c FROM users, {ITERATIONS_SQL} AS i GROUP BY ALL
+), per_iteration AS (
+    SELECT iteration, sum(c) AS n, sum(CAST(c AS DOUBLE) * c) AS squares FROM counts GROUP BY iteration
+), critical AS (SELECT 49 * power(1 - 2 / (9 * 49.0) + {Z_95} * sqrt(2 / (9 * 49.0)), 3) AS crit)
+SELECT iteration, CAST(n AS BIGINT) AS users, squares * 50 / n - n AS chi_square, 49 AS dof, crit AS critical_95,
+       squares * 50 / n - n > crit AS imbalanced
+FROM per_iteration, critical
+"""

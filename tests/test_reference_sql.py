@@ -59,6 +59,11 @@ CASES = [
     ("mde_wcr_corrected_segments", wcr.mde_wcr_corrected_segments, wcr.MDE_WCR_CORRECTED_SEGMENTS_SQL),
     ("best_bucket_count_by_vertical", wcr.best_bucket_count_by_vertical, wcr.BEST_BUCKET_COUNT_BY_VERTICAL_SQL),
     ("cuped_adjust", cuped.cuped_adjusted_buckets, cuped.CUPED_ADJUST_SQL),
+    ("mde_method_comparison_aov", amount.mde_method_comparison_aov, amount.MDE_METHOD_COMPARISON_AOV_SQL),
+    ("aa_false_positive_rate_wcr", aa.aa_false_positive_rate_wcr, aa.AA_FALSE_POSITIVE_RATE_WCR_SQL),
+    ("bucket_balance_check", profiles.bucket_balance_check, profiles.BUCKET_BALANCE_CHECK_SQL),
+    ("cuped_gain_report", cuped.cuped_gain_report, cuped.CUPED_GAIN_REPORT_SQL),
+    ("mde_cuped_total_amount", amount.mde_cuped_total_amount, amount.MDE_CUPED_TOTAL_AMOUNT_SQL),
     ("mde_cuped_wcr_by_vertical", cuped.mde_cuped_wcr_by_vertical, cuped.MDE_CUPED_WCR_BY_VERTICAL_SQL),
     ("mde_cuped_grid_vertical_month", cuped.mde_cuped_grid_vertical_month, cuped.MDE_CUPED_GRID_VERTICAL_MONTH_SQL),
     ("bucket_count_study_amount", amount.bucket_count_study_amount, amount.BUCKET_COUNT_STUDY_AMOUNT_SQL),
