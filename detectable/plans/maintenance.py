@@ -175,6 +175,9 @@ def validate_purchases(spark: SparkSession, data_dir: str, root: str | None = No
 # Distinct rows of the user mart.
 DEDUP_USER_ACTIVITY_SQL = "SELECT DISTINCT * FROM user_activity"
 
+# One row per purchase (repeated deliveries are identical copies).
+DISTINCT_PURCHASES_SQL = "SELECT DISTINCT * FROM purchases"
+
 # The monthly user rollup of every month, from distinct rows with a user.
 BUILD_MONTHLY_USER_ROLLUP_SQL = """
 SELECT event_month, user_id, vertical, segment_rank, max(revenue) AS revenue,
