@@ -25,7 +25,7 @@ from detectable.plans.common import (
     PRE_PERIOD,
     VARIANT_SQL,
 )
-from detectable.sources.storage import write_result
+from detectable.sources.storage import table_location, write_result, write_table
 from detectable.sources.tables import read_user_activity
 
 # Exact counting takes over from the sketch below this many estimated users.
@@ -164,17 +164,22 @@ def bucket_size_profile(
     )
 
 
-def approx_active_users_by_month(spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS) -> DataFrame:
+def approx_active_users_by_month(
+    spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS, root: str | None = None
+) -> DataFrame:
     """Distinct active users per month and vertical, from a sketch where groups are large.
 
     A HyperLogLog sketch (relative error about 0.5%) counts each group in one
-    pass without shuffling user ids. Groups whose estimate is small are
-    recounted exactly from their own rows only, so small counts are exact.
+    pass without shuffling user ids. The estimates (one row per month and
+    vertical) are written once and read back, since they are used twice.
+    Groups whose estimate is small are recounted exactly from their own rows
+    only, so small counts are exact.
     """
     rows = read_user_activity(spark, data_dir).where(F.col("user_id").isNotNull()).select("event_month", "vertical", "user_id")
     estimate = rows.groupBy("event_month", "vertical").agg(
         F.approx_count_distinct("user_id", SKETCH_RSD).alias("estimate")
     )
+    estimate = write_table(estimate, table_location(spark, "active_user_estimates", root))
     small = estimate.where(F.col("estimate") <= EXACT_COUNT_LIMIT).select(
         F.col("event_month").alias("s_month"), F.col("vertical").alias("s_vertical")
     )
