@@ -95,3 +95,26 @@ def test_row_order_does_not_matter(spark, odd_dir):
     a = wcr_summary(rollup, [], 50, 10, 0.05, SEPT).first()
     b = wcr_summary(rollup.orderBy(F.rand(7)).repartition(5), [], 50, 10, 0.05, SEPT).first()
     assert math.isclose(a["mde"], b["mde"], rel_tol=1e-9)
+
+
+def test_sampled_users_estimate_round_trips_at_full_fraction(spark, odd_dir, tmp_path):
+    from detectable.plans import amount
+
+    full = amount.mde_total_amount(spark, odd_dir, root=str(tmp_path)).first()
+    sampled = amount.approx_mde_sampled_users(spark, odd_dir, fraction=1.0).first()
+    for c in ("mean", "variance", "t_value", "mde"):
+        assert math.isclose(sampled[c], full[c], rel_tol=1e-9)
+    assert sampled["mde_sample"] == sampled["mde"]
+
+
+def test_sample_keeps_whole_users(spark, odd_dir):
+    from detectable.functions.hashing import digest60
+    from detectable.plans import amount
+
+    keep = digest60(F.concat(F.col("user_id").cast("string"), F.lit(":s"))) < F.lit(int(0.3 * (1 << 60)))
+    kept = amount.clean_purchases(spark, odd_dir, keep)
+    everyone = amount.clean_purchases(spark, odd_dir)
+    users = kept.select("user_id").distinct()
+    assert everyone.join(users, "user_id", "left_semi").count() == kept.count()
+    share = users.count() / everyone.where(F.col("user_id").isNotNull()).select("user_id").distinct().count()
+    assert 0.2 < share < 0.4
