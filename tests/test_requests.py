@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from detectable.functions.dates import next_month_of
 from detectable.operators.metrics import wcr_summary
-from detectable.plans import amount, requests, wcr
+from detectable.plans import aa, amount, cuped, requests, wcr
 from detectable.sources.tables import read_mde_requests
 
 
@@ -33,10 +33,25 @@ def test_batch_matches_single_requests(spark, odd_dir, tmp_path, same_rows):
             end = dt.datetime.combine(next_month_of(r["period"]), dt.time(), dt.timezone.utc)
             window = (F.col("purchased_at") >= F.lit(start)) & (F.col("purchased_at") < F.lit(end)) & vertical
             expected = amount._total_mde(amount.clean_purchases(spark, odd_dir, window), [], r["alpha"], r["n_buckets"], r["n_iter"])
+        elif r["metric_kind"] == "ratio":
+            start = dt.datetime.combine(r["period"], dt.time(), dt.timezone.utc)
+            end = dt.datetime.combine(next_month_of(r["period"]), dt.time(), dt.timezone.utc)
+            window = (F.col("purchased_at") >= F.lit(start)) & (F.col("purchased_at") < F.lit(end)) & vertical
+            expected = amount._aov_mde(amount.clean_purchases(spark, odd_dir, window), [], r["alpha"], r["n_buckets"], r["n_iter"])
         elif r["metric_kind"] == "wcr":
             rollup = wcr.period_rollup(spark, odd_dir, r["period"]).where(vertical)
             expected = wcr_summary(rollup, [], r["n_buckets"], r["n_iter"], r["alpha"], r["period"])
+        elif r["metric_kind"] == "cuped":
+            rollup = cuped._pair_rollup(spark, odd_dir, r["pre_period"], r["period"]).where(vertical)
+            xy = cuped.bucket_pairs(cuped.panel_rollup(rollup, []), [], r["n_buckets"], r["n_iter"])
+            expected = cuped.cuped_summary(xy, [], r["n_buckets"], r["n_iter"], r["alpha"])
         else:
+            rollup = wcr.period_rollup(spark, odd_dir, r["period"]).where(vertical)
+            stats = aa.aa_wcr_statistics(rollup, [], r["n_buckets"], r["n_iter"], r["period"])
+            moments = stats.agg(F.avg("statistic").alias("mean"), F.var_samp("statistic").alias("variance")).first()
+            same_rows([(got["mean"], got["variance"])], [(moments["mean"], moments["variance"])], rel=1e-7)
+            assert got["min_buckets"] is None and got["t_value"] is None and got["mde"] is None
+            checked += 1
             continue
         same_rows([tuple(got[c] for c in ("min_buckets", "mean", "variance", "t_value", "mde"))], [_one(expected)], rel=1e-7)
         checked += 1
