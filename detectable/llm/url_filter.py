@@ -10,7 +10,6 @@ needs a few bit tests instead of a join with the list.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,41 +34,37 @@ RULES = [
 
 @dataclass
 class BloomFilter:
-    """Bits in one row of 64-bit words, on the driver only until Spark sends them out."""
+    """Bits that Spark sends out as one binary literal, seven in a byte, so that a byte is an ASCII character."""
 
-    words: DataFrame
-    n_bits: int
+    data: bytes
     level: int
 
     def test(self, key: Column) -> Column:
-        bits = self.words.scalar()
-        places = _places(key, self.n_bits, self.level)
-        hits = [F.call_function("getbit", F.get(bits, F.floor(p / 64).cast("int")), (p % 64).cast("int")) == 1 for p in places]
-        return reduce(lambda a, b: a & b, hits)
+        def is_set(place: Column) -> Column:
+            byte = F.substring(F.lit(self.data), F.floor(place / 7).cast("int") + 1, F.lit(1))
+            return F.call_function("getbit", F.ascii(byte.cast("string")), (place % 7).cast("int")) == 1
 
+        return F.forall(_places(key, len(self.data) * 7, self.level), is_set)
 
-def _places(key: Column, n_bits: int, level: int) -> list[Column]:
+
+def _places(key: Column, n_bits: int, level: int) -> Column:
+    """The bits of a key: steps of one hash from another."""
     first = F.pmod(F.xxhash64(F.lit(2 * level), key), F.lit(n_bits))
     step = F.pmod(F.xxhash64(F.lit(2 * level + 1), key), F.lit(n_bits))
-    return [F.pmod(first + i * step, F.lit(n_bits)) for i in range(HASHES)]
+    return F.transform(F.sequence(F.lit(0), F.lit(HASHES - 1)), lambda i: F.pmod(first + i * step, F.lit(n_bits)))
 
 
 def bloom_filter(keys: DataFrame, n_keys: int, level: int) -> BloomFilter:
     """Filter of the column ``key``; each task combines its bits before they are shuffled."""
-    n_words = n_keys * BITS_PER_KEY // 64 + 1
-    if n_words * 8 > MAX_FILTER_BYTES:
+    size = n_keys * BITS_PER_KEY // 7 + 1
+    if size > MAX_FILTER_BYTES:
         raise ValueError(f"{n_keys} keys need a filter above {MAX_FILTER_BYTES} bytes")
-    place = F.explode(F.array(*_places(F.col("key"), n_words * 64, level)))
-    words = (
-        keys.select(place.alias("place"))
-        .groupBy(F.floor(F.col("place") / 64).alias("at"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits"))
-        .collect()
-    )
-    dense = [0] * n_words
-    for at, bits in words:
-        dense[at] = bits
-    return BloomFilter(keys.sparkSession.createDataFrame([(dense,)], "bits array<bigint>"), n_words * 64, level)
+    data = bytearray(size)
+    places = keys.select(F.explode(_places(F.col("key"), size * 7, level)).alias("place"))
+    bits = F.bit_or(F.expr("shiftleft(1, cast(place % 7 as int))"))
+    for at, byte in places.groupBy(F.floor(F.col("place") / 7).alias("at")).agg(bits).collect():
+        data[at] = byte
+    return BloomFilter(bytes(data), level)
 
 
 def bloom_cascade(listed: DataFrame, universe: DataFrame) -> list[BloomFilter]:
@@ -128,8 +123,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
         fits = (F.size(F.split("host", r"\.")) >= labels) & (F.length("path") >= chars)
         return F.when(fits, F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, chars)))
 
-    candidates = [key_of(*shape) for shape in shapes]
-    universe = parts.select(F.explode(F.array(*candidates)).alias("key")) if shapes else keys.select("key")
+    parts = parts.withColumn("_keys", F.array_compact(F.array(F.lit(None).cast("string"), *[key_of(*shape) for shape in shapes])))
+    universe = parts.select(F.explode("_keys").alias("key"))
     block = bloom_cascade(keys.where("verdict = 'block'").select("key"), universe)
     allow = bloom_cascade(keys.where("verdict = 'allow'").select("key"), universe)
 
@@ -137,12 +132,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
         verdict = F.when(is_member(block, key), "block").when(is_member(allow, key), "allow")
         return F.when(verdict.isNotNull(), F.struct(F.length(key).alias("chars"), key.alias("rule"), verdict.alias("verdict")))
 
-    none = F.lit(None).cast("struct<chars:int,rule:string,verdict:string>")
-    best = F.array_max(F.array(none, *[ruled(k) for k in candidates]))
     return (
-        parts.withColumn("_best", best)
+        parts.withColumn("_best", F.array_max(F.transform("_keys", ruled)))
         .withColumns({"rule": F.col("_best.rule"), "verdict": F.coalesce("_best.verdict", F.lit("allow"))})
-        .drop("_best")
+        .drop("_best", "_keys")
     )
 
 
