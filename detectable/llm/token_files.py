@@ -22,6 +22,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,10 @@ from detectable.llm.storage import shared_folder, stored
 END_ID = 0
 NULL_ID = -(2**63)
 #: Encoded pieces that a worker remembers before it starts anew, and characters that it encodes at once.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 CHUNK_CHARS = 2_000_000
+#: New pieces that are encoded as one text.
+TOGETHER = 1000
 
 MANIFEST = "part int, path string, n_docs long, n_tokens long, id_bytes int"
 
@@ -56,9 +59,11 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.kind = f"<u{self.id_bytes}"
-        # A special token parts texts exactly, so many pieces can be encoded as one text.
-        special = self.tokenizer.get_added_tokens_decoder().items()
-        self.parting = next(((i, x.content) for i, x in special if x.special and not x.lstrip and not x.rstrip), None)
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        # A token's name has one character for each of its bytes.
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for name, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.sizes[number] = len(name)
         self.known: dict[str, bytes] = {}
         self.cut = re.compile(r"(?<=\S)(?= )")
         self.blanks = re.compile(r"\s ")
@@ -75,20 +80,28 @@ class PieceEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = set().union(*cut) - self.known.keys()
-        alone = [x for x in new if not x or not self.parting or self.parting[1] in x]
-        for piece in alone:
+        together = [x for x in new if x[:1] == " " and x[1:2].strip() and not any(y in x for y in self.special)]
+        for piece in new.difference(together):
             self.known[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.kind).tobytes()
-        if together := list(new.difference(alone)):
-            number, parting = self.parting
-            ids = np.array(self.tokenizer.encode_batch_fast([parting.join(together)], add_special_tokens=False)[0].ids, self.kind)
-            stops = [*(np.flatnonzero(ids == number) * self.id_bytes).tolist(), ids.nbytes]
+        # Encoded as one text, each piece's ids end where its bytes do.
+        texts = [together[i : i + TOGETHER] for i in range(0, len(together), TOGETHER)]
+        for own, encoded in zip(texts, self.tokenizer.encode_batch_fast(["".join(x) for x in texts], add_special_tokens=False)):
+            ids = np.array(encoded.ids, self.kind)
+            ends = np.cumsum([len(x.encode()) for x in own])
+            stops = (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1) * self.id_bytes
             packed, start = ids.tobytes(), 0
-            for piece, stop in zip(together, stops):
+            for piece, stop in zip(own, stops.tolist()):
                 self.known[piece] = packed[start:stop]
-                start = stop + self.id_bytes
+                start = stop
         return [b"".join(map(self.known.__getitem__, x)) for x in cut]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> PieceEncoder:
+    """The encoder of this worker, which keeps what it knows from task to task."""
+    return PieceEncoder(tokenizer)
+
+
 def _chunks(texts: list[str | None]) -> Iterator[list[str]]:
     chunk, chars = [], 0
     for text in texts:
@@ -118,7 +131,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        encoder = PieceEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         end = end_id.to_bytes(encoder.id_bytes, "little")
         ids, lengths, out, files = [], [], None, None
         for batch in batches:
