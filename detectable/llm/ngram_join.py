@@ -30,7 +30,7 @@ from detectable.llm.shingles import in_chunks, shingle_sets
 from detectable.llm.storage import stored
 
 #: Counters of the frequency sketch, and how many make a row of it. Its size does not depend on the data.
-SKETCH = 1 << 21
+SKETCH = 1 << 20
 SKETCH_ROW = 1 << 15
 #: Sets, and n-grams in them, that one part of a block holds on average at most.
 PART_SETS = 1000
@@ -175,14 +175,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     usable = signed.where("doc_id is not null and n_shingles > 0")
     classes = usable.groupBy("class").agg(F.min("doc_id").alias("rep"))
 
-    # Sets of one class share their first n-grams, so classes are counted, not documents.
-    firsts = usable.join(classes.select("rep").distinct(), F.col("doc_id") == F.col("rep"), "left_semi")
-    firsts = firsts.select(F.col("doc_id").alias("rep"), F.explode("first").alias("ngram"))
+    firsts = usable.select(F.col("doc_id").alias("rep"), F.explode("first").alias("ngram"))
     hubs = firsts.groupBy("ngram").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last")
     near = firsts.join(hubs.select("ngram", "hub"), "ngram").where("rep <> hub").select(F.col("rep").alias("a"), F.col("hub").alias("b"))
     blocks = components(near)
 
-    sizes = usable.groupBy(F.col("doc_id").alias("node")).agg(F.max("n_shingles").alias("size"))
+    # From here on one document stands for its class; the smallest of a block always does.
+    sizes = usable.groupBy("class").agg(F.min(F.struct("doc_id", "n_shingles")).alias("one"))
+    sizes = sizes.groupBy(F.col("one.doc_id").alias("node")).agg(F.max("one.n_shingles").alias("size"))
     members = stored(blocks.join(sizes, "node").select(F.col("node").alias("rep"), F.col("component").alias("block"), "size"), "blocks")
     parts = members.groupBy("block").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / PART_SETS), F.ceil(F.sum("size") / PART_NGRAMS)).cast("int").alias("parts")

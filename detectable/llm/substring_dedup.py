@@ -208,7 +208,7 @@ def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
     columns are ignored.
     """
     # A row is known by its id and text; equal rows have equal answers.
-    keyed = docs.select("doc_id", "text", F.struct(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"), F.xxhash64("text").alias("text")).alias("doc"))
+    keyed = docs.select("doc_id", "text", F.struct(F.col("doc_id").alias("id"), F.hash("text").alias("text")).alias("doc"))
     spans = repeated_spans(keyed.select("doc", "text"), length)
     spans = spans.groupBy("doc").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
     joined = keyed.join(spans, "doc", "left").select("doc_id", "text", "spans")
