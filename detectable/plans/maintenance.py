@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from detectable.functions.dates import utc_date
 from detectable.operators.corrections import ROLLUP_COLUMNS, corrected_rollup, winning_corrections
 from detectable.operators.rollup import distinct_rows, rollup_rows, usable_activity
-from detectable.sources.storage import replace_partitions, table_location, write_table
+from detectable.sources.storage import job_location, publish, published, table_location
 from detectable.sources.tables import read_purchases, read_segment_changes, read_user_activity
 
 ACTIVITY_COLUMNS = ["user_id", "event_month", "vertical", "segment_rank", "revenue", "tickets_cnt", "event_ts", "loaded_at"]
@@ -33,35 +33,32 @@ ACTIVITY_REASONS = [
 PURCHASE_REASONS = ["null_user_id", "null_amount", "null_items_cnt", "ingested_before_purchase", "repeated_purchase"]
 
 
-def _replace_partitions(df: DataFrame, path: str, root: str | None, name: str) -> DataFrame:
-    """Overwrite the month partitions present in ``df`` at ``path`` (which ``df`` may read)."""
-    return replace_partitions(df, path, name, ["event_month"], root)
-
-
 # ------------------------------------------------------------------ activity
 
 
 def dedup_user_activity(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Distinct rows of the mart, written as a clean copy partitioned by month."""
     clean = distinct_rows(read_user_activity(spark, data_dir))
-    written = write_table(clean, table_location(spark, "user_activity_clean", root), ["event_month"])
+    written = publish(clean, table_location(spark, "user_activity_clean", root), ["event_month"])
     return written.select(*ACTIVITY_COLUMNS)
 
 
-def rollup_location(spark: SparkSession, root: str | None = None) -> str:
-    return table_location(spark, "monthly_user_rollup", root)
+def rollup_location(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
+    """Where the rollup of this input folder is kept."""
+    return f"{job_location(spark, 'monthly_user_rollup', data_dir, root)}/table"
 
 
 def build_monthly_user_rollup(spark: SparkSession, data_dir: str, months=None, root: str | None = None) -> DataFrame:
-    """Build (or rebuild some months of) the stored monthly user rollup.
+    """Build the stored monthly user rollup, or with ``months`` rebuild those and keep the others.
 
-    Only the months built are replaced; the returned DataFrame is the whole
-    stored table.
+    Returns the whole stored table.
     """
-    rollup = rollup_rows(usable_activity(read_user_activity(spark, data_dir), months))
-    path = rollup_location(spark, root)
-    write_table(rollup.select(*ROLLUP_COLUMNS), path, ["event_month"])
-    return spark.read.parquet(path).select(*ROLLUP_COLUMNS)
+    rollup = rollup_rows(usable_activity(read_user_activity(spark, data_dir), months)).select(*ROLLUP_COLUMNS)
+    path = rollup_location(spark, data_dir, root)
+    stored = published(spark, path) if months else None
+    if stored is not None:
+        rollup = rollup.unionByName(stored.where(~F.col("event_month").isin(*months)).select(*ROLLUP_COLUMNS))
+    return publish(rollup, path, ["event_month"])
 
 
 # --------------------------------------------------------------- corrections
@@ -72,22 +69,21 @@ def latest_segment_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_segment_changes(spark: SparkSession, data_dir: str, root: str | None = None, rebuild: bool = True) -> DataFrame:
-    """Merge the winning segment corrections into the stored rollup, in place.
+    """Merge the winning segment corrections into the stored rollup.
 
-    Only months that have corrections are rewritten. Applying the same
-    corrections again changes nothing: corrected rows already carry the
-    winning rank and merging identical keys is a no-op.
+    Only months that have corrections change. Applying the same corrections
+    again changes nothing: corrected rows already carry the winning rank and
+    merging identical keys is a no-op.
     """
-    path = rollup_location(spark, root)
-    if rebuild:
-        build_monthly_user_rollup(spark, data_dir, root=root)
-    stored = spark.read.parquet(path)
+    path = rollup_location(spark, data_dir, root)
+    stored = None if rebuild else published(spark, path)
+    if stored is None:
+        stored = build_monthly_user_rollup(spark, data_dir, root=root)
     winners = winning_corrections(read_segment_changes(spark, data_dir))
-    months = winners.select(F.col("event_month").alias("m")).distinct()
-    touched = stored.join(months, stored["event_month"] == months["m"], "left_semi")
-    merged = corrected_rollup(touched, winners)
-    _replace_partitions(merged.select(*ROLLUP_COLUMNS), path, root, "apply_segment_changes")
-    return spark.read.parquet(path).select(*ROLLUP_COLUMNS)
+    months = winners.select("event_month").distinct()
+    corrected = corrected_rollup(stored.join(months, "event_month", "left_semi"), winners)
+    others = stored.join(months, "event_month", "left_anti")
+    return publish(corrected.select(*ROLLUP_COLUMNS).unionByName(others.select(*ROLLUP_COLUMNS)), path, ["event_month"])
 
 
 # ---------------------------------------------------------------- validation
@@ -144,8 +140,8 @@ def validate_user_activity(spark: SparkSession, data_dir: str, root: str | None
         .when(F.col("loaded_at") < F.col("event_ts"), "loaded_before_event")
     )
     failed, valid, repeated = _split_checked(activity.withColumn("reason", reason), ACTIVITY_COLUMNS, "repeated_row")
-    clean = write_table(valid, table_location(spark, "user_activity_valid", root), ["event_month"])
-    quarantine = write_table(failed.unionByName(repeated), table_location(spark, "user_activity_quarantine", root))
+    clean = publish(valid, table_location(spark, "user_activity_valid", root), ["event_month"])
+    quarantine = publish(failed.unionByName(repeated), table_location(spark, "user_activity_quarantine", root))
     return _reason_counts(spark, quarantine, clean, ACTIVITY_REASONS)
 
 
@@ -165,8 +161,8 @@ def validate_purchases(spark: SparkSession, data_dir: str, root: str | None = No
     failed, valid, repeated = _split_checked(
         purchases.withColumn("reason", reason), PURCHASE_COLUMNS, "repeated_purchase", key=["purchase_id"]
     )
-    clean = write_table(valid, table_location(spark, "purchases_valid", root))
-    quarantine = write_table(failed.unionByName(repeated), table_location(spark, "purchases_quarantine", root))
+    clean = publish(valid, table_location(spark, "purchases_valid", root))
+    quarantine = publish(failed.unionByName(repeated), table_location(spark, "purchases_quarantine", root))
     return _reason_counts(spark, quarantine, clean, PURCHASE_REASONS)
 
 

@@ -25,7 +25,7 @@ from detectable.plans.common import (
     PRE_PERIOD,
     VARIANT_SQL,
 )
-from detectable.sources.storage import table_location, write_result, write_table
+from detectable.sources.storage import publish, table_location, write_result
 from detectable.sources.tables import read_user_activity
 
 # Exact counting takes over from the sketch below this many estimated users.
@@ -179,7 +179,7 @@ def approx_active_users_by_month(
     estimate = rows.groupBy("event_month", "vertical").agg(
         F.approx_count_distinct("user_id", SKETCH_RSD).alias("estimate")
     )
-    estimate = write_table(estimate, table_location(spark, "active_user_estimates", root))
+    estimate = publish(estimate, table_location(spark, "active_user_estimates", root))
     small = estimate.where(F.col("estimate") <= EXACT_COUNT_LIMIT).select(
         F.col("event_month").alias("s_month"), F.col("vertical").alias("s_vertical")
     )

@@ -15,6 +15,8 @@ that run, and a fresh run replaces earlier answers.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from detectable.operators.rollup import rollup_rows, distinct_rows
 from detectable.plans.aa import aa_wcr_statistics
 from detectable.plans.common import DOF_SQL, T_VALUES_SQL
 from detectable.plans.cuped import bucket_pairs, cuped_summary, panel_rollup
-from detectable.sources.storage import table_location
+from detectable.sources.storage import job_location, path_exists
 from detectable.sources.tables import read_mde_requests, read_purchases, read_user_activity
 
 RESULT_COLUMNS = ["request_id", "status", "min_buckets", "mean", "variance", "t_value", "mde"]
@@ -146,19 +148,16 @@ def _months(rows, *fields):
 def mde_request_batch(spark: SparkSession, data_dir: str, root: str | None = None, resume: bool = False) -> DataFrame:
     """Answer every stored request; write answers keyed by request_id and return them.
 
-    With ``resume`` the requests already answered in the results table are
-    kept and skipped; otherwise the table is rebuilt from scratch.
+    With ``resume`` answers are kept with the input folder, and requests that
+    have one are skipped; otherwise all are answered anew, in a table of their own.
     """
-    path = table_location(spark, "mde_request_results", root)
+    path = f"{job_location(spark, 'mde_request_batch', data_dir, root)}/{'results' if resume else uuid.uuid4().hex}"
     requests = validate_requests(read_mde_requests(spark, data_dir))
     # The request table is a small control table (dozens of rows): plan from it on the driver.
     plan = requests.select("request_id", "metric_kind", "status", "period", "pre_period").collect()
     answered: set[int] = set()
-    if resume:
-        try:
-            answered = {r.request_id for r in spark.read.parquet(path).select("request_id").collect()}
-        except Exception:
-            answered = set()
+    if resume and path_exists(spark, path):
+        answered = {r.request_id for r in spark.read.parquet(path).select("request_id").collect()}
     mode = "append" if resume else "overwrite"
 
     def commit(df: DataFrame) -> None:

@@ -4,6 +4,8 @@ from detectable.sources.storage import (
     checkpoint_location,
     job_location,
     path_exists,
+    publish,
+    published,
     replace_partitions,
     shared_root,
     table_location,
@@ -30,6 +32,8 @@ __all__ = [
     "checkpoint_location",
     "job_location",
     "path_exists",
+    "publish",
+    "published",
     "read_mde_requests",
     "read_purchases",
     "read_segment_changes",

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +48,13 @@ def job_location(spark: SparkSession, job: str, source: str, root: str | None =
     A job that resumes from recorded progress must never resume with the
     progress of another input, so each input folder gets its own state.
     """
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
-    return os.path.join(shared_root(spark, root), "jobs", job, key)
+    return os.path.join(shared_root(spark, root), "jobs", job, source_key(source))
+
+
+def source_key(source: str) -> str:
+    """A short name for an input folder, the same from every working folder."""
+    has_scheme = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", source)
+    return hashlib.sha1((source.rstrip("/") if has_scheme else os.path.abspath(source)).encode()).hexdigest()[:16]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -70,9 +77,31 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``path`` and return that version.
+
+    Every version has its own folder and is recorded once it is complete, so
+    results returned earlier stay readable and a failed write changes nothing.
+    """
+    version = f"{path}/versions/{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(version)
+    spark = df.sparkSession
+    spark.createDataFrame([(time.time_ns(), version)], "written bigint, version string").write.mode("append").parquet(f"{path}/current")
+    return spark.read.schema(df.schema).parquet(version).select(*df.columns)
+
+
+def published(spark: SparkSession, path: str) -> DataFrame | None:
+    """The last complete version of the table at ``path``; None if there is none."""
+    if not path_exists(spark, f"{path}/current"):
+        return None
+    last = spark.read.parquet(f"{path}/current").orderBy("written", ascending=False).first()
+    return spark.read.parquet(last["version"]) if last else None
+
+
 def write_result(df: DataFrame, name: str, root: str | None = None, partition_by=None) -> DataFrame:
-    """Write a query result under the shared root and return it read back."""
-    return write_table(df, table_location(df.sparkSession, name, root), partition_by)
+    """Write a result as a new version of its table under the shared root and return it read back."""
+    return publish(df, table_location(df.sparkSession, name, root), partition_by)
 
 
 def stage_table(df: DataFrame, name: str, root: str | None = None) -> tuple[DataFrame, str]:
@@ -93,10 +122,10 @@ def replace_partitions(df: DataFrame, path: str, name: str, partition_by: list[s
     """Overwrite the partitions present in ``df`` at ``path``, which ``df`` may itself read.
 
     Spark refuses to overwrite a table that the same plan reads, so the new
-    rows are staged first; the staging folder is removed afterwards.
+    rows are staged first. The staging folder is removed once they are in
+    place; after a failed overwrite it stays, as the only whole copy.
     """
     staged, staging = stage_table(df, name, root)
-    try:
-        return write_table(staged, path, partition_by)
-    finally:
-        remove_staged(df.sparkSession, staging)
+    table = write_table(staged, path, partition_by)
+    remove_staged(df.sparkSession, staging)
+    return table

@@ -5,14 +5,11 @@ schema (no inference), keeps its progress in a checkpoint under the shared
 root, and can be stopped and restarted at any point: Spark replays the
 unfinished micro-batch and every sink below is idempotent for a replay.
 
-Repeated deliveries are exact copies, stamped with the same arrival time, so
-they land together. ``drop_redeliveries`` removes them with
-``dropDuplicatesWithinWatermark`` on the arrival column: state is kept only
-for ``dedup_delay`` behind the newest arrival seen, so it stays bounded on a
-stream that runs for years. Files must land in arrival order up to that
-delay; with ``dedup_delay=None`` every key is kept in state instead (exact
-for any landing order, but the state grows with the table, so use the
-RocksDB state store provider then).
+Repeated deliveries are exact copies. By default every key is kept in the
+stream's state, so a copy is recognised and no row is lost in whatever order
+files land; the state grows with the table, so use the RocksDB state store
+provider. Where files surely land in arrival order, ``dedup_delay`` bounds the
+state to that delay behind the newest arrival; later rows are then dropped.
 
 Sinks:
 
@@ -44,8 +41,9 @@ from detectable.sources.storage import job_location, path_exists, replace_partit
 from detectable.sources.tables import SCHEMAS, read_user_activity
 from detectable.streaming.merge import ROLLUP_DDL, merge_rollup_batch, read_rollup
 
-# How far behind the newest arrival a repeated delivery is still recognised.
-DEDUP_DELAY = "2 days"
+# How far behind the newest arrival a repeated delivery is still recognised. A delay bounds the state,
+# but rows that land later than it are lost; None keeps every key, and every row.
+DEDUP_DELAY = None
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -81,7 +79,7 @@ def purchases_stream_ingest(
     source: str,
     root: str | None = None,
     dedup_delay: str | None = DEDUP_DELAY,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Keep a clean purchase table: one row per purchase_id, exactly once.
@@ -126,7 +124,7 @@ def bucket_totals_stream(
     n_iter: int = N_ITER,
     root: str | None = None,
     dedup_delay: str | None = DEDUP_DELAY,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """amount, purchases and items per iteration and bucket, kept current by the stream.
@@ -192,7 +190,7 @@ def cumulative_mde_stream(
     n_iter: int = N_ITER,
     root: str | None = None,
     dedup_delay: str | None = DEDUP_DELAY,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Per purchase day, the month-to-date MDE of total amount, kept current by the stream.
@@ -229,7 +227,7 @@ def activity_rollup_stream(
     source: str,
     root: str | None = None,
     dedup_delay: str | None = DEDUP_DELAY,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Stream activity into the month-partitioned monthly user rollup.
@@ -256,7 +254,7 @@ def aa_monitor_stream(
     n_iter: int = N_ITER,
     root: str | None = None,
     dedup_delay: str | None = DEDUP_DELAY,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """A/A statistics of one month's daily wCR, recomputed after every batch of activity.
@@ -287,7 +285,7 @@ def segment_changes_stream_merge(
     data_dir: str,
     source: str,
     root: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Apply segment corrections to the stored monthly rollup as they stream in.
