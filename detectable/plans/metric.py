@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from detectable.functions.critical import check_alpha, check_buckets
 from detectable.operators.assignment import assign_buckets
 from detectable.operators.metrics import ratio_summary, total_summary
 from detectable.operators.moments import fill_empty_buckets
-from detectable.plans.common import ALPHA, N_BUCKETS, N_ITER, check_alpha, check_buckets
+from detectable.plans.common import ALPHA, N_BUCKETS, N_ITER
 
 
 def _bucket_sums(df: DataFrame, unit: str, num: Column, den: Column, by: list[str], n_buckets: int, n_iter: int) -> DataFrame:
