@@ -81,17 +81,19 @@ def _entries(queries: pd.DataFrame, rows: pd.DataFrame, k: int, sufficient: bool
         ids, x, own = rows["vec_id"].to_numpy(), _matrix(rows["x"]), queries["vec_id"].to_numpy()
         keep = _can_win(ids, x, k)
         ids, x, q = ids[keep], x[keep], _matrix(queries["x"])
-        for s, cut in enumerate(_slices(x.shape[1])):
-            part = _products(q[:, cut], x[:, cut])
+        parts = [_products(q[:, cut], x[:, cut]) for cut in _slices(x.shape[1])]
+        if not sufficient:
+            # What is among the best of one list is given with its entries in all, for a high lower bound.
+            most = min(k + 1, len(ids))  # one more, as a query may find itself
+            best = np.zeros((len(own), len(ids)), bool)
+            for part in parts:
+                np.put_along_axis(best, np.argpartition(-part, most - 1, axis=1)[:, :most], True, 1)
+        for s, part in enumerate(parts):
             if sufficient:
-                least = np.array([c[s] for c in queries["cutoffs"]])
-                at, col = np.nonzero(part >= least[:, None])
+                at, col = np.nonzero(part >= np.array([c[s] for c in queries["cutoffs"]])[:, None])
             else:
-                floor = part.min(1)
-                out.append(pd.DataFrame({"query_id": own, "slice": s, "vec_id": None, "part": floor}))
-                most = min(k + 1, part.shape[1])  # one more, as a query may find itself
-                col = np.argpartition(-part, most - 1, axis=1)[:, :most].ravel()
-                at = np.repeat(np.arange(len(own)), most)
+                out.append(pd.DataFrame({"query_id": own, "slice": s, "vec_id": None, "part": part.min(1)}))
+                at, col = np.nonzero(best)
             other = own[at] != ids[col]
             at, col = at[other], col[other]
             out.append(pd.DataFrame({"query_id": own[at], "slice": s, "vec_id": ids[col], "part": part[at, col]}))
