@@ -3,10 +3,13 @@
 Documents with the same set form a class, and one of them stands for it. N-grams
 get one order for the whole corpus, rare ones first by a sketch of their
 frequencies. Two sets can only be similar enough if the first few n-grams of
-both, as many as their size allows to differ, have one in common; sharing one
-puts sets into the same block.
+both, as many as their size allows to differ, have one in common.
 
-The sets of a block are stored in a trie, common n-grams first, so that what
+Sets that share such an n-gram first meet its hub, the one with the smallest id;
+that settles n-grams of two sets and most groups of near copies. What is left,
+unlinked sets of similar size around an n-gram of three or more, forms blocks.
+
+The sets of a group are stored in a trie, common n-grams first, so that what
 many sets share is a single path. One walk of the trie adds up the overlap of
 each path with all sets at once, and leaves a subtree as soon as no set can
 still reach the needed overlap, or all that can are linked already. Blocks of
@@ -17,12 +20,13 @@ then only sets that did not join the main component meet the other parts.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from detectable.llm.components import components
@@ -151,15 +155,75 @@ def _links(groups: DataFrame, keys: list[str], n: int, percent: int) -> DataFram
     """Links within each group of rows ``rep, label, text``."""
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("rep")
+        rows = rows.drop_duplicates(["rep", "text"])
         sets = [s for chunk in in_chunks([(0, x.encode()) for x in rows["text"]]) for s in shingle_sets([x[1] for x in chunk], n)]
         reps = rows["rep"].to_numpy()
         links = trie_links(sets, rows["label"].to_numpy().copy(), percent) if len(sets) > 1 else []
-        return pd.DataFrame({"a": [reps[i] for i, _ in links], "b": [reps[i] for _, i in links]}, dtype="int64")
+        return pd.DataFrame({"a": [reps[i] for i, _ in links], "b": [reps[j] for _, j in links]}, dtype="int64")
 
     return groups.groupBy(*keys).applyInPandas(join, "a long, b long")
 
 
+def _parts(size: str) -> Column:
+    """Into how many parts a group of sets is split."""
+    return F.greatest(F.ceil(F.count(F.lit(1)) / PART_SETS), F.ceil(F.sum(size) / PART_NGRAMS)).cast("int")
+
+
+def _part(rep: str) -> Column:
+    return F.pmod(F.xxhash64(rep), "parts").cast("int")
+
+
+def _links_to_hubs(shared: DataFrame, sizes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links of sets to the hubs of their n-grams, and some among sets of one hub."""
+    alike = (F.col("size") * 100 >= F.col("least") * percent) & (F.col("most") * 100 >= F.col("size") * percent)
+    hub_sizes = sizes.withColumnRenamed("rep", "hub")
+    near = stored(shared.select("rep", "size", "hub").distinct().join(hub_sizes, "hub").where(alike).select("rep", "size", "hub"), "near")
+    parts = near.groupBy("hub").agg(_parts("size").alias("parts"))
+    # Small groups share a trie, a large one has several; the hub is in all of its own.
+    tries = -(-near.count() * 4 // PART_SETS) or 1
+    block = F.when(F.col("parts") > 1, F.col("hub")).otherwise(-1 - F.pmod(F.xxhash64("hub"), F.lit(tries)))
+    members = near.join(parts, "hub").select(block.alias("block"), "rep", _part("rep").alias("part"))
+    hubs = parts.select(block.alias("block"), F.col("hub").alias("rep"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    groups = members.unionByName(hubs).distinct().join(texts, "rep").withColumn("label", F.col("rep"))
+    return stored(_links(groups, ["block", "part"], n, percent), "joined")
+
+
+def _open_blocks(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """``rep, size, label, block``: sets that share an n-gram, are of similar size and not linked yet, hubs aside."""
+    # Sizes of similar sets are at most one step of this scale apart.
+    step = F.floor(F.log("size") / max(1.001 * math.log(100 / percent), 1e-9))
+    labelled = shared.join(labels, F.col("rep") == F.col("node"), "left").select(
+        "ngram", "rep", "size", F.coalesce("component", "rep").alias("label"), F.explode(F.array(step, step - 1)).alias("step")
+    )
+    hubs = labelled.groupBy("ngram", "step").agg(F.min("rep").alias("hub"), F.min("label").alias("one"), F.max("label").alias("other"))
+    open_ = stored(labelled.join(hubs.where("one < other").select("ngram", "step", "hub"), ["ngram", "step"]).select("rep", "size", "label", "hub").distinct(), "open")
+    blocks = components(open_.select(F.col("rep").alias("a"), F.col("hub").alias("b")))
+    members = open_.groupBy("rep").agg(F.max("size").alias("size"), F.min("label").alias("label"))
+    return stored(members.join(blocks, F.col("rep") == F.col("node")).select("rep", "size", "label", F.col("component").alias("block")), "blocks")
+
+
+def _links_in_blocks(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links that join the different labels of each block."""
+    parts = members.groupBy("block").agg(_parts("size").alias("parts"))
+    dealt = stored(members.join(parts, "block").select("rep", "label", "block", "parts", _part("rep").alias("part")), "dealt")
+    links = stored(_links(dealt.join(texts, "rep").select("block", "part", "rep", "label", "text"), ["block", "part"], n, percent), "joined")
+    split = dealt.where("parts > 1")
+    if split.isEmpty():
+        return links
+    # Sets outside the largest component of their block meet the parts that they were not in.
+    found = components(links.unionByName(dealt.select(F.col("rep").alias("a"), F.col("label").alias("b"))))
+    labelled = split.join(found, F.col("rep") == F.col("node"), "left").select("rep", "block", "parts", "part", F.coalesce("component", "rep").alias("label"))
+    main = labelled.groupBy("block", "label").count().groupBy("block").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
+    labelled = stored(labelled.join(main, "block"), "labelled")
+    strays = labelled.where("label <> main")
+    open_parts = strays.select("block", F.col("part").alias("stray_part")).distinct()
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with_part")
+    visiting = strays.select("rep", "label", "block", F.col("part").alias("stray_part"), every)
+    hosts = labelled.join(open_parts, "block").select("rep", "label", "block", "stray_part", F.col("part").alias("with_part"))
+    meet = visiting.unionByName(hosts).where("stray_part <> with_part").distinct().join(texts, "rep")
+    return links.unionByName(stored(_links(meet, ["block", "stray_part", "with_part"], n, percent), "joined"))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -173,47 +237,28 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     """
     signed = stored(signatures(docs, n, percent), "signatures")
     usable = signed.where("doc_id is not null and n_shingles > 0")
-    classes = usable.groupBy("class").agg(F.min("doc_id").alias("rep"))
+    classes = stored(usable.groupBy("class").agg(F.min("doc_id").alias("rep")), "classes")
 
-    firsts = usable.select(F.col("doc_id").alias("rep"), F.explode("first").alias("ngram"))
+    # From here on one document stands for its class.
+    one_each = usable.join(classes.withColumnRenamed("rep", "doc_id"), ["class", "doc_id"], "left_semi")
+    one_each = one_each.select(F.col("doc_id").alias("rep"), F.col("n_shingles").alias("size"), "first")
+    firsts = one_each.select("rep", "size", F.explode("first").alias("ngram"))
     hubs = firsts.groupBy("ngram").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last")
-    near = firsts.join(hubs.select("ngram", "hub"), "ngram").where("rep <> hub").select(F.col("rep").alias("a"), F.col("hub").alias("b"))
-    blocks = components(near)
-
-    # From here on one document stands for its class; the smallest of a block always does.
-    sizes = usable.groupBy("class").agg(F.min(F.struct("doc_id", "n_shingles")).alias("one"))
-    sizes = sizes.groupBy(F.col("one.doc_id").alias("node")).agg(F.max("one.n_shingles").alias("size"))
-    members = stored(blocks.join(sizes, "node").select(F.col("node").alias("rep"), F.col("component").alias("block"), "size"), "blocks")
-    parts = members.groupBy("block").agg(
-        F.greatest(F.ceil(F.count(F.lit(1)) / PART_SETS), F.ceil(F.sum("size") / PART_NGRAMS)).cast("int").alias("parts")
-    )
-    part = F.pmod(F.xxhash64("rep"), "parts").cast("int")
-    # The block's first set visits every part: most sets of a large block are close to it.
-    visits = F.when(F.col("rep") == F.col("block"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part))
-    dealt = members.join(parts, "block").select("rep", "block", "parts", F.explode(visits).alias("part"))
+    shared = stored(firsts.join(hubs.select("ngram", "hub"), "ngram").where("rep <> hub"), "shared")
+    sizes = one_each.groupBy("rep").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").where("text is not null")
-    groups = dealt.join(texts, "rep").withColumn("label", F.col("rep"))
-    links = stored(_links(groups.select("block", "part", "rep", "label", "text"), ["block", "part"], n, percent), "joined")
-
-    split = stored(dealt.where("parts > 1"), "split")
-    if not split.isEmpty():
-        found = components(links)
-        labelled = split.join(found, F.col("rep") == F.col("node"), "left").select(
-            "rep", "block", "parts", "part", F.coalesce("component", "rep").alias("label")
-        )
-        main = labelled.groupBy("block", "label").count().groupBy("block").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-        labelled = stored(labelled.where((F.col("rep") != F.col("block")) | (F.col("part") == 0)).join(main, "block"), "labelled")
-        strays = labelled.where("label <> main")
-        open_parts = strays.select("block", F.col("part").alias("stray_part")).distinct()
-        every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with_part")
-        visiting = strays.select("rep", "label", "block", F.col("part").alias("stray_part"), every)
-        hosts = labelled.join(open_parts, "block").select("rep", "label", "block", "stray_part", F.col("part").alias("with_part"))
-        meet = visiting.unionByName(hosts).distinct().join(texts, "rep")
-        links = links.unionByName(stored(_links(meet, ["block", "stray_part", "with_part"], n, percent), "joined"))
-
-    linked = components(links).select(F.col("node").alias("rep"), "component")
+
+    # Different texts under one id belong together.
+    repeated = usable.groupBy("doc_id").agg(F.min("class").alias("one"), F.max("class").alias("other")).where("one < other").select("doc_id")
+    same_id = usable.select("doc_id", "class").join(repeated, "doc_id").join(classes, "class").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
+    links = _links_to_hubs(shared, sizes, texts, n, percent).unionByName(same_id)
+    linked = components(links)
+    blocks = _open_blocks(shared, linked, percent)
+    if not blocks.isEmpty():
+        linked = components(links.unionByName(_links_in_blocks(blocks, texts, n, percent)))
+
     # Documents without words share the class of the empty set, which `usable` leaves out.
-    by_class = classes.join(linked, "rep", "left").select("class", F.coalesce("component", "rep").alias("component_id"))
+    by_class = classes.join(linked, F.col("rep") == F.col("node"), "left").select("class", F.coalesce("component", "rep").alias("component_id"))
     return signed.join(by_class, "class", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
