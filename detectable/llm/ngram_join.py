@@ -7,7 +7,8 @@ both, as many as their size allows to differ, have one in common.
 
 Sets that share such an n-gram first meet its hub, the one with the smallest id;
 that settles n-grams of two sets and most groups of near copies. What is left,
-unlinked sets of similar size around an n-gram of three or more, forms blocks.
+unlinked sets of similar size around an n-gram of three or more, is compared
+group by group; large groups that overlap are put together as blocks first.
 
 The sets of a group are stored in a trie, common n-grams first, so that what
 many sets share is a single path. One walk of the trie adds up the overlap of
@@ -39,6 +40,8 @@ SKETCH_ROW = 1 << 15
 #: Sets, and n-grams in them, that one part of a block holds on average at most.
 PART_SETS = 1000
 PART_NGRAMS = 1_500_000
+#: Sets around one n-gram up to which they are compared as a group of their own.
+SMALL_GROUP = 32
 
 
 def frequency_sketch(docs: DataFrame, n: int) -> np.ndarray:
@@ -188,15 +191,37 @@ def _links_to_hubs(shared: DataFrame, sizes: DataFrame, texts: DataFrame, n: int
     return stored(_links(groups, ["block", "part"], n, percent), "joined")
 
 
-def _open_blocks(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """``rep, size, label, block``: sets that share an n-gram, are of similar size and not linked yet, hubs aside."""
+def _open_groups(shared: DataFrame, labels: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """What the hubs left: sets around an n-gram, of similar size and not all linked yet.
+
+    Returns the sets with their ``label`` by ``ngram, step``, and those groups
+    with their number of sets. Of groups with the same sets one is enough.
+    """
     # Sizes of similar sets are at most one step of this scale apart.
     step = F.floor(F.log("size") / max(1.001 * math.log(100 / percent), 1e-9))
     labelled = shared.join(labels, F.col("rep") == F.col("node"), "left").select(
         "ngram", "rep", "size", F.coalesce("component", "rep").alias("label"), F.explode(F.array(step, step - 1)).alias("step")
     )
-    hubs = labelled.groupBy("ngram", "step").agg(F.min("rep").alias("hub"), F.min("label").alias("one"), F.max("label").alias("other"))
-    open_ = stored(labelled.join(hubs.where("one < other").select("ngram", "step", "hub"), ["ngram", "step"]).select("rep", "size", "label", "hub").distinct(), "open")
+    digest = F.xxhash64("rep")
+    groups = labelled.groupBy("ngram", "step").agg(
+        F.min("rep").alias("hub"), F.min("label").alias("one"), F.max("label").alias("other"), F.count(F.lit(1)).alias("sets"),
+        F.sum(F.shiftrightunsigned(digest, 32)).alias("high"), F.sum(digest.bitwiseAND(F.lit(2**32 - 1))).alias("low"),
+    )
+    groups = groups.where("one < other").dropDuplicates(["hub", "sets", "high", "low"])
+    return labelled, stored(groups.select("ngram", "step", "hub", "sets"), "groups")
+
+
+def _links_in_small_groups(labelled: DataFrame, groups: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links within groups that fit a trie; several groups share one."""
+    tries = -(-(groups.agg(F.sum("sets")).first()[0] or 0) * 4 // PART_SETS) or 1
+    trie = F.pmod(F.xxhash64("hub"), F.lit(tries)).alias("trie")
+    members = labelled.join(groups, ["ngram", "step"]).select(trie, "rep", "label").distinct()
+    return stored(_links(members.join(texts, "rep"), ["trie"], n, percent), "joined")
+
+
+def _blocks(labelled: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rep, size, label, block``: large groups that overlap make one block, so that a set is in one only."""
+    open_ = stored(labelled.join(groups, ["ngram", "step"]).select("rep", "size", "label", "hub").distinct(), "open")
     blocks = components(open_.select(F.col("rep").alias("a"), F.col("hub").alias("b")))
     members = open_.groupBy("rep").agg(F.max("size").alias("size"), F.min("label").alias("label"))
     return stored(members.join(blocks, F.col("rep") == F.col("node")).select("rep", "size", "label", F.col("component").alias("block")), "blocks")
@@ -253,9 +278,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     same_id = usable.select("doc_id", "class").join(repeated, "doc_id").join(classes, "class").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
     links = _links_to_hubs(shared, sizes, texts, n, percent).unionByName(same_id)
     linked = components(links)
-    blocks = _open_blocks(shared, linked, percent)
-    if not blocks.isEmpty():
-        linked = components(links.unionByName(_links_in_blocks(blocks, texts, n, percent)))
+    labelled, groups = _open_groups(shared, linked, percent)
+    links = links.unionByName(_links_in_small_groups(labelled, groups.where(F.col("sets") <= SMALL_GROUP), texts, n, percent))
+    large = groups.where(F.col("sets") > SMALL_GROUP)
+    if not large.isEmpty():
+        links = links.unionByName(_links_in_blocks(_blocks(labelled, large), texts, n, percent))
+    linked = components(links)
 
     # Documents without words share the class of the empty set, which `usable` leaves out.
     by_class = classes.join(linked, F.col("rep") == F.col("node"), "left").select("class", F.coalesce("component", "rep").alias("component_id"))

@@ -55,9 +55,10 @@ def corpus(seed=3):
     return [(i * 7 % 1009, t, "x", 1) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("n", "percent", "part"), [(4, 85, 1000), (5, 80, 1000), (4, 85, 5)])
-def test_components_equal_all_pairs(spark, monkeypatch, n, percent, part):
+@pytest.mark.parametrize(("n", "percent", "part", "small"), [(4, 85, 1000, 32), (5, 80, 1000, 32), (4, 85, 5, 32), (5, 80, 5, 2)])
+def test_components_equal_all_pairs(spark, monkeypatch, n, percent, part, small):
     monkeypatch.setattr(ngram_join, "PART_SETS", part)
+    monkeypatch.setattr(ngram_join, "SMALL_GROUP", small)
     rows = corpus()
     got = ngram_join.near_duplicates(spark.createDataFrame(rows, DOCS).repartition(3), n, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == by_hand(rows, n, percent)
