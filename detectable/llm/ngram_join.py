@@ -27,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,11 +71,12 @@ def frequency_sketch(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, class, first``: a digest of each document's set and its first n-grams in corpus order."""
+    """``doc_id, n_shingles, class, first, packed``: a digest of each document's set, its first n-grams in corpus order, and its text compressed."""
     sketch = docs.sparkSession.sparkContext.broadcast(frequency_sketch(docs, n))
-    kinds = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.binary()), ("first", pa.list_(pa.int64()))])
+    kinds = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("class", pa.binary()), ("first", pa.list_(pa.int64())), ("packed", pa.binary())])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
         for batch in batches:
             rows = [(i, (x or "").encode()) for i, x in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
             for chunk in in_chunks(rows):
@@ -84,9 +86,10 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     order = np.lexsort((s, sketch.value[(s % np.uint64(SKETCH)).astype(np.int64)]))
                     first.append(s[order[: len(s) - -(-percent * len(s) // 100) + 1]].view(np.int64))
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(([x[0] for x in chunk], [len(s) for s in sets], digests, first), kinds)], schema=kinds)
+                columns = [x[0] for x in chunk], [len(s) for s in sets], digests, first, [pack(x[1]) for x in chunk]
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, kinds)], schema=kinds)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, class binary, first array<bigint>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, n_shingles long, class binary, first array<bigint>, packed binary")
 
 
 def trie_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -155,11 +158,12 @@ def trie_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list
 
 
 def _links(groups: DataFrame, keys: list[str], n: int, percent: int) -> DataFrame:
-    """Links within each group of rows ``rep, label, text``."""
+    """Links within each group of rows ``rep, label, packed``."""
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["rep", "text"])
-        sets = [s for chunk in in_chunks([(0, x.encode()) for x in rows["text"]]) for s in shingle_sets([x[1] for x in chunk], n)]
+        rows = rows.drop_duplicates(["rep", "packed"])
+        unpack = zstandard.ZstdDecompressor().decompress
+        sets = [s for chunk in in_chunks((0, unpack(x)) for x in rows["packed"]) for s in shingle_sets([x[1] for x in chunk], n)]
         reps = rows["rep"].to_numpy()
         links = trie_links(sets, rows["label"].to_numpy().copy(), percent) if len(sets) > 1 else []
         return pd.DataFrame({"a": [reps[i] for i, _ in links], "b": [reps[j] for _, j in links]}, dtype="int64")
@@ -231,7 +235,7 @@ def _links_in_blocks(members: DataFrame, texts: DataFrame, n: int, percent: int)
     """Links that join the different labels of each block."""
     parts = members.groupBy("block").agg(_parts("size").alias("parts"))
     dealt = stored(members.join(parts, "block").select("rep", "label", "block", "parts", _part("rep").alias("part")), "dealt")
-    links = stored(_links(dealt.join(texts, "rep").select("block", "part", "rep", "label", "text"), ["block", "part"], n, percent), "joined")
+    links = stored(_links(dealt.join(texts, "rep").select("block", "part", "rep", "label", "packed"), ["block", "part"], n, percent), "joined")
     split = dealt.where("parts > 1")
     if split.isEmpty():
         return links
@@ -271,7 +275,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     hubs = firsts.groupBy("ngram").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last")
     shared = stored(firsts.join(hubs.select("ngram", "hub"), "ngram").where("rep <> hub"), "shared")
     sizes = one_each.groupBy("rep").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").where("text is not null")
+    # Only texts that share a first n-gram with another one are compared.
+    compared = shared.select(F.explode(F.array("rep", "hub")).alias("rep")).distinct()
+    texts = stored(usable.select(F.col("doc_id").alias("rep"), "packed").join(compared, "rep", "left_semi"), "texts")
 
     # Different texts under one id belong together.
     repeated = usable.groupBy("doc_id").agg(F.min("class").alias("one"), F.max("class").alias("other")).where("one < other").select("doc_id")

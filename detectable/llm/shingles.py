@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -66,7 +66,7 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def in_chunks(rows: list[tuple], text_at: int = 1) -> Iterator[list[tuple]]:
+def in_chunks(rows: Iterable[tuple], text_at: int = 1) -> Iterator[list[tuple]]:
     """Rows in lists of about ``CHUNK_BYTES`` of text."""
     chunk, size = [], 0
     for row in rows:
