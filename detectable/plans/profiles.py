@@ -25,13 +25,11 @@ from detectable.plans.common import (
     PRE_PERIOD,
     VARIANT_SQL,
 )
-from detectable.sources.storage import publish, table_location, write_result
+from detectable.sources.storage import write_result
 from detectable.sources.tables import read_user_activity
 
-# Exact counting takes over from the sketch below this many estimated users.
-EXACT_COUNT_LIMIT = 2000
-# Relative standard deviation asked of the distinct-count sketch.
-SKETCH_RSD = 0.005
+# Binary logarithm of the hashes that a distinct-count sketch keeps.
+SKETCH_BITS = 15
 
 
 def unit_rollup_month(spark: SparkSession, data_dir: str, period=PERIOD) -> DataFrame:
@@ -164,36 +162,16 @@ def bucket_size_profile(
     )
 
 
-def approx_active_users_by_month(
-    spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS, root: str | None = None
-) -> DataFrame:
-    """Distinct active users per month and vertical, from a sketch where groups are large.
+def approx_active_users_by_month(spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """Distinct active users per month and vertical, in one pass that shuffles sketches instead of users.
 
-    A HyperLogLog sketch (relative error about 0.5%) counts each group in one
-    pass without shuffling user ids. The estimates (one row per month and
-    vertical) are written once and read back, since they are used twice.
-    Groups whose estimate is small are recounted exactly from their own rows
-    only, so small counts are exact.
+    A theta sketch keeps the lowest hashes of a group's users. It is exact while
+    all fit, and off by about 0.6% (one standard deviation) in larger groups.
     """
-    rows = read_user_activity(spark, data_dir).where(F.col("user_id").isNotNull()).select("event_month", "vertical", "user_id")
-    estimate = rows.groupBy("event_month", "vertical").agg(
-        F.approx_count_distinct("user_id", SKETCH_RSD).alias("estimate")
-    )
-    estimate = publish(estimate, table_location(spark, "active_user_estimates", root))
-    small = estimate.where(F.col("estimate") <= EXACT_COUNT_LIMIT).select(
-        F.col("event_month").alias("s_month"), F.col("vertical").alias("s_vertical")
-    )
-    match = (F.col("event_month") == F.col("s_month")) & F.col("vertical").eqNullSafe(F.col("s_vertical"))
-    exact = (
-        rows.join(small, match, "left_semi")
-        .groupBy("event_month", "vertical")
-        .agg(F.count_distinct("user_id").alias("exact"))
-        .select(F.col("event_month").alias("x_month"), F.col("vertical").alias("x_vertical"), "exact")
-    )
-    join = (F.col("event_month") == F.col("x_month")) & F.col("vertical").eqNullSafe(F.col("x_vertical"))
-    users = F.coalesce(F.col("exact"), F.col("estimate"))
-    return estimate.join(exact, join, "left").select(
-        "event_month", "vertical", users.alias("users"), (users / F.lit(float(n_buckets))).alias("users_per_bucket")
+    rows = read_user_activity(spark, data_dir).where(F.col("user_id").isNotNull())
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", SKETCH_BITS))
+    return rows.groupBy("event_month", "vertical").agg(users.alias("users")).select(
+        "event_month", "vertical", "users", (F.col("users") / F.lit(float(n_buckets))).alias("users_per_bucket")
     )
 
 
