@@ -1,7 +1,7 @@
 """Replication of units over iterations, and their bucket and arm.
 
 Each input row is copied once per iteration with ``explode(sequence(1, K))``
-(pipelined, no exchange) and tagged with its bucket. Call this on a rollup,
+(after one exchange of the uncopied rows) and tagged with its bucket. Call this on a rollup,
 not on raw facts: hashing costs one MD5 per row and iteration, so hashing
 U rolled-up units instead of N raw rows saves (N - U) * K digests.
 
@@ -22,10 +22,6 @@ def _col(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
 
-# From this many iterations on, the input is spread over the cluster before it is copied.
-SPREAD_ITERATIONS = 100
-
-
 def _spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over at least the shuffle partitions and the cluster's cores.
 
@@ -41,10 +37,8 @@ def _spread(df: DataFrame) -> DataFrame:
 
 
 def with_iterations(df: DataFrame, n_iter, iteration: str = "iteration") -> DataFrame:
-    """Copy each row once per iteration 1..K (``n_iter`` an int or a Column of the rows)."""
-    if isinstance(n_iter, Column) or int(n_iter) >= SPREAD_ITERATIONS:
-        df = _spread(df)
-    return df.withColumn(iteration, F.explode(iterations(n_iter)))
+    """Copy each row once per iteration 1..K (``n_iter`` an int or a Column of the rows), spread over the cluster."""
+    return _spread(df).withColumn(iteration, F.explode(iterations(n_iter)))
 
 
 def assign_buckets(

@@ -52,11 +52,15 @@ def distinct_purchases(purchases: DataFrame) -> DataFrame:
     return purchases.dropDuplicates(["purchase_id"])
 
 
-def user_purchase_sums(purchases: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Per ``keys`` and user: amount (sum of non-NULL), purchases (rows), items (sum of non-NULL)."""
+def user_purchase_sums(purchases: DataFrame, keys: list[str] | None = None, keep_groups: bool = False) -> DataFrame:
+    """Per ``keys`` and user: amount (sum of non-NULL), purchases (rows), items (sum of non-NULL).
+
+    With ``keep_groups`` purchases without a user make a row too. It falls into
+    no bucket, but a group that has nothing else still gets a result.
+    """
     keys = keys or []
     return (
-        purchases.where(F.col("user_id").isNotNull())
+        purchases.where(F.lit(keep_groups) | F.col("user_id").isNotNull())
         .groupBy(*keys, "user_id")
         .agg(
             F.sum("amount").alias("amount"),

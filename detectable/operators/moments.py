@@ -45,12 +45,13 @@ def fill_empty_buckets(
 
     Each iteration's at most B totals are gathered into a map and the bucket
     range is exploded against it, so no grid is joined or cross-multiplied.
-    ``n_buckets`` may be a column of ``totals``'s keys.
+    ``n_buckets`` may be a column of ``totals``'s keys. Rows without a bucket
+    add nothing but keep their group in the result.
     """
     nb = F.col(n_buckets) if isinstance(n_buckets, str) else _col(n_buckets)
     entry = F.struct(*[F.col(v).alias(v) for v in values])
     grouped = totals.groupBy(*keys, iteration).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(bucket).cast("int"), entry))).alias("_cells"),
+        F.map_from_entries(F.collect_list(F.when(F.col(bucket).isNotNull(), F.struct(F.col(bucket).cast("int"), entry)))).alias("_cells"),
         F.max(nb).alias("_nb") if isinstance(n_buckets, str) else F.lit(None).alias("_nb"),
     )
     size = F.col("_nb") if isinstance(n_buckets, str) else nb

@@ -83,15 +83,19 @@ def bucket_moments(spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKET
 
 
 def _total_mde(purchases: DataFrame, keys, alpha, n_buckets, n_iter) -> DataFrame:
-    totals = bucket_purchase_totals(user_purchase_sums(purchases, keys), keys, n_buckets, n_iter)
+    sums = user_purchase_sums(purchases, keys, keep_groups=bool(keys))
+    totals = bucket_purchase_totals(sums, keys, n_buckets, n_iter)
     return total_summary(totals, keys, n_buckets, alpha)
 
 
 def _aov_mde(purchases: DataFrame, keys, alpha, n_buckets, n_iter, den: str = "purchases") -> DataFrame:
-    kept = purchases.where(F.col("amount").isNotNull())
+    complete = F.col("amount").isNotNull()
     if den == "items":
-        kept = kept.where(F.col("items_cnt").isNotNull())
-    totals = bucket_purchase_totals(user_purchase_sums(kept, keys), keys, n_buckets, n_iter)
+        complete &= F.col("items_cnt").isNotNull()
+    # An incomplete purchase counts for nobody, but its group stays.
+    kept = purchases.withColumn("user_id", F.when(complete, F.col("user_id"))) if keys else purchases.where(complete)
+    sums = user_purchase_sums(kept, keys, keep_groups=bool(keys))
+    totals = bucket_purchase_totals(sums, keys, n_buckets, n_iter)
     return ratio_summary(totals, keys, n_buckets, alpha, "amount", den)
 
 
@@ -177,6 +181,9 @@ def mde_by_duration(
         "days",
         F.explode(F.filter(F.array(*[F.lit(int(d)) for d in durations]), lambda d: d.cast("bigint") * 86_400_000_000 > offset)),
     )
+    # A row of no user for each duration, so that one without purchases has a result too.
+    every = spark.range(1).select(F.explode(F.array(*[F.lit(int(d)) for d in durations])).alias("days"))
+    tagged = tagged.unionByName(every, allowMissingColumns=True)
     return _total_mde(tagged, ["days"], alpha, n_buckets, n_iter).select(F.col("days").cast("int"), *SUMMARY)
 
 

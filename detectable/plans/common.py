@@ -9,6 +9,9 @@ from detectable.functions.critical import T_TABLE
 # Default analysis month, pre-period month, significance, buckets per arm, re-bucketings.
 PERIOD = dt.date(2024, 9, 1)
 PRE_PERIOD = dt.date(2024, 8, 1)
+# First and last month of the monthly CUPED grid.
+FIRST_PERIOD = dt.date(2024, 2, 1)
+LAST_PERIOD = dt.date(2024, 12, 1)
 ALPHA = 0.05
 N_BUCKETS = 50
 N_ITER = 10

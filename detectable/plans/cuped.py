@@ -30,7 +30,9 @@ from detectable.plans.common import (
     ALPHA,
     BUCKET_OF_SQL,
     DOF_SQL,
+    FIRST_PERIOD,
     ITERATIONS_SQL,
+    LAST_PERIOD,
     N_BUCKETS,
     N_ITER,
     PERIOD,
@@ -122,20 +124,24 @@ def cuped_adjusted_buckets(
     )
 
 
-def cuped_summary(xy: DataFrame, keys: list[str], n_buckets, n_iter, alpha) -> DataFrame:
+def kept_values(xy: DataFrame, keys: list[str], n_buckets) -> DataFrame:
+    """``xy`` with ``adjusted`` and ``raw``, the value after and before CUPED; NULL unless the bucket is kept and complete.
+
+    No row is left out: every iteration of a group stays, and one without any
+    such bucket counts as n = 0 in the summary.
+    """
+    kept = (F.col("bucket") < (F.col(n_buckets) if isinstance(n_buckets, str) else n_buckets)) & F.col("x").isNotNull()
+    adjusted = F.col("y") - F.col("theta") * F.col("x") + F.col("theta_offset")
+    return with_theta(xy, keys).withColumns({"adjusted": F.when(kept, adjusted), "raw": F.when(kept, F.col("y"))})
+
+
+def cuped_summary(xy: DataFrame, keys: list[str], n_buckets, alpha) -> DataFrame:
     """MDE of the adjusted bucket values of each ``keys`` group.
 
-    Every iteration 1..K of a group counts, also one without any complete
-    kept bucket: it has n = 0, so min_buckets is 0 and the MDE is NULL
-    instead of being computed from the other iterations alone.
+    A group with an iteration without kept values has a min_buckets of 0 and a
+    NULL MDE, instead of one computed from the other iterations alone.
     """
-    adjusted = cuped_adjust(xy, keys, n_buckets)
-    moments = iteration_moments(adjusted, keys, "adjusted")
-    count = F.col(n_iter) if isinstance(n_iter, str) else F.lit(int(n_iter))
-    groups = xy.select(*keys, count.alias("_k")).distinct()
-    every = groups.select(*keys, F.explode(F.sequence(F.lit(1), F.col("_k").cast("int"))).alias("iteration"))
-    filled = every.join(moments, [*keys, "iteration"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    return summarize(filled, keys, n_buckets, alpha)
+    return summarize(iteration_moments(kept_values(xy, keys, n_buckets), keys, "adjusted"), keys, n_buckets, alpha)
 
 
 def mde_cuped_wcr(
@@ -152,20 +158,7 @@ def mde_cuped_wcr(
     check_alpha(alpha)
     check_buckets(n_buckets, n_iter)
     xy = cuped_xy(spark, data_dir, pre_period, period, n_buckets, n_iter)
-    return write_result(cuped_summary(xy, [], n_buckets, n_iter, alpha).select(*SUMMARY), "mde_cuped_wcr", root)
-
-
-def _with_null_rows(groups: DataFrame, summary: DataFrame, keys: list[str], n_buckets: int) -> DataFrame:
-    """Every group of ``groups`` with its summary; groups without adjusted values get NULLs."""
-    return groups.join(summary, keys, "left").select(
-        *keys,
-        F.coalesce(F.col("n_buckets"), F.lit(n_buckets)).alias("n_buckets"),
-        F.coalesce(F.col("min_buckets"), F.lit(0)).alias("min_buckets"),
-        "mean",
-        "variance",
-        "t_value",
-        "mde",
-    )
+    return write_result(cuped_summary(xy, [], n_buckets, alpha).select(*SUMMARY), "mde_cuped_wcr", root)
 
 
 def mde_cuped_wcr_by_vertical(
@@ -182,32 +175,36 @@ def mde_cuped_wcr_by_vertical(
     pre, cur = month_of(pre_period), month_of(period)
     rollup = _pair_rollup(spark, data_dir, pre, cur).where(F.col("vertical").isNotNull())
     xy = bucket_pairs(panel_rollup(rollup, ["vertical"]), ["vertical"], n_buckets, n_iter)
-    verticals = rollup.where(F.col("role") == "pre").select("vertical").distinct()
-    return _with_null_rows(verticals, cuped_summary(xy, ["vertical"], n_buckets, n_iter, alpha), ["vertical"], n_buckets)
-
-
-def _consecutive_periods(rollup: DataFrame) -> DataFrame:
-    """Months present in the data whose previous month is present too (a dozen rows)."""
-    months = rollup.select("event_month").distinct()
-    return (
-        months.alias("p")
-        .join(months.alias("q"), F.col("q.event_month") == F.add_months(F.col("p.event_month"), -1))
-        .select(F.col("p.event_month").alias("period"))
-    )
+    return cuped_summary(xy, ["vertical"], n_buckets, alpha).select("vertical", *SUMMARY)
 
 
 def mde_cuped_grid_vertical_month(
-    spark: SparkSession, data_dir: str, alpha: float = ALPHA, n_buckets: int = N_BUCKETS, n_iter: int = N_ITER
+    spark: SparkSession,
+    data_dir: str,
+    first=FIRST_PERIOD,
+    last=LAST_PERIOD,
+    alpha: float = ALPHA,
+    n_buckets: int = N_BUCKETS,
+    n_iter: int = N_ITER,
 ) -> DataFrame:
-    """CUPED MDE of wCR for every vertical and every pair of consecutive months, one plan."""
+    """CUPED MDE of wCR for every vertical and every month from ``first`` to ``last``, one plan.
+
+    A vertical has a row for each month whose previous month has rows of it,
+    with a NULL MDE where the month itself has none.
+    """
     check_alpha(alpha)
     keys = ["period", "vertical"]
-    rollup = _grid_rollup(spark, data_dir).where(F.col("vertical").isNotNull())
-    periods = _consecutive_periods(rollup)
-    rollup = rollup.join(periods, "period", "left_semi")
+    in_range = F.col("period").between(F.lit(month_of(first)), F.lit(month_of(last)))
+    rollup = _grid_rollup(spark, data_dir).where(F.col("vertical").isNotNull() & in_range)
     xy = bucket_pairs(panel_rollup(rollup, keys), keys, n_buckets, n_iter)
-    groups = rollup.where(F.col("role") == "pre").select(*keys).distinct()
-    return _with_null_rows(groups, cuped_summary(xy, keys, n_buckets, n_iter, alpha), keys, n_buckets)
+    return cuped_summary(xy, keys, n_buckets, alpha).select(*keys, *SUMMARY)
+
+
+def _consecutive_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months with rows whose previous month has rows too (a dozen rows, from one column of the table and its users)."""
+    months = read_user_activity(spark, data_dir).where(F.col("user_id").isNotNull()).select("event_month").distinct()
+    pairs = months.select(F.explode(F.array("event_month", F.add_months("event_month", 1))).alias("period"))
+    return pairs.groupBy("period").count().where("count = 2").select("period")
 
 
 def cuped_gain_report(
@@ -215,20 +212,18 @@ def cuped_gain_report(
 ) -> DataFrame:
     """CUPED against unadjusted wCR on the same buckets, for every consecutive month pair."""
     check_alpha(alpha)
-    keys = ["period"]
-    rollup = _grid_rollup(spark, data_dir)
-    rollup = rollup.join(_consecutive_periods(rollup), "period", "left_semi")
-    xy = bucket_pairs(panel_rollup(rollup, keys), keys, n_buckets, n_iter)
-    adjusted = cuped_adjust(xy, keys, n_buckets).withColumn("raw", F.col("y"))
-    cuped = summarize(iteration_moments(adjusted, keys, "adjusted"), keys, n_buckets, alpha)
-    raw = summarize(iteration_moments(adjusted, keys, "raw"), keys, n_buckets, alpha)
-    return cuped.alias("c").join(raw.alias("r"), keys).select(
-        F.add_months(F.col("period"), -1).alias("pre_period"),
-        "period",
-        F.col("c.mde").alias("mde_cuped"),
-        F.col("r.mde").alias("mde_raw"),
-        F.try_divide(F.col("c.variance"), F.col("r.variance")).alias("variance_ratio"),
-    )
+    rollup = _grid_rollup(spark, data_dir).join(_consecutive_periods(spark, data_dir), "period", "left_semi")
+    values = kept_values(bucket_pairs(panel_rollup(rollup, ["period"]), ["period"], n_buckets, n_iter), ["period"], n_buckets)
+    # Both values of a bucket become rows, so that one summary serves both.
+    both = F.explode(F.create_map(F.lit("cuped"), "adjusted", F.lit("raw"), "raw")).alias("method", "value")
+    keys = ["period", "method"]
+    summary = summarize(iteration_moments(values.select("period", "iteration", both), keys, "value"), keys, n_buckets, alpha)
+    of = lambda method, value: F.max(F.when(F.col("method") == method, F.col(value)))
+    return summary.groupBy("period").agg(
+        of("cuped", "mde").alias("mde_cuped"),
+        of("raw", "mde").alias("mde_raw"),
+        F.try_divide(of("cuped", "variance"), of("raw", "variance")).alias("variance_ratio"),
+    ).select(F.add_months("period", -1).alias("pre_period"), "period", "mde_cuped", "mde_raw", "variance_ratio")
 
 
 # ------------------------------------------------------------- reference SQL

@@ -5,8 +5,8 @@ alpha, bucket count and iterations. Requests are validated first, on the
 small request table alone, so an unsupported alpha or bucket count never
 starts a job. The accepted requests of one kind are then answered by a
 single plan in which ``request_id`` is just another grouping key: the fact
-table is scanned once per kind, each row joins the (broadcast, size-checked)
-requests it belongs to, and bucket count, iterations and alpha are columns.
+table is scanned once per kind, each row joins the requests of its month
+that it belongs to, and bucket count, iterations and alpha are columns.
 
 Answers are written to a results table keyed by ``request_id``. Each kind is
 committed as it finishes; a resumed run skips requests already answered in
@@ -41,8 +41,6 @@ from detectable.sources.tables import read_mde_requests, read_purchases, read_us
 RESULT_COLUMNS = ["request_id", "status", "min_buckets", "mean", "variance", "t_value", "mde"]
 PARAMS = ["request_id", "alpha", "n_buckets", "n_iter"]
 KINDS = ("total", "ratio", "wcr", "cuped", "aa")
-# Largest request table that is broadcast to the fact scan; beyond it Spark picks the join.
-BROADCAST_REQUESTS = 10_000
 
 
 def t_critical_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +67,10 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("status", F.when(F.coalesce(ok, F.lit(False)), "ok").otherwise("rejected"))
 
 
-def _request_side(requests: DataFrame, kind: str, size: int) -> DataFrame:
-    side = requests.where(F.col("metric_kind") == kind).select(
+def _request_side(requests: DataFrame, kind: str) -> DataFrame:
+    return requests.where(F.col("metric_kind") == kind).select(
         *PARAMS, F.col("period").alias("r_period"), F.col("pre_period").alias("r_pre"), F.col("vertical").alias("r_vertical")
     )
-    return F.broadcast(side) if size <= BROADCAST_REQUESTS else side
 
 
 def _vertical_matches():
@@ -133,12 +130,13 @@ def _aa_answers(spark: SparkSession, data_dir: str, side: DataFrame, months) ->
 
 
 def _cuped_answers(spark: SparkSession, data_dir: str, side: DataFrame, months) -> DataFrame:
-    in_pair = (F.col("event_month") == F.col("r_period")) | (F.col("event_month") == F.col("r_pre"))
-    rollup = _monthly_rollup(spark, data_dir, months).join(side, in_pair & _vertical_matches())
-    rollup = rollup.withColumn("role", F.when(F.col("event_month") == F.col("r_pre"), "pre").otherwise("post"))
+    # A request joins each of its two months by equality.
+    months_of = [F.struct(F.col(month).alias("r_month"), F.lit(role).alias("role")) for month, role in (("r_period", "post"), ("r_pre", "pre"))]
+    by_month = side.select("*", F.inline(F.array(*months_of)))
+    rollup = _monthly_rollup(spark, data_dir, months).join(by_month, (F.col("event_month") == F.col("r_month")) & _vertical_matches())
     keys = [*PARAMS]
     xy = bucket_pairs(panel_rollup(rollup, keys), keys, "n_buckets", "n_iter")
-    return cuped_summary(xy, keys, "n_buckets", "n_iter", "alpha")
+    return cuped_summary(xy, keys, "n_buckets", "alpha")
 
 
 def _months(rows, *fields):
@@ -183,7 +181,7 @@ def mde_request_batch(spark: SparkSession, data_dir: str, root: str | None = Non
         if not todo:
             continue
         pending = requests.where(F.col("request_id").isin(*[r.request_id for r in todo]))
-        side = _request_side(pending, kind, len(todo))
+        side = _request_side(pending, kind)
         if kind in ("total", "ratio"):
             answers = _purchase_answers(spark, data_dir, side, ratio=(kind == "ratio"))
         elif kind == "wcr":

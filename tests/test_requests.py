@@ -44,7 +44,7 @@ def test_batch_matches_single_requests(spark, odd_dir, tmp_path, same_rows):
         elif r["metric_kind"] == "cuped":
             rollup = cuped._pair_rollup(spark, odd_dir, r["pre_period"], r["period"]).where(vertical)
             xy = cuped.bucket_pairs(cuped.panel_rollup(rollup, []), [], r["n_buckets"], r["n_iter"])
-            expected = cuped.cuped_summary(xy, [], r["n_buckets"], r["n_iter"], r["alpha"])
+            expected = cuped.cuped_summary(xy, [], r["n_buckets"], r["alpha"])
         else:
             rollup = wcr.period_rollup(spark, odd_dir, r["period"]).where(vertical)
             stats = aa.aa_wcr_statistics(rollup, [], r["n_buckets"], r["n_iter"], r["period"])
