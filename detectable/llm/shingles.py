@@ -10,6 +10,8 @@ _RNG = np.random.default_rng(20_240_901)
 #: A random number for every byte value, and factors that make a hash depend on order.
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Undoes one multiplication by the factor.
+INVERSE = np.uint64(pow(int(_FACTOR), -1, 2**64))
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -27,9 +29,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(n: int) -> np.ndarray:
+def powers(n: int, factor: np.uint64 = _FACTOR) -> np.ndarray:
     """1, f, f^2, ... modulo 2^64."""
-    out = np.full(n, _FACTOR, np.uint64)
+    out = np.full(n, factor, np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
 

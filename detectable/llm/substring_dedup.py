@@ -11,7 +11,8 @@ the deep nodes of their suffix tree. The tree is built in parts:
 * A stretch that occurs as a whole in two places needs no tree, and a gram that
   occurs once has no inner node. What is left, one copy of each different
   stretch of a repeated gram, is small.
-* A prefix with more stretches than fit a task is extended to whole windows.
+* A prefix with more stretches than fit a task is extended to whole windows, which
+  have no tree below them: their digests are counted, however many copies there are.
 * Within a task a tree grows from the root by ``GRAM`` words a level, keeping only
   nodes with two suffixes or more; those that reach ``length`` are the repeats.
 """
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from detectable.llm.shingles import in_chunks, mix, ngram_hashes, powers, word_hashes
+from detectable.llm.shingles import INVERSE, in_chunks, mix, ngram_hashes, powers, word_hashes
 from detectable.llm.storage import stored
 
 GRAM = 7
@@ -68,10 +69,9 @@ def _stretches(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.n
         return none
     stop = np.append(first[1:], len(least))
     stop = np.minimum(stop, bounds[text[first] + 1] - length + 1)
-    # The digest of words a to b is a difference of prefix sums, brought to a common place.
-    factor = powers(len(words))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(words * factor)])
-    digest = (sums[stop + length - 1] - sums[first]) * factor[len(words) - 1 - first]
+    # The digest of words a to b is a difference of prefix sums, brought to place 0, so that it is the same in any chunk.
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(words * powers(len(words)))])
+    digest = (sums[stop + length - 1] - sums[first]) * powers(len(words), INVERSE)[first]
     grams = hashes[(least[first] & np.uint64(2**32 - 1)).astype(np.int64)]
     return text[first], first - bounds[text[first]], stop - first, grams, mix(digest + (stop - first).astype(np.uint64))
 
@@ -157,6 +157,54 @@ def _tree_repeats(stretches: DataFrame, length: int) -> DataFrame:
     return stretches.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(grow_all, f"doc {kind}, first int, end int")
 
 
+def _texts(docs: DataFrame, kinds: DataFrame, length: int, windows: bool = False) -> DataFrame:
+    """One copy of each of the stretches ``kinds``: ``prefix, doc, first, windows, alone, words``.
+
+    With ``windows`` every window has a row ``window, doc, first, alone`` instead,
+    ``window`` being a digest of its words.
+    """
+    wanted = kinds.groupBy("one.doc").agg(F.collect_list(F.struct("one.first", "one.windows", "gram", (F.col("copies") == 1).alias("alone"))).alias("wanted"))
+    doc = docs.schema["doc"].dataType.simpleString()
+    names = ["window", "doc", "first", "alone"] if windows else ["prefix", "doc", "first", "windows", "alone", "words"]
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            kind = batch.schema.field(0).type
+            types = [pa.binary(), kind, pa.int32(), pa.bool_()] if windows else [pa.int64(), kind, pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
+            rows = []
+            for doc, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+                # Of equal rows one is enough.
+                if (key := (str(doc), hash(text))) in seen:
+                    continue
+                seen.add(key)
+                words = text.encode().split()
+                for x in wanted:
+                    first = x["first"]
+                    if windows:
+                        for i in range(first, first + x["windows"]):
+                            rows.append((hashlib.blake2b(b" ".join(words[i : i + length]), digest_size=16).digest(), doc, i, x["alone"]))
+                    else:
+                        rows.append((x["gram"], doc, first, x["windows"], x["alone"], b" ".join(words[first : first + x["windows"] + length - 1])))
+            columns = zip(*rows) if rows else [()] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(columns, types)], names)
+
+    fetched = docs.select("doc", "text").join(wanted, "doc").select("doc", "text", "wanted")
+    schema = f"window binary, doc {doc}, first int, alone boolean" if windows else f"prefix long, doc {doc}, first int, windows int, alone boolean, words binary"
+    return fetched.mapInArrow(fetch, schema)
+
+
+def _counted_repeats(windows: DataFrame, length: int) -> DataFrame:
+    """``doc, first, end``: those of ``window, doc, first, alone`` that occur more than once.
+
+    Counts are added up in each task first, so a window that very many texts
+    hold is no large group anywhere.
+    """
+    windows = stored(windows, "windows")
+    repeated = windows.groupBy("window").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("window")
+    return windows.where("alone").join(repeated, "window").select("doc", "first", (F.col("first") + length).alias("end"))
+
+
 def repeated_spans(docs: DataFrame, length: int = 35) -> DataFrame:
     """``doc, first, end``: words covered by windows of ``length`` words that also start elsewhere.
 
@@ -169,32 +217,10 @@ def repeated_spans(docs: DataFrame, length: int = 35) -> DataFrame:
     copied = runs.join(kinds.where("copies > 1").select("gram", "digest"), ["gram", "digest"])
     whole = copied.select("doc", "first", (F.col("first") + F.col("windows") + (length - 1)).alias("end"))
 
-    crowded = F.col("kinds") > GROUP_STRETCHES
-    wanted = kinds.where("kinds > 1").groupBy("one.doc").agg(
-        F.collect_list(F.struct("one.first", "one.windows", "gram", (F.col("copies") == 1).alias("alone"), crowded.alias("crowded"))).alias("wanted")
-    )
-    kind = docs.schema["doc"].dataType.simpleString()
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = {k: [] for k in ("prefix", "doc", "first", "windows", "alone", "words")}
-            for doc, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
-                words = text.encode().split()
-                for x in wanted:
-                    one = range(x["windows"]) if x["crowded"] else [0]
-                    for i in one:
-                        windows = 1 if x["crowded"] else x["windows"]
-                        first = x["first"] + i
-                        passage = b" ".join(words[first : first + windows + length - 1])
-                        longer = int.from_bytes(hashlib.blake2b(passage, digest_size=8).digest(), "little", signed=True)
-                        for k, v in zip(out, (longer if x["crowded"] else x["gram"], doc, first, windows, x["alone"], passage)):
-                            out[k].append(v)
-            types = [pa.int64(), batch.schema.field(0).type, pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out.values(), types)], list(out))
-
-    fetched = docs.select("doc", "text").join(wanted, "doc").select("doc", "text", "wanted")
-    stretches = fetched.mapInArrow(fetch, f"prefix long, doc {kind}, first int, windows int, alone boolean, words binary")
-    return whole.unionByName(_tree_repeats(stretches, length))
+    several, crowded = kinds.where("kinds > 1"), F.col("kinds") > GROUP_STRETCHES
+    spans = whole.unionByName(_tree_repeats(_texts(docs, several.where(~crowded), length), length))
+    large = several.where(crowded)
+    return spans if large.isEmpty() else spans.unionByName(_counted_repeats(_texts(docs, large, length, windows=True), length))
 
 
 def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from detectable.llm import substring_dedup
+from detectable.llm.shingles import word_hashes
 
 DOCS = "doc_id long, text string, first long, doc string"
 
@@ -48,6 +49,33 @@ def test_removed_words_equal_a_window_table(spark, monkeypatch, length, group):
     assert sorted(map(tuple, got), key=str) == by_hand(rows, length)
 
 
+def test_equal_stretches_agree_in_any_chunk():
+    """A passage is known again whatever stands before and after it in its chunk."""
+    passage, other = [" ".join(f"{x}{i}" for i in range(60)).encode() for x in "ab"]
+    alone, among = ([x[y[0] == i] for x in y[2:]] for i, y in (
+        (0, substring_dedup._stretches(*word_hashes([passage]), 35)),
+        (1, substring_dedup._stretches(*word_hashes([other, passage, other]), 35)),
+    ))
+    assert len(alone[0]) and all((a == b).all() for a, b in zip(alone, among))
+
+
+def test_a_window_of_many_texts_is_no_group(spark, monkeypatch):
+    """Texts that share a passage in different surroundings: no task gathers the copies of its windows."""
+    monkeypatch.setattr(substring_dedup, "GROUP_STRETCHES", 20)
+    groups, grow = [0], substring_dedup._tree_repeats
+
+    def watched(stretches, length):
+        groups.extend(x["count"] for x in stretches.groupBy("prefix").count().collect())
+        return grow(stretches, length)
+
+    monkeypatch.setattr(substring_dedup, "_tree_repeats", watched)
+    shared = " ".join(f"s{i}" for i in range(14))
+    rows = [(i, " ".join([*(f"a{i}-{j}" for j in range(9)), shared, *(f"b{i}-{j}" for j in range(9))]), 1, "x") for i in range(400)]
+    got = substring_dedup.without_repeats(spark.createDataFrame(rows, DOCS), 12).collect()
+    assert sorted(map(tuple, got), key=str) == by_hand(rows, 12)
+    assert max(groups) <= 20
+
+
 def test_empty_table(spark):
     assert substring_dedup.without_repeats(spark.createDataFrame([], DOCS)).count() == 0
 
