@@ -27,10 +27,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group that shares most of its five-word shingles."""
+    """The document with the smallest id of every group that shares most of its five-word shingles.
+
+    Rows that share an id are one document; the one with the longest text stays.
+    """
     groups = ngram_join.near_duplicates(docs, n=5, percent=80)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_doc"))
-    return docs.join(first, F.col("doc_id") == F.col("first_doc"), "left_semi")
+    # Blank texts are in no group, so an id with other texts too goes by those.
+    first = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id")).where("doc_id = component_id")
+    longest = F.max(F.struct(F.char_length("text").alias("length"), F.struct(*docs.columns).alias("row")))
+    one_each = docs.groupBy("doc_id").agg(longest.alias("longest")).select("longest.row.*")
+    return one_each.join(first.select(F.col("doc_id").alias("first_doc")), F.col("doc_id") == F.col("first_doc"), "left_semi")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -93,19 +93,24 @@ def mixture(docs: DataFrame, weights: dict | None = None, seed: int = 17, block:
     The table of shards, one row per source and ``shard_words`` words, goes
     through the driver.
     """
+    return _plan(docs, ["doc_id"], weights, seed, block, shard_words)
+
+
+def _plan(docs: DataFrame, keys: list[str], weights: dict | None, seed: int, block: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
+    """:func:`mixture` with the columns ``keys``, ``doc_id`` first, in place of ``doc_id``."""
     spark = docs.sparkSession
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = docs.select(*keys, "source", word_count(F.col("text")).alias("size"))
     # Sources are split by their number of rows, which a scan of one column gives.
     rows = docs.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
     per_shard = max(1, shard_words // 200)
     counts = {r["source"]: max(1, -(-r["rows"] // per_shard)) for r in rows.collect()}
     if not counts:
         schema = "source string, source_size long, target double, taken long"
-        return sized.join(spark.createDataFrame([], schema), "source").select("doc_id", "source", "size", "source_size", "target", "taken")
+        return sized.join(spark.createDataFrame([], schema), "source").select(*keys, "source", "size", "source_size", "target", "taken")
     order = F.xxhash64(F.lit(seed), "doc_id")
     split = spark.createDataFrame(list(counts.items()), "of string, shards int")
     dealt = sized.join(split, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", order.alias("order"), F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), "shards").cast("int").alias("shard")
+        *keys, "source", "size", order.alias("order"), F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), "shards").cast("int").alias("shard")
     )
     dealt = stored(dealt, "mixture")
     shards = dealt.groupBy("source", "shard").agg(F.sum("size").alias("size")).orderBy("source", "shard").collect()
@@ -113,7 +118,7 @@ def mixture(docs: DataFrame, weights: dict | None = None, seed: int = 17, block:
         _quotas(shards, weights, block), "q_source string, q_shard int, source_size long, target double, blocks long"
     )
     in_shard = W.partitionBy("source", "shard")
-    placed = dealt.withColumn("before", F.sum("size").over(in_shard.orderBy("order", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)))
+    placed = dealt.withColumn("before", F.sum("size").over(in_shard.orderBy("order", "doc_id", "size", *keys[1:]).rowsBetween(W.unboundedPreceding, -1)))
     placed = placed.withColumn("shard_size", F.sum("size").over(in_shard)).join(
         quotas, F.col("source").eqNullSafe(F.col("q_source")) & (F.col("shard") == F.col("q_shard"))
     )
@@ -124,7 +129,7 @@ def mixture(docs: DataFrame, weights: dict | None = None, seed: int = 17, block:
         placed.withColumn("quota", quota)
         .withColumn("whole", whole)
         .select(
-            "doc_id", "source", "size", "source_size", "target",
+            *keys, "source", "size", "source_size", "target",
             (F.col("whole") * F.col("size") + F.greatest(F.lit(0), F.least(rest, "size"))).cast("long").alias("taken"),
         )
     )
@@ -133,12 +138,15 @@ def mixture(docs: DataFrame, weights: dict | None = None, seed: int = 17, block:
 def mixed_documents(docs: DataFrame, weights: dict | None = None, seed: int = 17) -> DataFrame:
     """The mix itself: rows of ``docs`` repeated as often as taken, a last partial copy cut after its last taken word.
 
-    ``doc_id`` must name one row; all columns of ``docs`` are kept, and
-    ``n_chars``, if there, follows a cut text. Documents not taken have no row.
+    Each row counts as a document, whatever its ``doc_id``. All columns of
+    ``docs`` are kept, and ``n_chars``, if there, follows a cut text. Documents
+    not taken have no row.
     """
-    plan = mixture(docs, weights, seed).where("taken > 0").select(F.col("doc_id").alias("_mix_doc"), F.col("size").alias("_mix_size"), F.col("taken").alias("_mix_taken"))
+    # Rows are numbered once and stored, so that plan and documents agree on the numbers.
+    numbered = stored(docs.withColumn("_mix_row", F.monotonically_increasing_id()), "numbered")
+    plan = _plan(numbered, ["doc_id", "_mix_row"], weights, seed).where("taken > 0").select("_mix_row", F.col("size").alias("_mix_size"), F.col("taken").alias("_mix_taken"))
     copies = F.sequence(F.lit(1), F.ceil(F.col("_mix_taken") / F.col("_mix_size")).cast("int"))
-    rows = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_mix_doc"))).withColumn("_mix_copy", F.explode(copies))
+    rows = numbered.join(plan, "_mix_row").withColumn("_mix_copy", F.explode(copies))
     words = F.least("_mix_size", F.col("_mix_taken") - (F.col("_mix_copy") - 1) * F.col("_mix_size"))
     # A piece is a word with the white space after it; white space before the first word is a piece of its own.
     pieces = F.split("text", r"(?<=[\x20\x09-\x0D])(?![\x20\x09-\x0D])")

@@ -3,7 +3,18 @@
 from __future__ import annotations
 
 import corpus_pipeline
-from detectable.llm import decontaminate, ngram_join
+from detectable.llm import decontaminate, mixing, ngram_join
+from detectable.llm.columns import word_count
+
+DOCS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def text_of(name, n_words=40):
+    return " ".join(f"{name}{i}" for i in range(n_words))
+
+
+def row(doc_id, text):
+    return doc_id, text, "en", "web", len(text)
 
 
 def test_stages_filter_mix_and_write(spark, small_dir):
@@ -26,3 +37,17 @@ def test_stages_filter_mix_and_write(spark, small_dir):
 
 def test_run_returns_the_last_stage(spark, small_dir):
     assert corpus_pipeline.run(spark, small_dir).columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+
+
+def test_one_row_of_a_group_stays(spark, small_dir):
+    rows = [row(1, text_of("a"))] * 4 + [row(1, ""), row(2, text_of("a")), row(2, ""), row(3, text_of("b")), row(4, "")]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, DOCS), small_dir)
+    assert sorted(map(tuple, kept.collect())) == [row(1, text_of("a")), row(3, text_of("b")), row(4, "")]
+
+
+def test_mix_takes_repeated_rows_as_planned(spark):
+    rows = [row(i % 5 or None, text_of(f"x{i % 5}-", 64)) for i in range(20)]
+    docs = spark.createDataFrame(rows, DOCS)
+    planned = mixing.mixture(docs).agg({"taken": "sum"}).first()[0]
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.select(word_count(mixed.text).alias("n")).agg({"n": "sum"}).first()[0] == planned == 20 * 64
