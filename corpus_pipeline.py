@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from detectable.llm import decontaminate, language, mixing, ngram_join, token_files
+from detectable.llm.columns import document_key
 from detectable.llm.storage import stored
 
 #: A language found with less probability than this is not trusted.
@@ -19,24 +20,27 @@ MIN_SCORE = 0.4
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go, a missing ``lang`` is filled in."""
-    found = language.identify_language(docs, language.fit_language_model(docs))
+    keyed = docs.withColumn("doc_id", document_key())
+    found = language.identify_language(keyed, language.fit_language_model(docs))
     known = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_SCORE))
-    known = known.select(F.col("doc_id").alias("known_doc"), "lang_pred").distinct()
-    kept = docs.join(known, F.col("doc_id") == F.col("known_doc"))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    known = known.groupBy(F.col("doc_id").alias("known_doc")).agg(F.min("lang_pred").alias("lang_pred"))
+    kept = keyed.join(known, F.col("doc_id") == F.col("known_doc"))
+    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).withColumn("doc_id", F.col("doc_id.id")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group that shares most of its five-word shingles.
 
     Rows that share an id are one document; the one with the longest text stays.
+    Rows without an id are in no group and all stay.
     """
     groups = ngram_join.near_duplicates(docs, n=5, percent=80)
     # Blank texts are in no group, so an id with other texts too goes by those.
     first = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id")).where("doc_id = component_id")
     longest = F.max(F.struct(F.char_length("text").alias("length"), F.struct(*docs.columns).alias("row")))
-    one_each = docs.groupBy("doc_id").agg(longest.alias("longest")).select("longest.row.*")
-    return one_each.join(first.select(F.col("doc_id").alias("first_doc")), F.col("doc_id") == F.col("first_doc"), "left_semi")
+    one_each = docs.where("doc_id is not null").groupBy("doc_id").agg(longest.alias("longest")).select("longest.row.*")
+    kept = one_each.join(first.select(F.col("doc_id").alias("first_doc")), F.col("doc_id") == F.col("first_doc"), "left_semi")
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+def document_key() -> Column:
+    """What tells documents apart where an id may be missing or used for several texts; never null itself."""
+    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+
+
 def word_count(text: Column) -> Column:
     """Number of words; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -51,3 +51,15 @@ def test_mix_takes_repeated_rows_as_planned(spark):
     planned = mixing.mixture(docs).agg({"taken": "sum"}).first()[0]
     mixed = mixing.mixed_documents(docs)
     assert mixed.select(word_count(mixed.text).alias("n")).agg({"n": "sum"}).first()[0] == planned == 20 * 64
+
+
+def test_clean_documents_without_an_id_stay(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    item = spark.read.parquet(f"{small_dir}/benchmark.parquet").orderBy("item_id").first()["text"]
+    clean = [r.text for r in docs.where("lang = 'en' and n_chars > 500").orderBy("doc_id").limit(2).collect()]
+    rows = spark.createDataFrame([(None, text, None, "web", len(text)) for text in (*clean, f"{clean[0]} {item}")], DOCS)
+    known = corpus_pipeline.keep_known_languages(spark, docs.unionByName(rows), small_dir).where("doc_id is null")
+    assert known.count() == 3
+    assert corpus_pipeline.keep_one_of_near_duplicates(spark, rows, small_dir).count() == 3
+    kept = corpus_pipeline.drop_benchmark_passages(spark, rows, small_dir)
+    assert kept.columns == docs.columns and sorted(r.text for r in kept.collect()) == sorted(clean)
