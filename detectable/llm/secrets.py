@@ -16,6 +16,7 @@ import bz2
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -30,8 +31,11 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-CONTROL = re.compile(r"[\x00-\x08\x0E-\x1F\x7F]")
+#: A run may go on over line ends, as in mail.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*")
+WRAP = re.compile(r"[\r\n\x20\t]+")
+#: How gzip, zlib and bzip2 data begin.
+PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]|BZh[1-9]")
 #: A compressed layer that unpacks to more is taken for a trap and left packed.
 MAX_UNPACKED = 64 << 20
 
@@ -53,32 +57,30 @@ def findings(text: str) -> Iterator[tuple[int, int, int]]:
     yield from ((2, *m.span()) for m in HEX.finditer(text))
 
 
-def _unpacked(data: bytes) -> bytes:
-    """``data`` decompressed if it is gzip, zlib or bzip2, else as it is."""
+def _unpacked(data: bytes) -> tuple[bytes, int]:
+    """``data`` decompressed and how many bytes of it were packed; as it is and 0 if it is not gzip, zlib or bzip2."""
     if data[:2] == b"\x1f\x8b" or (data[:1] == b"x" and int.from_bytes(data[:2], "big") % 31 == 0):
         packed = zlib.decompressobj(47)
     elif data[:3] == b"BZh":
         packed = bz2.BZ2Decompressor()
     else:
-        return data
+        return data, 0
     try:
         out = packed.decompress(data, MAX_UNPACKED)
     except (zlib.error, OSError):
-        return data  # text that begins like a compressed file
-    return out if packed.eof else data
+        return data, 0  # text that begins like a compressed file
+    # Data that was cut off still gives its first part.
+    whole = packed.eof or 0 < len(out) < MAX_UNPACKED
+    return (out, len(data) - len(packed.unused_data)) if whole else (data, 0)
 
 
-def _readable(data: bytes) -> str | None:
-    """Text of ``data``, unpacked as often as it is packed; None if it is no text."""
+def _readable(data: bytes) -> str:
+    """Text of ``data``, unpacked as often as it is packed; every byte that is no text becomes one lone surrogate."""
     seen = set()
     while data not in seen:
         seen.add(data)
-        data = _unpacked(data)
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return None if CONTROL.search(text) else text
+        data, _ = _unpacked(data)
+    return data.decode("utf-8", "surrogateescape")
 
 
 def _unescaped(match: str) -> str | None:
@@ -113,21 +115,31 @@ def _unescaped_lines(layer: Layer, pattern: re.Pattern) -> Iterator[Layer]:
 
 
 def _base64_runs(layer: Layer) -> Iterator[Layer]:
+    """Every run of base64, decoded from each of its first four characters, as other text may stand right before it."""
     for m in BASE64.finditer(layer.text):
-        run = m[0].rstrip("=")
-        if len(run) % 4 == 1:
-            continue
-        data = base64.urlsafe_b64decode(run.replace("+", "-").replace("/", "_") + "=" * (-len(run) % 4))
-        if not (plain := _readable(data)):
-            continue
-        a, last = m.start(), m.start() + len(run) - 1
-        if plain.isascii() and len(plain) == len(data) and data.isascii() and plain.encode() == data:
+        run, at = m[0], range(*m.span())
+        if "\n" in run:
+            at = [i for i in at if layer.text[i] not in "\r\n\x20\t"]
+            run = WRAP.sub("", run)
+        run = run.replace("+", "-").replace("/", "_")
+        for skip in range(4):
+            stop = len(run) - ((len(run) - skip) % 4 == 1)
+            data = base64.urlsafe_b64decode(run[skip:stop] + "=" * (-(stop - skip) % 4))
+            plain = data.decode("utf-8", "surrogateescape")
             # Byte i is in characters i * 4 // 3 to that of its last bit.
-            starts = [layer.starts[a + i * 4 // 3] for i in range(len(data))]
-            ends = [layer.ends[min(last, a + (i * 8 + 7) // 6)] for i in range(len(data))]
-        else:
-            starts, ends = [layer.starts[a]] * len(plain), [layer.ends[last]] * len(plain)
-        yield Layer(plain, starts, ends, layer.parents)
+            starts = [layer.starts[at[skip + i * 4 // 3]] for i in range(len(data))]
+            ends = [layer.ends[at[min(stop - 1, skip + (i * 8 + 7) // 6)]] for i in range(len(data))]
+            for packed in PACKED.finditer(data):
+                first = packed.start()
+                inner, size = _unpacked(data[first:])
+                if size:
+                    text = _readable(inner)
+                    yield Layer(text, [starts[first]] * len(text), [ends[first + size - 1]] * len(text), layer.parents)
+            if not plain.isascii():
+                sizes = [1 if "\udc80" <= c <= "\udcff" else len(c.encode()) for c in plain]
+                last = list(accumulate(sizes))
+                starts, ends = [starts[i - n] for i, n in zip(last, sizes)], [ends[i - 1] for i in last]
+            yield Layer(plain, starts, ends, layer.parents)
 
 
 def scan(text: str | None) -> list[tuple[int, int, int, int]]:
