@@ -4,7 +4,8 @@ Every line is reduced to a 128-bit hash of its normalised text, so lines
 themselves are never shuffled. Counting is pre-aggregated in each task, which
 makes a line that a third of all documents hold one row per task. The lines of
 repeated hashes are then range-partitioned by hash, document and position and
-the decision for each is packed into one sparse bitmap per document.
+the decision for each is packed into one sparse bitmap per document, known by
+its id and a hash of its text.
 """
 
 from __future__ import annotations
@@ -34,14 +35,14 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5
     A line of at least ``min_chars`` characters, found in at least ``min_docs``
     documents, is dropped everywhere but in the largest ``doc_id`` that holds it.
 
-    Returns ``doc_id`` and ``dropped``, a map from word number to a 64-bit word
+    Returns ``doc_id``, ``text_hash`` (``xxhash64`` of the text) and ``dropped``, a map from word number to a 64-bit word
     whose bit ``p % 64`` stands for line ``p``; absent words keep all lines, and
     documents that keep every line have no row. Each row of ``docs`` counts as a
     document; a null ``doc_id`` sorts before all others. Other columns of
     ``docs`` are ignored. An empty table gives an empty result.
     """
     hashes = F.transform(lines_of(F.col("text")), lambda x: _line_hash(x, min_chars))
-    hashed = docs.select("doc_id", hashes.alias("hashes"))
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), hashes.alias("hashes"))
     repeated = (
         hashed.select("doc_id", F.explode(F.array_distinct("hashes")).alias("hash"))
         .where("hash is not null")
@@ -50,14 +51,14 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5
         .where(F.col("n_docs") >= min_docs)
         .select("hash", "last_doc")
     )
-    lines = hashed.select("doc_id", F.posexplode("hashes").alias("line", "hash")).where("hash is not null")
+    lines = hashed.select("doc_id", "text_hash", F.posexplode("hashes").alias("line", "hash")).where("hash is not null")
     dropped = lines.join(repeated, "hash").where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
     word = F.floor(F.col("line") / BITS).cast("int")
     bit = F.expr(f"shiftleft(1L, line % {BITS})")
     return (
-        dropped.groupBy("doc_id", word.alias("word"))
+        dropped.groupBy("doc_id", "text_hash", word.alias("word"))
         .agg(F.bit_or(bit).alias("bits"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_hash")
         .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
     )
 
@@ -68,7 +69,8 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int =
     A null text counts as one empty line. See :func:`dropped_line_bitmaps`.
     """
     bitmaps = dropped_line_bitmaps(docs, min_chars, min_docs).withColumnRenamed("doc_id", "bitmap_doc")
-    joined = docs.select("doc_id", "text").join(bitmaps, F.col("doc_id").eqNullSafe(F.col("bitmap_doc")), "left")
+    same = F.col("doc_id").eqNullSafe(F.col("bitmap_doc")) & (F.xxhash64("text") == F.col("text_hash"))
+    joined = docs.select("doc_id", "text").join(bitmaps, same, "left")
     lines = lines_of(F.col("text"))
 
     def kept(_, line):

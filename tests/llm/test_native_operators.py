@@ -51,6 +51,16 @@ def test_repeated_lines_are_dropped_but_in_the_last_document(docs):
     assert any(n for _, n, _ in got.values())
 
 
+def test_texts_under_one_id_lose_their_own_lines_only(spark):
+    common = "a line that is long enough to be judged by its copies"
+    texts = {f"{common}\n{x} first": f"{x} first" for x in "ab"} | {f"{x} second\n{common}": f"{x} second" for x in "cd"}
+    unique = "a line of enough characters that no other text has at all\nnor this one, which is long enough as well"
+    rows = [(i, text) for i in (None, 7) for text in (*texts, unique)] + [(9, common)]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(i, kept) for i in (None, 7) for kept in (*texts.values(), unique)] + [(9, common)]
+    assert sorted(((r.doc_id, r.kept) for r in got), key=str) == sorted(expected, key=str)
+
+
 def test_line_dedup_of_an_empty_table(docs):
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
