@@ -1,72 +1,35 @@
 """Exact nearest vectors by integer inner product, with a uniform threshold.
 
-The components of all vectors are cut into slices, and each slice has its own
-list of partial scores. Three phases find the top k sums without listing all:
+The components of all vectors are cut into slices, so a score is the sum of a few
+partial scores, and each slice of each block of rows has its own list of these.
+Three phases find the best ``k`` sums:
 
-1. every list gives its k highest entries and its floor, the lowest score in it;
-   what these entries add up to is a lower bound for the k-th best sum;
-2. if no entry of a candidate lies above its floor by an equal share of that
-   bound, its sum can't reach the bound; each list gives the entries that do;
-3. candidates whose known entries could still reach the bound are scored exactly.
+1. every list gives its ``k`` highest entries; the sums of these rows, gathered
+   over all blocks, give each query a safe cutoff: its k-th best score so far;
+2. the cutoff goes to every block. A row whose entries all lie below an equal
+   share of the cutoff can't reach it, so only rows with a sufficient entry stay;
+3. their scores are worked out exactly, and each block gives its best ``k``.
 
-Queries meet candidates in blocks of bounded size. Of equal vectors in a block
-only the smallest ids can be among the best, so copies do not multiply entries.
+Blocks have a bounded size, and no list leaves its block.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from detectable.llm.storage import stored
+from detectable.llm.vectors import best_of_each, first_copies, integer_vectors, matrix, products
 
 SLICES = 4
 #: Vectors in a block, of queries and of candidates.
 QUERY_BLOCK = 1024
-ROW_BLOCK = 8192
+ROW_BLOCK = 4096
 
-ENTRIES = "query_id long, slice int, vec_id long, part long"
-
-
-def integer_vectors(rows: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id, x`` with floor(scale * component) of every usable vector.
-
-    A null id or vector and null or non-finite components make a row unusable.
-    Rows of one id count once, with the smallest of their vectors.
-    """
-    component = lambda v: F.floor(v.cast("double") * scale).cast("long")
-    usable = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v.cast("double")) < float("inf")))
-    return (
-        rows.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
-        .where(usable)
-        .select(F.col("vec_id").cast("long").alias("vec_id"), F.transform("embedding", component).alias("x"))
-        .groupBy("vec_id")
-        .agg(F.min("x").alias("x"))
-    )
-
-
-def _matrix(column: pd.Series) -> np.ndarray:
-    return np.array(column.to_list(), dtype=np.int64).reshape(len(column), -1)
-
-
-def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact integer products of all rows; through floating point where that is exact."""
-    if a.size and b.size and float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] < 2.0**52:
-        return (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64)
-    return a @ b.T
-
-
-def _can_win(ids: np.ndarray, x: np.ndarray, k: int) -> np.ndarray:
-    """Places, by id, of the rows that have at most ``k`` equal vectors with smaller ids."""
-    by_id = np.argsort(ids, kind="stable")
-    _, group = np.unique(x[by_id], axis=0, return_inverse=True)
-    order = np.argsort(group.ravel(), kind="stable")
-    grouped = group.ravel()[order]
-    rank = np.arange(len(order)) - np.searchsorted(grouped, grouped)
-    return by_id[np.sort(order[rank <= k])]
+SCORES = "query_id long, vec_id long, score long"
 
 
 def _slices(width: int) -> list[slice]:
@@ -74,43 +37,48 @@ def _slices(width: int) -> list[slice]:
     return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
 
 
-def _entries(queries: pd.DataFrame, rows: pd.DataFrame, k: int, sufficient: bool) -> pd.DataFrame:
-    """Entries of one block's lists: the k highest and a floor row of each, or all that reach their query's cutoff."""
-    out = []
-    if len(queries) and len(rows):
-        ids, x, own = rows["vec_id"].to_numpy(), _matrix(rows["x"]), queries["vec_id"].to_numpy()
-        keep = _can_win(ids, x, k)
-        ids, x, q = ids[keep], x[keep], _matrix(queries["x"])
-        parts = [_products(q[:, cut], x[:, cut]) for cut in _slices(x.shape[1])]
-        if not sufficient:
-            # What is among the best of one list is given with its entries in all, for a high lower bound.
-            most = min(k + 1, len(ids))  # one more, as a query may find itself
-            best = np.zeros((len(own), len(ids)), bool)
-            for part in parts:
-                np.put_along_axis(best, np.argpartition(-part, most - 1, axis=1)[:, :most], True, 1)
-        for s, part in enumerate(parts):
-            if sufficient:
-                at, col = np.nonzero(part >= np.array([c[s] for c in queries["cutoffs"]])[:, None])
-            else:
-                out.append(pd.DataFrame({"query_id": own, "slice": s, "vec_id": None, "part": part.min(1)}))
-                at, col = np.nonzero(best)
-            other = own[at] != ids[col]
-            at, col = at[other], col[other]
-            out.append(pd.DataFrame({"query_id": own[at], "slice": s, "vec_id": ids[col], "part": part[at, col]}))
-    if not out:
-        return pd.DataFrame({"query_id": [], "slice": [], "vec_id": [], "part": []})
-    return pd.concat([x.astype({"vec_id": "Int64"}) for x in out])
-
-
-def _in_blocks(queries: DataFrame, rows: DataFrame, n_queries: int, n_rows: int, k: int, sufficient: bool) -> DataFrame:
+def _best_in_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """Each query's best of the rows that the lists point to.
+
+    Without a cutoff these are the ``k`` highest entries of each list, and with
+    one all rows that have a sufficient entry.
+    """
+    found = [np.empty(0, np.int64)] * 3
+    if queries.num_rows and rows.num_rows:
+        own, ids, q, x = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy(), matrix(queries), matrix(rows)
+        keep = first_copies(x, ids, k + 1)  # one more, as a query may find itself
+        ids, x = ids[keep], x[keep]
+        lists = [products(q[:, cut], x[:, cut]) for cut in _slices(x.shape[1])]
+        score, listed = sum(lists), np.zeros((len(own), len(ids)), bool)
+        if "cutoff" in queries.column_names:
+            # Below any score if the query has fewer than k candidates.
+            cutoff = queries["cutoff"].fill_null(-(1 << 62)).to_numpy()[:, None]
+            share = -(-cutoff // len(lists))
+            for entries in lists:
+                listed |= entries >= share
+            listed &= score >= cutoff
+        else:
+            most = min(k + 1, len(ids))
+            for entries in lists:
+                np.put_along_axis(listed, np.argpartition(entries, len(ids) - most, axis=1)[:, len(ids) - most :], True, 1)
+        at, col = np.nonzero(listed & (own[:, None] != ids))
+        best = best_of_each(at, score[at, col], ids[col], k)
+        at, col = at[best], col[best]
+        found = [own[at], ids[col], score[at, col]]
+    return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
+
+
+def _best_of_blocks(queries: DataFrame, rows: DataFrame, n_queries: int, n_rows: int, k: int) -> DataFrame:
+    """The best ``k`` rows of each query among what the blocks give, with their ``rank``."""
     across, down = -(-n_queries // QUERY_BLOCK), -(-n_rows // ROW_BLOCK)
     place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     keys = ("width", "across", "down")
     q = queries.withColumn("across", place(across)).withColumn("down", every(down)).withColumn("width", F.size("x"))
     r = rows.withColumn("down", place(down)).withColumn("across", every(across)).withColumn("width", F.size("x"))
-    blocks = q.groupBy(*keys).cogroup(r.groupBy(*keys))
-    return blocks.applyInPandas(lambda a, b: _entries(a, b, k, sufficient), ENTRIES)
+    given = q.groupBy(*keys).cogroup(r.groupBy(*keys)).applyInArrow(lambda a, b: _best_in_block(a, b, k), SCORES)
+    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return given.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def nearest(queries: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
@@ -122,53 +90,10 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int = 10) -> DataFrame:
     give an empty result.
     """
     queries, rows = stored(queries.select("vec_id", "x"), "queries"), stored(rows.select("vec_id", "x"), "rows")
-    n_queries, n_rows = max(1, queries.count()), max(1, rows.count())
-
-    gathered = stored(_in_blocks(queries, rows, n_queries, n_rows, k, False), "lists")
-    floors = gathered.where("vec_id is null").groupBy("query_id", "slice").agg(F.min("part").alias("floor"))
-    base = floors.groupBy("query_id").agg(
-        F.sum("floor").alias("base"), F.transform(F.sort_array(F.collect_list(F.struct("slice", "floor"))), lambda x: x["floor"]).alias("floors")
-    )
-
-    def kth_bound(entries: DataFrame) -> DataFrame:
-        """The k-th highest of the sums that each candidate surely reaches."""
-        sums = (
-            entries.where("vec_id is not null")
-            .join(floors, ["query_id", "slice"])
-            .groupBy("query_id", "vec_id")
-            .agg(F.sum(F.col("part") - F.col("floor")).alias("sure"), F.count(F.lit(1)).alias("known"))
-        )
-        place = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("sure"), "vec_id"))
-        return sums.withColumn("place", place)
-
-    bound = kth_bound(gathered).where(F.col("place") == k).select("query_id", F.col("sure").alias("bound"))
-    # With fewer than k candidates nothing may be left out: every entry reaches its floor.
-    cutoffs = base.join(bound, "query_id", "left").select(
-        F.col("query_id").alias("vec_id"),
-        F.transform("floors", lambda f: f + F.ceil(F.coalesce("bound", F.lit(0)) / F.size("floors"))).alias("cutoffs"),
-        F.coalesce("bound", F.lit(0)).alias("bound"),
-    )
-    cutoffs = stored(cutoffs, "cutoffs")
-
-    told = queries.join(cutoffs.select("vec_id", "cutoffs"), "vec_id")
-    enough = stored(_in_blocks(told, rows, n_queries, n_rows, k, True), "entries")
-    better = kth_bound(enough)
-    last = better.where(F.col("place") == k).select(F.col("query_id").alias("vec_id"), F.col("sure").alias("better"))
-    limits = cutoffs.join(last, "vec_id", "left").select(
-        F.col("vec_id").alias("query_id"),
-        F.greatest("bound", F.coalesce("better", F.lit(0))).alias("least"),
-        F.ceil(F.col("bound") / F.size("cutoffs")).alias("share"),
-        F.size("cutoffs").alias("slices"),
-    )
-    # An entry not given lies below its cutoff.
-    possible = F.col("sure") + (F.col("slices") - F.col("known")) * F.col("share") >= F.col("least")
-    open_ = better.join(limits, "query_id").where(possible).select("query_id", "vec_id")
-
-    q = queries.select(F.col("vec_id").alias("query_id"), F.col("x").alias("q"))
-    score = F.aggregate(F.zip_with("q", "x", lambda a, b: a * b), F.lit(0).cast("long"), lambda s, v: s + v)
-    scored = open_.join(q, "query_id").join(rows, "vec_id").select("query_id", "vec_id", score.alias("score"))
-    rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    sizes = max(1, queries.count()), max(1, rows.count())
+    cutoffs = _best_of_blocks(queries, rows, *sizes, k).where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
+    told = queries.join(cutoffs, F.col("vec_id") == F.col("query_id"), "left").select("vec_id", "x", "cutoff")
+    return _best_of_blocks(told, rows, *sizes, k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_report(spark: SparkSession, data_dir: str) -> DataFrame:
