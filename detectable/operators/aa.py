@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from detectable.functions.critical import SUPPORTED_ALPHAS, t_critical
 
 
-def aa_statistics(values: DataFrame, keys: list[str], value: str, iteration: str = "iteration", variant: str = "variant"):
-    """One row per ``keys`` and iteration with diff, diff_var and statistic."""
+def arm_moments(values: DataFrame, keys: list[str], value: str, iteration: str = "iteration", variant: str = "variant") -> DataFrame:
+    """One row per ``keys`` and iteration with mean, variance and count of both arms: m0, v0, n0, m1, v1, n1."""
     arms = values.groupBy(*keys, iteration, variant).agg(
         F.avg(value).alias("m"), F.var_samp(value).alias("v"), F.count(value).alias("n")
     )
@@ -27,15 +27,19 @@ def aa_statistics(values: DataFrame, keys: list[str], value: str, iteration: str
     def arm(col: str, a: int):
         return F.max(F.when(F.col(variant) == a, F.col(col)))
 
-    paired = arms.groupBy(*keys, iteration).agg(
+    return arms.groupBy(*keys, iteration).agg(
         arm("m", 0).alias("m0"), arm("m", 1).alias("m1"),
         arm("v", 0).alias("v0"), arm("v", 1).alias("v1"),
         F.coalesce(arm("n", 0), F.lit(0)).alias("n0"), F.coalesce(arm("n", 1), F.lit(0)).alias("n1"),
     )
+
+
+def standardised(moments: DataFrame, keys: list[str], iteration: str = "iteration") -> DataFrame:
+    """diff, diff_var and statistic of each row of :func:`arm_moments`."""
     diff = F.col("m0") - F.col("m1")
     diff_var = F.col("v0") / F.col("n0") + F.col("v1") / F.col("n1")
     ok = (F.col("n0") >= 2) & (F.col("n1") >= 2)
-    return paired.select(
+    return moments.select(
         *keys,
         F.col(iteration).cast("int").alias(iteration),
         F.when(ok, diff).alias("diff"),
@@ -44,6 +48,11 @@ def aa_statistics(values: DataFrame, keys: list[str], value: str, iteration: str
     )
 
 
+def aa_statistics(values: DataFrame, keys: list[str], value: str, iteration: str = "iteration", variant: str = "variant") -> DataFrame:
+    """One row per ``keys`` and iteration with diff, diff_var and statistic."""
+    return standardised(arm_moments(values, keys, value, iteration, variant), keys, iteration)
+
+
 def normality(stats: DataFrame, keys: list[str], value: str = "statistic", threshold=None) -> DataFrame:
     """n, mean, sample stddev, skewness, excess kurtosis and the Jarque-Bera test.
 

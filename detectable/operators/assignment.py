@@ -1,7 +1,7 @@
 """Replication of units over iterations, and their bucket and arm.
 
 Each input row is copied once per iteration with ``explode(sequence(1, K))``
-(after one exchange of the uncopied rows) and tagged with its bucket. Call this on a rollup,
+(for many iterations after one exchange of the uncopied rows) and tagged with its bucket. Call this on a rollup,
 not on raw facts: hashing costs one MD5 per row and iteration, so hashing
 U rolled-up units instead of N raw rows saves (N - U) * K digests.
 
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from detectable.functions.hashing import bucket_hash, bucket_of, iterations, variant_of
 
 
+# From so many copies of a row on, the rows are spread first.
+MANY_ITERATIONS = 100
+
+
 def _col(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
@@ -37,8 +41,9 @@ def _spread(df: DataFrame) -> DataFrame:
 
 
 def with_iterations(df: DataFrame, n_iter, iteration: str = "iteration") -> DataFrame:
-    """Copy each row once per iteration 1..K (``n_iter`` an int or a Column of the rows), spread over the cluster."""
-    return _spread(df).withColumn(iteration, F.explode(iterations(n_iter)))
+    """Copy each row once per iteration 1..K (``n_iter`` an int or a Column of the rows)."""
+    many = not isinstance(n_iter, int) or n_iter >= MANY_ITERATIONS
+    return (_spread(df) if many else df).withColumn(iteration, F.explode(iterations(n_iter)))
 
 
 def assign_buckets(

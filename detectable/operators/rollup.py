@@ -25,14 +25,33 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def usable_activity(activity: DataFrame, months=None, where: Column | None = None) -> DataFrame:
+def with_nobody(rows: DataFrame) -> DataFrame:
+    """``rows`` and one more that has no user and nothing else.
+
+    It falls into no bucket and adds nothing, but where there are no other rows
+    an estimate is then NULL instead of missing.
+    """
+    nobody = rows.sparkSession.range(1).select(F.lit(None).cast(rows.schema["user_id"].dataType).alias("user_id"))
+    return rows.unionByName(nobody, allowMissingColumns=True)
+
+
+def usable_activity(activity: DataFrame, months=None, where: Column | None = None, groups=None) -> DataFrame:
     """Distinct activity rows with a user, optionally restricted to some months.
 
+    With ``groups`` (column names, besides the month) rows without a user stay
+    too, with nothing but their group: it has a result even if all of its rows
+    lack a user.
+
     The month filter compares the bare column with literals, so it reaches the
     Parquet scan as a pushed filter (and prunes partitions of a table
     partitioned by month).
     """
-    rows = activity.where(F.col("user_id").isNotNull())
+    known = F.col("user_id").isNotNull()
+    if groups is None:
+        rows = activity.where(known)
+    else:
+        kept = ["event_month", *groups]
+        rows = activity.select(*[c if c in kept else F.when(known, F.col(c)).alias(c) for c in activity.columns])
     if months is not None:
         months = list(months) if isinstance(months, (list, tuple, set)) else [months]
         rows = rows.where(F.col("event_month").isin(*months))

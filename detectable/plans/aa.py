@@ -18,6 +18,7 @@ from detectable.functions.dates import as_date
 from detectable.functions.critical import SUPPORTED_ALPHAS
 from detectable.operators.aa import aa_statistics, normality, rejection_rates
 from detectable.operators.metrics import bucket_wcr
+from detectable.operators.rollup import with_nobody
 from detectable.plans.common import BUCKET_SQL, ITERATIONS_SQL, N_BUCKETS, N_ITER, PERIOD, T_VALUES_SQL, VARIANT_SQL
 from detectable.plans.wcr import period_rollup
 
@@ -36,7 +37,7 @@ def aa_check_wcr(
 ) -> DataFrame:
     """A/A statistic of daily wCR for each of K re-splits of one month."""
     period = as_date(period)
-    stats = aa_wcr_statistics(period_rollup(spark, data_dir, period), [], n_buckets, n_iter, period)
+    stats = aa_wcr_statistics(with_nobody(period_rollup(spark, data_dir, period)), [], n_buckets, n_iter, period)
     return stats.select("iteration", "diff", "diff_var", "statistic")
 
 
@@ -45,7 +46,7 @@ def aa_normality_report(
 ) -> DataFrame:
     """Distribution of many A/A statistics and its Jarque-Bera normality test."""
     period = as_date(period)
-    stats = aa_wcr_statistics(period_rollup(spark, data_dir, period), [], n_buckets, n_iter, period)
+    stats = aa_wcr_statistics(with_nobody(period_rollup(spark, data_dir, period)), [], n_buckets, n_iter, period)
     t_value = t_critical(F.lit(REPORT_ALPHA), F.lit(n_buckets))
     return normality(stats, [], threshold=t_value).select(
         "n", "mean", "stddev", "skewness", "kurtosis", "jb", "p_value", "share_outside"
@@ -57,7 +58,7 @@ def aa_calibration_by_vertical(
 ) -> DataFrame:
     """Per vertical: mean, spread and false-alarm share of the daily wCR A/A statistic."""
     period = as_date(period)
-    rollup = period_rollup(spark, data_dir, period).where(F.col("vertical").isNotNull())
+    rollup = period_rollup(spark, data_dir, period, groups=["vertical"]).where(F.col("vertical").isNotNull())
     stats = aa_wcr_statistics(rollup, ["vertical"], n_buckets, n_iter, period)
     t_value = t_critical(F.lit(REPORT_ALPHA), F.lit(n_buckets))
     x = F.col("statistic")
@@ -83,7 +84,7 @@ def aa_false_positive_rate_wcr(
     level alpha should be close to alpha. Statistics as ``aa_check_wcr``.
     """
     period = as_date(period)
-    stats = aa_wcr_statistics(period_rollup(spark, data_dir, period), [], n_buckets, n_iter, period)
+    stats = aa_wcr_statistics(with_nobody(period_rollup(spark, data_dir, period)), [], n_buckets, n_iter, period)
     return rejection_rates(stats, n_buckets, alphas)
 
 

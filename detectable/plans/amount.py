@@ -32,6 +32,7 @@ from detectable.operators.metrics import (
     user_purchase_sums,
 )
 from detectable.operators.moments import fill_empty_buckets, iteration_moments, summarize
+from detectable.operators.rollup import with_nobody
 from detectable.plans.common import (
     ALPHA,
     BUCKET_OF_SQL,
@@ -69,7 +70,7 @@ def bucket_totals(
     spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKETS, n_iter: int = N_ITER
 ) -> DataFrame:
     """amount, purchases and items per iteration and bucket; all K * B rows, empty ones 0."""
-    users = user_purchase_sums(clean_purchases(spark, data_dir))
+    users = with_nobody(user_purchase_sums(clean_purchases(spark, data_dir)))
     return bucket_purchase_totals(users, [], n_buckets, n_iter).select("iteration", "bucket", "amount", "purchases", "items")
 
 
@@ -84,7 +85,7 @@ def bucket_moments(spark: SparkSession, data_dir: str, n_buckets: int = N_BUCKET
 
 def _total_mde(purchases: DataFrame, keys, alpha, n_buckets, n_iter) -> DataFrame:
     sums = user_purchase_sums(purchases, keys, keep_groups=bool(keys))
-    totals = bucket_purchase_totals(sums, keys, n_buckets, n_iter)
+    totals = bucket_purchase_totals(sums if keys else with_nobody(sums), keys, n_buckets, n_iter)
     return total_summary(totals, keys, n_buckets, alpha)
 
 
@@ -95,7 +96,7 @@ def _aov_mde(purchases: DataFrame, keys, alpha, n_buckets, n_iter, den: str = "p
     # An incomplete purchase counts for nobody, but its group stays.
     kept = purchases.withColumn("user_id", F.when(complete, F.col("user_id"))) if keys else purchases.where(complete)
     sums = user_purchase_sums(kept, keys, keep_groups=bool(keys))
-    totals = bucket_purchase_totals(sums, keys, n_buckets, n_iter)
+    totals = bucket_purchase_totals(sums if keys else with_nobody(sums), keys, n_buckets, n_iter)
     return ratio_summary(totals, keys, n_buckets, alpha, "amount", den)
 
 
@@ -192,7 +193,7 @@ def bucket_count_study_amount(
 ) -> DataFrame:
     """MDE of total amount for each candidate bucket count (hash once, ``pmod`` by each)."""
     check_alpha(alpha)
-    users = user_purchase_sums(clean_purchases(spark, data_dir))
+    users = with_nobody(user_purchase_sums(clean_purchases(spark, data_dir)))
     hashed = with_bucket_hash(with_iterations(users, n_iter))
     swept = hashed.withColumn("n_buckets", F.explode(F.array(*[F.lit(int(b)) for b in candidates]))).withColumn(
         "bucket", F.pmod(F.col("bucket_hash"), F.col("n_buckets").cast("bigint")).cast("int")
@@ -227,7 +228,7 @@ def mde_cuped_total_amount(
         F.sum(F.when(F.col("month") == F.lit(pre), F.col("amount"))).alias("x"),
         F.sum(F.when(F.col("month") == F.lit(cur), F.col("amount"))).alias("y"),
     )
-    bucketed = assign_buckets(users, "user_id", 2 * n_buckets, n_iter)
+    bucketed = assign_buckets(with_nobody(users), "user_id", 2 * n_buckets, n_iter)
     totals = bucketed.groupBy("iteration", "bucket").agg(
         F.coalesce(F.sum("x"), F.lit(0.0)).alias("x"), F.coalesce(F.sum("y"), F.lit(0.0)).alias("y")
     )
@@ -265,6 +266,14 @@ def mde_method_comparison_aov(
     return delta.select("method", *SUMMARY).unionByName(full.select("method", *SUMMARY))
 
 
+def arm_bucket_sums(bucketed: DataFrame, keys: list[str], n_buckets: int) -> DataFrame:
+    """Amount of each arm in every bucket of every iteration; an arm or bucket without users has 0."""
+    arms = ["arm_0", "arm_1"]
+    sums = [F.coalesce(F.sum(F.when(F.col("variant") == a, F.col("amount"))), F.lit(0.0)).alias(name) for a, name in enumerate(arms)]
+    filled = fill_empty_buckets(bucketed.groupBy(*keys, "iteration", "bucket").agg(*sums), keys, n_buckets, arms)
+    return filled.select(*keys, "iteration", "bucket", F.posexplode(F.array(*arms)).alias("variant", "amount"))
+
+
 def aa_false_positive_rate_amount(
     spark: SparkSession,
     data_dir: str,
@@ -273,11 +282,9 @@ def aa_false_positive_rate_amount(
     alphas=SUPPORTED_ALPHAS,
 ) -> DataFrame:
     """Share of A/A splits of total amount that look significant at each supported alpha."""
-    users = user_purchase_sums(clean_purchases(spark, data_dir))
-    bucketed = assign_variants(assign_buckets(users, "user_id", n_buckets, n_iter))
-    totals = bucketed.groupBy("variant", "iteration", "bucket").agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"))
-    filled = fill_empty_buckets(totals, ["variant"], n_buckets, ["amount"])
-    return rejection_rates(aa_statistics(filled, [], "amount"), n_buckets, alphas)
+    users = with_nobody(user_purchase_sums(clean_purchases(spark, data_dir)))
+    values = arm_bucket_sums(assign_variants(assign_buckets(users, "user_id", n_buckets, n_iter)), [], n_buckets)
+    return rejection_rates(aa_statistics(values, [], "amount"), n_buckets, alphas)
 
 
 def approx_mde_sampled_users(

@@ -25,7 +25,7 @@ from detectable.operators.assignment import assign_buckets
 from detectable.operators.conversion import segment_cells, weighted_conversion
 from detectable.operators.cuped import cuped_adjust, with_theta
 from detectable.operators.moments import iteration_moments, summarize
-from detectable.operators.rollup import rollup_rows, usable_activity
+from detectable.operators.rollup import rollup_rows, usable_activity, with_nobody
 from detectable.plans.common import (
     ALPHA,
     BUCKET_OF_SQL,
@@ -71,15 +71,15 @@ def bucket_pairs(panel: DataFrame, keys: list[str], n_buckets, n_iter) -> DataFr
     )
 
 
-def _pair_rollup(spark: SparkSession, data_dir: str, pre, period) -> DataFrame:
-    rows = usable_activity(read_user_activity(spark, data_dir), [pre, period])
+def _pair_rollup(spark: SparkSession, data_dir: str, pre, period, groups=None) -> DataFrame:
+    rows = usable_activity(read_user_activity(spark, data_dir), [pre, period], groups=groups)
     rollup = rollup_rows(rows)
     return rollup.withColumn("role", F.when(F.col("event_month") == F.lit(pre), "pre").otherwise("post"))
 
 
-def _grid_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def _grid_rollup(spark: SparkSession, data_dir: str, groups=()) -> DataFrame:
     """Every month's rollup as post of its own pair and pre of the next month's pair."""
-    rollup = rollup_rows(usable_activity(read_user_activity(spark, data_dir)))
+    rollup = rollup_rows(usable_activity(read_user_activity(spark, data_dir), groups=groups))
     tagged = rollup.withColumn(
         "_tag",
         F.explode(
@@ -99,7 +99,8 @@ def cuped_xy(
     pre, cur = month_of(pre_period), month_of(period)
     rollup = _pair_rollup(spark, data_dir, pre, cur)
     keys = list(by)
-    return bucket_pairs(panel_rollup(rollup, keys), keys, n_buckets, n_iter)
+    panel = panel_rollup(rollup, keys)
+    return bucket_pairs(panel if keys else with_nobody(panel), keys, n_buckets, n_iter)
 
 
 def cuped_theta(
@@ -173,7 +174,7 @@ def mde_cuped_wcr_by_vertical(
     """CUPED MDE of wCR for each vertical with pre-month rows (exact text, NULL left out)."""
     check_alpha(alpha)
     pre, cur = month_of(pre_period), month_of(period)
-    rollup = _pair_rollup(spark, data_dir, pre, cur).where(F.col("vertical").isNotNull())
+    rollup = _pair_rollup(spark, data_dir, pre, cur, ["vertical"]).where(F.col("vertical").isNotNull())
     xy = bucket_pairs(panel_rollup(rollup, ["vertical"]), ["vertical"], n_buckets, n_iter)
     return cuped_summary(xy, ["vertical"], n_buckets, alpha).select("vertical", *SUMMARY)
 
@@ -195,24 +196,31 @@ def mde_cuped_grid_vertical_month(
     check_alpha(alpha)
     keys = ["period", "vertical"]
     in_range = F.col("period").between(F.lit(month_of(first)), F.lit(month_of(last)))
-    rollup = _grid_rollup(spark, data_dir).where(F.col("vertical").isNotNull() & in_range)
+    rollup = _grid_rollup(spark, data_dir, ["vertical"]).where(F.col("vertical").isNotNull() & in_range)
     xy = bucket_pairs(panel_rollup(rollup, keys), keys, n_buckets, n_iter)
     return cuped_summary(xy, keys, n_buckets, alpha).select(*keys, *SUMMARY)
 
 
 def _consecutive_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Months with rows whose previous month has rows too (a dozen rows, from one column of the table and its users)."""
-    months = read_user_activity(spark, data_dir).where(F.col("user_id").isNotNull()).select("event_month").distinct()
+    """Months with rows whose previous month has rows too (a dozen rows, from one column of the table)."""
+    months = read_user_activity(spark, data_dir).select("event_month").distinct()
     pairs = months.select(F.explode(F.array("event_month", F.add_months("event_month", 1))).alias("period"))
     return pairs.groupBy("period").count().where("count = 2").select("period")
 
 
 def cuped_gain_report(
-    spark: SparkSession, data_dir: str, alpha: float = ALPHA, n_buckets: int = N_BUCKETS, n_iter: int = N_ITER
+    spark: SparkSession,
+    data_dir: str,
+    first=FIRST_PERIOD,
+    last=LAST_PERIOD,
+    alpha: float = ALPHA,
+    n_buckets: int = N_BUCKETS,
+    n_iter: int = N_ITER,
 ) -> DataFrame:
-    """CUPED against unadjusted wCR on the same buckets, for every consecutive month pair."""
+    """CUPED against unadjusted wCR on the same buckets, for every month from ``first`` to ``last`` that follows one with rows."""
     check_alpha(alpha)
-    rollup = _grid_rollup(spark, data_dir).join(_consecutive_periods(spark, data_dir), "period", "left_semi")
+    periods = _consecutive_periods(spark, data_dir).where(F.col("period").between(F.lit(month_of(first)), F.lit(month_of(last))))
+    rollup = _grid_rollup(spark, data_dir).join(periods, "period", "left_semi")
     values = kept_values(bucket_pairs(panel_rollup(rollup, ["period"]), ["period"], n_buckets, n_iter), ["period"], n_buckets)
     # Both values of a bucket become rows, so that one summary serves both.
     both = F.explode(F.create_map(F.lit("cuped"), "adjusted", F.lit("raw"), "raw")).alias("method", "value")

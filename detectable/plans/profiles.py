@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from detectable.functions.dates import as_date, month_of, utc_midnight
 from detectable.operators.assignment import assign_buckets, assign_variants, unit_assignment
 from detectable.operators.moments import fill_empty_buckets
-from detectable.operators.rollup import distinct_rows, rollup_rows, unit_rollup, usable_activity
+from detectable.operators.rollup import distinct_rows, rollup_rows, unit_rollup, usable_activity, with_nobody
 from detectable.plans.common import (
     BUCKET_SQL,
     ITERATIONS_SQL,
@@ -144,7 +144,7 @@ def bucket_size_profile(
     users = rows.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")
     )
-    bucketed = assign_buckets(users, "user_id", n_buckets, n_iter)
+    bucketed = assign_buckets(with_nobody(users), "user_id", n_buckets, n_iter)
     totals = bucketed.groupBy("iteration", "bucket").agg(
         F.count(F.lit(1)).alias("users"),
         F.sum("rows").alias("row_count"),

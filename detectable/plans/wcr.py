@@ -21,7 +21,7 @@ from detectable.operators.corrections import corrected_rollup, winning_correctio
 from detectable.operators.conversion import segment_cells, segment_weights, weighted_conversion
 from detectable.operators.metrics import bucket_value_summary, bucket_wcr, wcr_summary
 from detectable.operators.moments import fill_empty_buckets, iteration_moments, pair_moments, delta_ratio, summarize
-from detectable.operators.rollup import rollup_rows, usable_activity
+from detectable.operators.rollup import rollup_rows, usable_activity, with_nobody
 from detectable.plans.common import (
     ALPHA,
     BUCKET_CANDIDATES,
@@ -41,17 +41,22 @@ from detectable.sources.tables import read_segment_changes, read_user_activity
 SUMMARY = ["n_buckets", "min_buckets", "mean", "variance", "t_value", "mde"]
 
 
-def period_rollup(spark: SparkSession, data_dir: str, period=PERIOD, loaded_before=None) -> DataFrame:
-    """Rollup of one month; optionally only rows loaded before an instant."""
+def period_rollup(spark: SparkSession, data_dir: str, period=PERIOD, loaded_before=None, groups=None) -> DataFrame:
+    """Rollup of one month; optionally only rows loaded before an instant.
+
+    ``groups`` as for :func:`usable_activity`. Pass the result through
+    ``with_nobody`` where a month without users shall have an estimate too.
+    """
     activity = read_user_activity(spark, data_dir)
     where = None
     if loaded_before is not None:
         where = F.col("loaded_at") < F.lit(as_utc_instant(loaded_before))
-    return rollup_rows(usable_activity(activity, [as_date(period)], where))
+    return rollup_rows(usable_activity(activity, [as_date(period)], where, groups))
 
 
-def all_months_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup_rows(usable_activity(read_user_activity(spark, data_dir)))
+def all_months_rollup(spark: SparkSession, data_dir: str, groups=()) -> DataFrame:
+    """Rollup of every month; a month, or a group in it, without users keeps one row without a user."""
+    return rollup_rows(usable_activity(read_user_activity(spark, data_dir), groups=groups))
 
 
 def weighted_conversion_by_bucket(
@@ -93,7 +98,7 @@ def mde_wcr_month(
     check_alpha(alpha)
     check_buckets(n_buckets, n_iter)
     period = as_date(period)
-    result = wcr_summary(period_rollup(spark, data_dir, period), [], n_buckets, n_iter, alpha, period)
+    result = wcr_summary(with_nobody(period_rollup(spark, data_dir, period)), [], n_buckets, n_iter, alpha, period)
     return write_result(result.select(*SUMMARY), "mde_wcr_month", root)
 
 
@@ -103,7 +108,7 @@ def mde_wcr_by_vertical(
     """MDE of daily wCR for each vertical value alone (exact text; NULL left out)."""
     check_alpha(alpha)
     period = as_date(period)
-    rollup = period_rollup(spark, data_dir, period).where(F.col("vertical").isNotNull())
+    rollup = period_rollup(spark, data_dir, period, groups=["vertical"]).where(F.col("vertical").isNotNull())
     return wcr_summary(rollup, ["vertical"], n_buckets, n_iter, alpha, period).select("vertical", *SUMMARY)
 
 
@@ -112,7 +117,7 @@ def mde_wcr_grid_vertical_month(
 ) -> DataFrame:
     """MDE of daily wCR for every month and vertical, in one plan."""
     check_alpha(alpha)
-    rollup = all_months_rollup(spark, data_dir).where(F.col("vertical").isNotNull())
+    rollup = all_months_rollup(spark, data_dir, ["vertical"]).where(F.col("vertical").isNotNull())
     keys = ["event_month", "vertical"]
     return wcr_summary(rollup, keys, n_buckets, n_iter, alpha, "event_month").select(*keys, *SUMMARY)
 
@@ -133,7 +138,7 @@ def mde_alpha_grid(
     for a in alphas:
         check_alpha(a)
     period = as_date(period)
-    values = bucket_wcr(period_rollup(spark, data_dir, period), [], n_buckets, n_iter, period)
+    values = bucket_wcr(with_nobody(period_rollup(spark, data_dir, period)), [], n_buckets, n_iter, period)
     per_it = iteration_moments(values, [], "daily_wcr")
     per_it = per_it.withColumn("alpha", F.explode(F.array(*[F.lit(float(a)) for a in alphas])))
     return summarize(per_it, ["alpha"], n_buckets, "alpha").select("alpha", *SUMMARY)
@@ -149,7 +154,7 @@ def mde_iteration_stability(
     """
     check_alpha(alpha)
     period = as_date(period)
-    values = bucket_wcr(period_rollup(spark, data_dir, period), [], n_buckets, max_iter, period)
+    values = bucket_wcr(with_nobody(period_rollup(spark, data_dir, period)), [], n_buckets, max_iter, period)
     per_it = iteration_moments(values, [], "daily_wcr")
     prefixes = per_it.withColumn("iterations", F.explode(F.sequence(F.col("iteration"), F.lit(max_iter))))
     return summarize(prefixes, ["iterations"], n_buckets, alpha).select(
@@ -157,7 +162,7 @@ def mde_iteration_stability(
     )
 
 
-# Relative difference under which two MDEs of a bucket-count study count as equal.
+# Difference, absolute or relative, under which two MDEs of a bucket-count study count as equal.
 TIE_TOLERANCE = 1e-9
 
 
@@ -178,7 +183,7 @@ def bucket_count_study(
     """MDE of daily wCR for each candidate bucket count, in one plan."""
     check_alpha(alpha)
     period = as_date(period)
-    values = _candidate_bucket_wcr(period_rollup(spark, data_dir, period), [], candidates, n_iter, period)
+    values = _candidate_bucket_wcr(with_nobody(period_rollup(spark, data_dir, period)), [], candidates, n_iter, period)
     return bucket_value_summary(values, ["n_buckets"], "daily_wcr", "n_buckets", alpha).select(*SUMMARY)
 
 
@@ -189,19 +194,19 @@ def best_bucket_count_by_vertical(
 
     A vertical with few users fills the same buckets under several counts,
     which gives mathematically equal MDEs that differ only in rounding; MDEs
-    within a relative ``TIE_TOLERANCE`` of the lowest count as tied, so the
+    within ``TIE_TOLERANCE`` of the lowest, absolutely or relative to it, count as tied, so the
     pick does not depend on the order in which sums were added.
     """
     check_alpha(alpha)
     period = as_date(period)
-    rollup = period_rollup(spark, data_dir, period).where(F.col("vertical").isNotNull())
+    rollup = period_rollup(spark, data_dir, period, groups=["vertical"]).where(F.col("vertical").isNotNull())
     values = _candidate_bucket_wcr(rollup, ["vertical"], candidates, n_iter, period)
     study = bucket_value_summary(values, ["vertical", "n_buckets"], "daily_wcr", "n_buckets", alpha)
     # The study has one row per vertical and candidate, so this window is tiny.
     scored = study.where(F.col("mde").isNotNull()).withColumn(
         "_lowest", F.min("mde").over(Window.partitionBy("vertical"))
     )
-    tied = F.abs(F.col("mde") - F.col("_lowest")) <= F.lit(TIE_TOLERANCE) * F.abs(F.col("_lowest"))
+    tied = F.abs(F.col("mde") - F.col("_lowest")) <= F.lit(TIE_TOLERANCE) * F.greatest(F.lit(1.0), F.abs(F.col("_lowest")))
     best = scored.groupBy("vertical").agg(
         F.min_by(F.struct("n_buckets", "mde"), F.when(tied, F.col("n_buckets"))).alias("best"),
         F.count(F.lit(1)).cast("int").alias("candidates"),
@@ -223,7 +228,7 @@ def mde_wcr_as_of(
     period = as_date(period)
     cutoff = as_utc_instant(cutoff)
     rollup = period_rollup(spark, data_dir, period, loaded_before=cutoff)
-    result = wcr_summary(rollup, [], n_buckets, n_iter, alpha, period)
+    result = wcr_summary(with_nobody(rollup), [], n_buckets, n_iter, alpha, period)
     return result.select(F.lit(cutoff).alias("as_of"), *SUMMARY)
 
 
@@ -238,11 +243,12 @@ def mde_conversions_per_user(
     check_alpha(alpha)
     period = as_date(period)
     users = period_rollup(spark, data_dir, period).groupBy("user_id").agg(F.sum("tickets_cnt").alias("tickets"))
-    bucketed = assign_buckets(users, "user_id", n_buckets, n_iter)
+    bucketed = assign_buckets(with_nobody(users), "user_id", n_buckets, n_iter)
     totals = bucketed.groupBy("iteration", "bucket").agg(
         F.coalesce(F.sum("tickets"), F.lit(0)).cast("double").alias("tickets"),
         F.count(F.lit(1)).cast("double").alias("users"),
     )
+    # Nobody is in no bucket, so that user's count of 1 is not added.
     filled = fill_empty_buckets(totals, [], n_buckets, ["tickets", "users"])
     per_it = delta_ratio(pair_moments(filled, [], "tickets", "users")).select(
         "iteration", F.col("ratio").alias("m"), F.col("ratio_var").alias("v"), "n"
@@ -252,10 +258,11 @@ def mde_conversions_per_user(
 
 def wcr_population_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbucketed wCR of every month over all users: the value bucket means estimate."""
-    rollup = all_months_rollup(spark, data_dir)
-    cells = segment_cells(rollup, ["event_month"])
+    rollup = all_months_rollup(spark, data_dir).withColumn("known", F.col("user_id").isNotNull())
+    # The row that keeps a month without users has a cell of its own.
+    cells = segment_cells(rollup, ["event_month", "known"])
     wcr = weighted_conversion(cells, ["event_month"])
-    strata = cells.groupBy("event_month").agg(F.count(F.lit(1)).alias("strata"))
+    strata = cells.groupBy("event_month").agg(F.count_if("known").alias("strata"))
     users = rollup.groupBy("event_month").agg(F.count_distinct("user_id").alias("users"))
     return (
         wcr.join(users, "event_month")
@@ -272,7 +279,7 @@ def mde_wcr_corrected_segments(
     period = as_date(period)
     changes = read_segment_changes(spark, data_dir).where(F.col("event_month") == F.lit(period))
     rollup = corrected_rollup(period_rollup(spark, data_dir, period), winning_corrections(changes))
-    return wcr_summary(rollup, [], n_buckets, n_iter, alpha, period).select(*SUMMARY)
+    return wcr_summary(with_nobody(rollup), [], n_buckets, n_iter, alpha, period).select(*SUMMARY)
 
 
 # ------------------------------------------------------------- reference SQL

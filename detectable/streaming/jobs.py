@@ -192,8 +192,9 @@ def cumulative_mde_stream(
     dedup_delay: str | None = DEDUP_DELAY,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    year: int | None = None,
 ) -> DataFrame:
-    """Per purchase day, the month-to-date MDE of total amount, kept current by the stream.
+    """Per purchase day (of one ``year``, if given), the month-to-date MDE of total amount, kept current by the stream.
 
     The streaming state is amount per UTC purchase day, iteration and bucket
     (at most days x K x B rows, whatever the data size); late purchases
@@ -204,6 +205,8 @@ def cumulative_mde_stream(
     daily = bucketed.groupBy(utc_date(F.col("purchased_at")).alias("day"), "iteration", "bucket").agg(
         F.sum("amount").alias("amount")
     )
+    if year is not None:
+        daily = daily.where(F.year("day") == year)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_table(cumulative_amount_mde(batch, n_buckets, n_iter, alpha), f"{base}/table")
