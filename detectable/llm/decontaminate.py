@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from detectable.llm.columns import ascii_lower, document_key
+from detectable.llm.columns import ascii_lower, document_key, free_name
 
 #: Whatever is no ASCII letter or digit and not beyond ASCII parts words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -84,9 +84,9 @@ def covered_words(spans: Column) -> Column:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark window, with all their columns."""
-    keyed = docs.withColumn("doc_id", document_key())
-    hit = contamination(keyed, benchmark, length).select(F.col("doc_id").alias("hit_doc"))
-    return keyed.join(hit, F.col("doc_id") == F.col("hit_doc"), "left_anti").withColumn("doc_id", F.col("doc_id.id"))
+    keyed, hit_doc = docs.withColumn("doc_id", document_key()), free_name(docs, "hit_doc")
+    hit = contamination(keyed, benchmark, length).select(F.col("doc_id").alias(hit_doc))
+    return keyed.join(hit, F.col("doc_id") == F.col(hit_doc), "left_anti").withColumn("doc_id", F.col("doc_id.id"))
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ numpy by backpropagation through time, on a bounded sample of labelled rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: Texts of one network pass, so that a task holds little besides its input.
+ROWS = 512
 WINDOW = 64
 HIDDEN = 8
 #: Labelled documents of a language to train on, and the bytes of each: the bound of the training sample.
@@ -27,6 +28,11 @@ TRAIN_CHARS = 1024
 EPOCHS = 8
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter, which numerals such as ``½`` or ``Ⅷ`` are not."""
+    return bool(text) and (text.isalpha() or any(map(str.isalpha, text)))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     np.negative(x, out=x)
     np.exp(x, out=x)
@@ -177,32 +183,32 @@ def fit_language_model(labelled: DataFrame, docs_per_label: int = TRAIN_DOCS, ch
     drawn = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000
     place = F.pmod(F.xxhash64(F.lit(4), "doc_id"), F.greatest(F.lit(1), F.char_length("text") - chars + 1)).cast("int")
     sample = rows.where(drawn).select("doc_id", "lang", F.substring("text", place + 1, F.lit(chars)).alias("text")).collect()
-    sample = sorted((r for r in sample if LETTER.search(r["text"])), key=lambda r: (str(r["doc_id"]), r["text"]))
+    sample = sorted((r for r in sample if has_letter(r["text"])), key=lambda r: (str(r["doc_id"]), r["text"]))
     return train([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
 
 
-def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``doc_id, lang_pred, score``: the likeliest language of each whole text and its probability.
+def identify_language(docs: DataFrame, model: LanguageModel | None, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with the likeliest language of each whole text and its probability, under the given ``names``.
 
     A text that is null or has no letter, and every text if there is no model,
-    is ``und`` with score 0. Other columns are ignored.
+    is ``und`` with score 0. All columns of ``docs`` are kept, so ``names`` must be new.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [x if x and LETTER.search(x) else "" for x in batch.column(1).to_pylist()]
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
+            texts = [x if has_letter(x) else "" for x in batch.column(text_at).to_pylist()]
             encoded = [x.encode() for x in texts]
             bounds = np.concatenate([[0], np.cumsum([len(x) for x in encoded])]).astype(np.int64)
-            names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+            found, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if model and bounds[-1]:
                 p = model.document_probabilities(np.frombuffer(b"".join(encoded), np.uint8), bounds)
                 known = np.diff(bounds) > 0
-                names = [model.labels[k] if ok else UNKNOWN for k, ok in zip(p.argmax(1), known)]
+                found = [model.labels[k] if ok else UNKNOWN for k, ok in zip(p.argmax(1), known)]
                 scores = np.where(known, np.clip(p.max(1), 0, 1), 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())], columns)
 
-    ids = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {ids}, lang_pred string, score double")
+    text_at, columns = docs.columns.index("text"), [*docs.columns, *names]
+    return docs.mapInArrow(predict, StructType([*docs.schema.fields, StructField(names[0], StringType()), StructField(names[1], DoubleType())]))
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -213,5 +219,5 @@ def held_out(doc_id: str = "doc_id"):
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from the documents that are not held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    found = identify_language(docs, fit_language_model(docs.where(~held_out())))
+    found = identify_language(docs.select("doc_id", "text"), fit_language_model(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from detectable.llm.components import components
 from detectable.llm.shingles import in_chunks, shingle_sets
-from detectable.llm.storage import stored
+from detectable.llm.storage import stored, stored_by
 
 #: Counters of the frequency sketch, and how many make a row of it. Its size does not depend on the data.
 SKETCH = 1 << 20
@@ -51,7 +51,7 @@ def frequency_sketch(docs: DataFrame, n: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SKETCH, np.int64)
         for batch in batches:
-            rows = [(0, (x or "").encode()) for x in batch.column(0).to_pylist()]
+            rows = ((0, (x.as_py() or "").encode()) for x in batch.column(0))
             for chunk in in_chunks(rows):
                 grams = np.concatenate(shingle_sets([x[1] for x in chunk], n))
                 counts += np.bincount((grams % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH)
@@ -62,7 +62,9 @@ def frequency_sketch(docs: DataFrame, n: int) -> np.ndarray:
         total = sum(np.frombuffer(x, "<u4").astype(np.int64) for x in parts["counts"])
         return pd.DataFrame({"row": parts["row"][:1], "counts": [np.minimum(total, 2**32 - 1).astype("<u4").tobytes()]})
 
-    partial = docs.select("text").mapInArrow(count, "row int, counts binary")
+    # Added up in two steps, so that no task holds the counters of all partitions.
+    partial = docs.select("text").mapInArrow(count, "row int, counts binary").withColumn("some", F.shiftright(F.spark_partition_id(), 8))
+    partial = partial.groupBy("row", "some").applyInPandas(add, "row int, counts binary")
     rows = partial.groupBy("row").applyInPandas(add, "row int, counts binary").collect()
     out = np.zeros(SKETCH, np.uint32)
     for row, counts in rows:
@@ -78,7 +80,7 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor().compress
         for batch in batches:
-            rows = [(i, (x or "").encode()) for i, x in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            rows = ((i.as_py(), (x.as_py() or "").encode()) for i, x in zip(batch.column(0), batch.column(1)))
             for chunk in in_chunks(rows):
                 sets = shingle_sets([x[1] for x in chunk], n)
                 first = []
@@ -277,18 +279,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     sizes = one_each.groupBy("rep").agg(F.min("size").alias("least"), F.max("size").alias("most"))
     # Only texts that share a first n-gram with another one are compared.
     compared = shared.select(F.explode(F.array("rep", "hub")).alias("rep")).distinct()
-    texts = stored(usable.select(F.col("doc_id").alias("rep"), "packed").join(compared, "rep", "left_semi"), "texts")
+    texts = usable.select(F.col("doc_id").alias("rep"), "packed").join(compared, "rep", "left_semi")
 
     # Different texts under one id belong together.
     repeated = usable.groupBy("doc_id").agg(F.min("class").alias("one"), F.max("class").alias("other")).where("one < other").select("doc_id")
     same_id = usable.select("doc_id", "class").join(repeated, "doc_id").join(classes, "class").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
-    links = _links_to_hubs(shared, sizes, texts, n, percent).unionByName(same_id)
-    linked = components(links)
-    labelled, groups = _open_groups(shared, linked, percent)
-    links = links.unionByName(_links_in_small_groups(labelled, groups.where(F.col("sets") <= SMALL_GROUP), texts, n, percent))
-    large = groups.where(F.col("sets") > SMALL_GROUP)
-    if not large.isEmpty():
-        links = links.unionByName(_links_in_blocks(_blocks(labelled, large), texts, n, percent))
+    with stored_by(texts, "texts", "rep") as texts:
+        links = _links_to_hubs(shared, sizes, texts, n, percent).unionByName(same_id)
+        linked = components(links)
+        labelled, groups = _open_groups(shared, linked, percent)
+        links = links.unionByName(_links_in_small_groups(labelled, groups.where(F.col("sets") <= SMALL_GROUP), texts, n, percent))
+        large = groups.where(F.col("sets") > SMALL_GROUP)
+        if not large.isEmpty():
+            links = links.unionByName(_links_in_blocks(_blocks(labelled, large), texts, n, percent))
     linked = components(links)
 
     # Documents without words share the class of the empty set, which `usable` leaves out.

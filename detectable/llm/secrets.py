@@ -3,8 +3,8 @@
 A text is scanned as it is. Then every stretch of it that looks encoded goes on
 a worklist: lines with percent or Unicode escapes, and runs of base64, with any
 compressed data inside them unpacked. Each decoded layer is scanned and searched
-for further layers, until none is left; a layer equal to one that it came from
-ends its chain. Every layer knows which characters of the text each of its own
+for further layers, until none is left. A layer that was met before at the same
+place ends its chain, in whatever order its escapes were unwrapped. Every layer knows which characters of the text each of its own
 characters came from, so findings are reported as spans of the text.
 """
 
@@ -29,7 +29,8 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
-PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+#: Percent signs that were escaped over and over are one layer.
+PERCENT = re.compile(r"%(?:25){4,}|(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};")
 #: A run may go on over line ends, as in mail.
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*")
@@ -44,7 +45,6 @@ class Layer(NamedTuple):
     text: str
     starts: list[int] | range  # of each character, in the original text
     ends: list[int] | range
-    parents: tuple[str, ...]
 
 
 def findings(text: str) -> Iterator[tuple[int, int, int]]:
@@ -84,6 +84,8 @@ def _readable(data: bytes) -> str:
 
 
 def _unescaped(match: str) -> str | None:
+    if match.startswith("%25252525"):
+        return "%25"
     if match[0] == "%":
         return _readable(binascii.unhexlify(match.replace("%", "")))
     if match[0] == "&":
@@ -111,7 +113,7 @@ def _unescaped_lines(layer: Layer, pattern: re.Pattern) -> Iterator[Layer]:
             ends += [*layer.ends[done : m.start()], *[layer.ends[m.end() - 1]] * len(plain)]
             done = m.end()
         if out:
-            yield Layer("".join([*out, text[done:at]]), starts + [*layer.starts[done:at]], ends + [*layer.ends[done:at]], layer.parents)
+            yield Layer("".join([*out, text[done:at]]), starts + [*layer.starts[done:at]], ends + [*layer.ends[done:at]])
 
 
 def _base64_runs(layer: Layer) -> Iterator[Layer]:
@@ -134,12 +136,12 @@ def _base64_runs(layer: Layer) -> Iterator[Layer]:
                 inner, size = _unpacked(data[first:])
                 if size:
                     text = _readable(inner)
-                    yield Layer(text, [starts[first]] * len(text), [ends[first + size - 1]] * len(text), layer.parents)
+                    yield Layer(text, [starts[first]] * len(text), [ends[first + size - 1]] * len(text))
             if not plain.isascii():
                 sizes = [1 if "\udc80" <= c <= "\udcff" else len(c.encode()) for c in plain]
                 last = list(accumulate(sizes))
                 starts, ends = [starts[i - n] for i, n in zip(last, sizes)], [ends[i - 1] for i in last]
-            yield Layer(plain, starts, ends, layer.parents)
+            yield Layer(plain, starts, ends)
 
 
 def scan(text: str | None) -> list[tuple[int, int, int, int]]:
@@ -147,16 +149,16 @@ def scan(text: str | None) -> list[tuple[int, int, int, int]]:
     if not text:
         return []
     found = {(start, kind, end): 0 for kind, start, end in findings(text)}
-    work = [(Layer(text, range(len(text)), range(1, len(text) + 1), ()), 0)]
+    work, seen = [(Layer(text, range(len(text)), range(1, len(text) + 1)), 0)], {(text, 0, len(text))}
     while work:
         layer, depth = work.pop()
         for inner in (*_unescaped_lines(layer, PERCENT), *_unescaped_lines(layer, ESCAPE), *_base64_runs(layer)):
-            if inner.text == layer.text or inner.text in layer.parents:
+            if not inner.text or (place := (inner.text, inner.starts[0], inner.ends[-1])) in seen:
                 continue
+            seen.add(place)
             for kind, start, end in findings(inner.text):
                 found.setdefault((inner.starts[start], kind, inner.ends[end - 1]), depth + 1)
-            # A whole text is no child of its lines, so only decoded layers are remembered.
-            work.append((inner._replace(parents=(*layer.parents, inner.text)), depth + 1))
+            work.append((inner, depth + 1))
     return [(*span, depth) for span, depth in sorted(found.items())]
 
 

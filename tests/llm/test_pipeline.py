@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from detectable.llm import decontaminate, mixing, ngram_join
 from detectable.llm.columns import word_count
@@ -63,3 +65,22 @@ def test_clean_documents_without_an_id_stay(spark, small_dir):
     assert corpus_pipeline.keep_one_of_near_duplicates(spark, rows, small_dir).count() == 3
     kept = corpus_pipeline.drop_benchmark_passages(spark, rows, small_dir)
     assert kept.columns == docs.columns and sorted(r.text for r in kept.collect()) == sorted(clean)
+
+
+def test_stages_keep_clashing_columns_and_take_empty_tables(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    extra = ["lang_pred", "score", "known_doc", "first_doc", "hit_doc", "item_id", "window", "size", "taken"]
+    wide = docs.select("*", *[F.lit("own").alias(c) for c in extra])
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), small_dir).count() == 0, name
+        if name != "token files":
+            kept = stage(spark, wide, small_dir)
+            assert kept.columns == wide.columns
+            assert kept.select(*extra).distinct().collect() == [("own",) * len(extra)], name
+
+
+def test_documents_with_a_language_stay_whatever_their_score(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "MIN_SCORE", 1.1)
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("text is not null")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, small_dir).collect()}
+    assert kept == {r.doc_id for r in docs.where("lang is not null").collect() if any(c.isalpha() for c in r.text)}
