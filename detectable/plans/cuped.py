@@ -378,6 +378,9 @@ MDE_CUPED_WCR_BY_VERTICAL_SQL = "SELECT vkey AS vertical, n_buckets, min_buckets
 
 # CUPED wCR MDE of every vertical and every period 2024-02..2024-12 against the month before.
 MDE_CUPED_GRID_VERTICAL_MONTH_SQL = (
+    "SELECT period, vertical, 50 AS n_buckets, coalesce(min_buckets, 0) AS min_buckets, mean, variance, t_value, mde"
+    " FROM (SELECT DISTINCT CAST(event_month + INTERVAL 1 MONTH AS DATE) AS period, vertical FROM user_activity"
+    " WHERE vertical IS NOT NULL AND event_month BETWEEN DATE '2024-01-01' AND DATE '2024-11-01') LEFT JOIN ("
     "SELECT period, vkey AS vertical, n_buckets, min_buckets, mean, variance, t_value, mde FROM ("
     + _cuped_by_sql(
         f"""
@@ -390,7 +393,7 @@ MDE_CUPED_GRID_VERTICAL_MONTH_SQL = (
     """,
         ["period", "vkey"],
     )
-    + ")"
+    + ")) USING (period, vertical)"
 )
 
 # Rollup of distinct activity rows with a user, every month, as post of its own month and pre of the next.

@@ -461,11 +461,13 @@ MDE_WCR_MONTHLY_TREND_SQL = (
 
 # Daily wCR MDE of every month and non-NULL vertical, each on its own rows.
 MDE_WCR_GRID_VERTICAL_MONTH_SQL = (
+    "SELECT event_month, vertical, 50 AS n_buckets, coalesce(min_buckets, 0) AS min_buckets, mean, variance, t_value, mde"
+    " FROM (SELECT DISTINCT event_month, vertical FROM user_activity WHERE vertical IS NOT NULL) LEFT JOIN ("
     f"SELECT event_month, vkey AS vertical, {_SUMMARY_SQL} FROM ("
     + _wcr_summary_sql(
         f"SELECT *, vertical AS vkey FROM ({_rollup_sql('vertical IS NOT NULL')})", ["event_month", "vkey"], days=_MONTH_DAYS
     )
-    + ")"
+    + ")) USING (event_month, vertical)"
 )
 
 # Daily wCR MDE of September 2024 at alpha 0.05, 0.1 and 0.2.
