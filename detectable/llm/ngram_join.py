@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from detectable.llm.components import components
 from detectable.llm.shingles import in_chunks, shingle_sets
-from detectable.llm.storage import stored, stored_by
+from detectable.llm.storage import stored, stored_meanwhile
 
 #: Counters of the frequency sketch, and how many make a row of it. Its size does not depend on the data.
 SKETCH = 1 << 20
@@ -266,7 +266,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     do rows without ``doc_id``. ``doc_id`` must be an integer; rows that share
     one are one document in the components. Other columns are ignored.
     """
-    signed = stored(signatures(docs, n, percent), "signatures")
+    with stored_meanwhile(signatures(docs, n, percent), "signatures") as signed:
+        return stored(_with_components(signed, n, percent), "near-duplicates")
+
+
+def _with_components(signed: DataFrame, n: int, percent: int) -> DataFrame:
+    """The result of :func:`near_duplicates` from the documents' signatures."""
     usable = signed.where("doc_id is not null and n_shingles > 0")
     classes = stored(usable.groupBy("class").agg(F.min("doc_id").alias("rep")), "classes")
 
@@ -284,7 +289,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     # Different texts under one id belong together.
     repeated = usable.groupBy("doc_id").agg(F.min("class").alias("one"), F.max("class").alias("other")).where("one < other").select("doc_id")
     same_id = usable.select("doc_id", "class").join(repeated, "doc_id").join(classes, "class").select(F.col("doc_id").alias("a"), F.col("rep").alias("b"))
-    with stored_by(texts, "texts", "rep") as texts:
+    with stored_meanwhile(texts, "texts", "rep") as texts:
         links = _links_to_hubs(shared, sizes, texts, n, percent).unionByName(same_id)
         linked = components(links)
         labelled, groups = _open_groups(shared, linked, percent)

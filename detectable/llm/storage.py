@@ -31,15 +31,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def stored_by(df: DataFrame, name: str, key: str) -> Iterator[DataFrame]:
-    """``df`` written once, dealt out by ``key``, so that joins on it leave these rows where they are.
+def stored_meanwhile(df: DataFrame, name: str, key: str | None = None) -> Iterator[DataFrame]:
+    """``df`` written once, as a table of the session's catalogue that goes when the block ends.
 
-    It is a table of the session's catalogue, and goes when the block ends.
+    With a ``key`` it is dealt out by that, so that joins on it leave these rows where they are.
     """
     spark = df.sparkSession
     table = f"{name}_{uuid.uuid4().hex}"
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(parts, key).sortBy(key).saveAsTable(table)
+    (df.write.bucketBy(parts, key).sortBy(key) if key else df.write).saveAsTable(table)
     try:
         yield spark.table(table)
     finally:
