@@ -64,7 +64,11 @@ def bucket_pairs(panel: DataFrame, keys: list[str], n_buckets, n_iter) -> DataFr
     iters = F.col(n_iter) if isinstance(n_iter, str) else n_iter
     bucketed = assign_buckets(panel, "user_id", both_arms, iters)
     group = [*keys, "iteration", "bucket", "role"]
-    wcr = weighted_conversion(segment_cells(bucketed, group), group)
+    return pairs_of_roles(weighted_conversion(segment_cells(bucketed, group), group), keys)
+
+
+def pairs_of_roles(wcr: DataFrame, keys: list[str]) -> DataFrame:
+    """x and y of each ``keys``, iteration and bucket from the wCR of its 'pre' and 'post' ``role``."""
     return wcr.groupBy(*keys, "iteration", "bucket").agg(
         F.max(F.when(F.col("role") == "pre", F.col("wcr"))).alias("x"),
         F.max(F.when(F.col("role") == "post", F.col("wcr"))).alias("y"),

@@ -63,3 +63,20 @@ def test_rerun_replaces_earlier_answers(spark, odd_dir, tmp_path):
     again = requests.mde_request_batch(spark, odd_dir, root=str(tmp_path)).count()
     resumed = requests.mde_request_batch(spark, odd_dir, root=str(tmp_path), resume=True).count()
     assert first == again == resumed == read_mde_requests(spark, odd_dir).count()
+
+
+def test_a_month_without_rows_has_answers(spark, odd_dir, tmp_path):
+    for table in ("user_activity", "purchases"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{odd_dir}/{table}.parquet")
+    later = {"period": F.lit(dt.date(2031, 5, 1)), "pre_period": F.lit(dt.date(2031, 4, 1))}
+    asked = read_mde_requests(spark, odd_dir).withColumns(later)
+    asked.write.parquet(str(tmp_path / "mde_requests.parquet"))
+    answers = {r["request_id"]: r for r in requests.mde_request_batch(spark, str(tmp_path), root=str(tmp_path / "out")).collect()}
+    accepted = requests.validate_requests(asked).where("status = 'ok'").collect()
+    assert len(answers) == asked.count() and accepted
+    for r in accepted:
+        got = answers[r["request_id"]]
+        # Without purchases every bucket's total is 0; without users no bucket has a rate.
+        buckets = {"total": r["n_buckets"], "ratio": r["n_buckets"], "aa": None}.get(r["metric_kind"], 0)
+        assert (got["status"], got["min_buckets"], got["mde"]) == ("ok", buckets, None)
+        assert got["mean"] == (0 if r["metric_kind"] == "total" else None)
