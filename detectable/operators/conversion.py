@@ -39,7 +39,7 @@ def segment_cells(bucketed: DataFrame, keys: list[str], strata: list[str] | None
     group = _unique([*keys, *(strata or STRATA)])
     return bucketed.groupBy(*group).agg(
         F.sum("revenue").alias("revenue"),
-        F.coalesce(F.sum("tickets_cnt"), F.lit(0)).cast("bigint").alias("tickets_cnt"),
+        F.coalesce(F.sum("tickets_cnt"), F.lit(0)).alias("tickets_cnt"),
         F.count(F.lit(1)).alias("users"),
     )
 

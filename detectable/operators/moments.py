@@ -89,16 +89,17 @@ def pair_moments(values: DataFrame, keys: list[str], x: str, y: str, iteration:
 
 
 def delta_ratio(moments: DataFrame) -> DataFrame:
-    """Ratio of means and its delta-method variance; NULL when the denominator mean is 0."""
+    """Ratio of means and its delta-method variance; NULL when the denominator mean is 0.
+
+    Where the two sums are proportional the terms cancel, and what rounding
+    leaves of them counts as 0.
+    """
     mn, md = F.col("mean_num"), F.col("mean_den")
     zero = (md == 0) | md.isNull()
     ratio = F.when(~zero, mn / md)
-    variance = F.when(
-        ~zero,
-        F.col("var_num") / (md * md)
-        - 2 * mn * F.col("covar") / (md * md * md)
-        + mn * mn * F.col("var_den") / (md * md * md * md),
-    )
+    own = F.col("var_num") / (md * md) + mn * mn * F.col("var_den") / (md * md * md * md)
+    variance = own - 2 * mn * F.col("covar") / (md * md * md)
+    variance = F.when(~zero, F.when(F.abs(variance) <= 1e-13 * own, 0.0).otherwise(variance))
     return moments.withColumn("ratio", ratio).withColumn("ratio_var", variance)
 
 

@@ -203,6 +203,28 @@ def bucket_count_study_amount(
     return summarize(iteration_moments(filled, ["n_buckets"], "amount"), ["n_buckets"], "n_buckets", alpha).select(*SUMMARY)
 
 
+def _cuped_amount_pairs(spark: SparkSession, data_dir: str, keys: list[str], pre_period, period, n_buckets: int, n_iter: int) -> DataFrame:
+    """Amount of the pre month (x) and the period (y) in each of the 2B buckets; empty ones 0.
+
+    Each group of ``keys`` has its buckets, also one whose purchases all lack a user.
+    """
+    pre, cur = month_of(pre_period), month_of(period)
+    first = as_utc_instant(pre)
+    last = as_utc_instant(next_month_of(cur))
+    window = (F.col("purchased_at") >= F.lit(first)) & (F.col("purchased_at") < F.lit(last))
+    purchases = clean_purchases(spark, data_dir, window).withColumn("month", utc_month(F.col("purchased_at")))
+    purchases = purchases.where(F.col("month").isin(pre, cur))
+    users = purchases.where(F.lit(bool(keys)) | F.col("user_id").isNotNull()).groupBy(*keys, "user_id").agg(
+        F.sum(F.when(F.col("month") == F.lit(pre), F.col("amount"))).alias("x"),
+        F.sum(F.when(F.col("month") == F.lit(cur), F.col("amount"))).alias("y"),
+    )
+    bucketed = assign_buckets(users if keys else with_nobody(users), "user_id", 2 * n_buckets, n_iter)
+    totals = bucketed.groupBy(*keys, "iteration", "bucket").agg(
+        F.coalesce(F.sum("x"), F.lit(0.0)).alias("x"), F.coalesce(F.sum("y"), F.lit(0.0)).alias("y")
+    )
+    return fill_empty_buckets(totals, keys, 2 * n_buckets, ["x", "y"])
+
+
 def mde_cuped_total_amount(
     spark: SparkSession,
     data_dir: str,
@@ -218,25 +240,25 @@ def mde_cuped_total_amount(
     (empty 0); theta comes from all 2B buckets and buckets ``< B`` are kept.
     """
     check_alpha(alpha)
-    pre, cur = month_of(pre_period), month_of(period)
-    first = as_utc_instant(pre)
-    last = as_utc_instant(next_month_of(cur))
-    window = (F.col("purchased_at") >= F.lit(first)) & (F.col("purchased_at") < F.lit(last))
-    purchases = clean_purchases(spark, data_dir, window).withColumn("month", utc_month(F.col("purchased_at")))
-    purchases = purchases.where(F.col("month").isin(pre, cur))
-    users = purchases.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
-        F.sum(F.when(F.col("month") == F.lit(pre), F.col("amount"))).alias("x"),
-        F.sum(F.when(F.col("month") == F.lit(cur), F.col("amount"))).alias("y"),
-    )
-    bucketed = assign_buckets(with_nobody(users), "user_id", 2 * n_buckets, n_iter)
-    totals = bucketed.groupBy("iteration", "bucket").agg(
-        F.coalesce(F.sum("x"), F.lit(0.0)).alias("x"), F.coalesce(F.sum("y"), F.lit(0.0)).alias("y")
-    )
-    filled = fill_empty_buckets(totals, [], 2 * n_buckets, ["x", "y"])
-    adjusted = cuped_adjust(filled, [], n_buckets)
+    adjusted = cuped_adjust(_cuped_amount_pairs(spark, data_dir, [], pre_period, period, n_buckets, n_iter), [], n_buckets)
     return summarize(iteration_moments(adjusted, [], "adjusted"), [], n_buckets, alpha).select(*SUMMARY)
 
 
+def mde_cuped_total_amount_by_vertical(
+    spark: SparkSession, data_dir: str, pre_period=PRE_PERIOD, period=PERIOD, alpha: float = ALPHA, n_buckets: int = N_BUCKETS, n_iter: int = N_ITER
+) -> DataFrame:
+    """``mde_cuped_total_amount`` of each vertical, with the share of variance that the month before explains."""
+    check_alpha(alpha)
+    check_buckets(n_buckets, n_iter)
+    keys = ["vertical"]
+    xy = _cuped_amount_pairs(spark, data_dir, keys, pre_period, period, n_buckets, n_iter)
+    summary = summarize(iteration_moments(cuped_adjust(xy, keys, n_buckets), keys, "adjusted"), keys, n_buckets, alpha)
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    correlated = xy.groupBy(*keys, "iteration").agg(F.when(varies, F.corr("x", "y")).alias("r"))
+    explained = correlated.groupBy(*keys).agg(F.avg(F.col("r") * F.col("r")).alias("explained"))
+    return summary.join(explained, "vertical").select("vertical", *SUMMARY, "explained")
+
+
 def _per_bucket_mean(spark: SparkSession, data_dir: str, n_buckets: int, n_iter: int, per: str) -> DataFrame:
     """Amount per buyer (``per='buyers'``) or per purchase of each non-empty bucket."""
     purchases = clean_purchases(spark, data_dir, F.col("user_id").isNotNull() & F.col("amount").isNotNull())

@@ -76,8 +76,12 @@ def pairs_of_roles(wcr: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _pair_rollup(spark: SparkSession, data_dir: str, pre, period, groups=None) -> DataFrame:
-    rows = usable_activity(read_user_activity(spark, data_dir), [pre, period], groups=groups)
-    rollup = rollup_rows(rows)
+    return pair_rollup(read_user_activity(spark, data_dir), pre, period, groups)
+
+
+def pair_rollup(activity: DataFrame, pre, period, groups=None) -> DataFrame:
+    """Rollup of two months, with ``role`` 'pre' or 'post'."""
+    rollup = rollup_rows(usable_activity(activity, [pre, period], groups=groups))
     return rollup.withColumn("role", F.when(F.col("event_month") == F.lit(pre), "pre").otherwise("post"))
 
 
@@ -118,6 +122,36 @@ def cuped_theta(
     )
 
 
+def _nearly_equal(lowest, highest):
+    """Whether all values of a group are equal but for rounding."""
+    return highest - lowest <= 1e-9 * F.greatest(F.abs(lowest), F.abs(highest))
+
+
+def cuped_theta_by_vertical(
+    spark: SparkSession, data_dir: str, pre_period=PRE_PERIOD, period=PERIOD, n_buckets: int = N_BUCKETS, n_iter: int = N_ITER
+) -> DataFrame:
+    """CUPED coefficient of each vertical and iteration, and the share of variance that the pre month explains.
+
+    Every vertical of the pre month has its rows, also one whose rows all lack
+    a user. Bucket values that differ by rounding alone give no slope.
+    """
+    check_buckets(n_buckets, n_iter)
+    rollup = _pair_rollup(spark, data_dir, month_of(pre_period), month_of(period), ["vertical"]).where(F.col("vertical").isNotNull())
+    xy = bucket_pairs(panel_rollup(rollup, ["vertical"]), ["vertical"], n_buckets, n_iter)
+    x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
+    coef = xy.groupBy("vertical", F.col("iteration").cast("int").alias("iteration")).agg(
+        F.count(x).alias("pairs"), F.regr_slope("y", "x").alias("slope"), F.avg(x).alias("mean_x"), F.corr(x, y).alias("r"),
+        _nearly_equal(F.min(x), F.max(x)).alias("flat_x"), _nearly_equal(F.min(y), F.max(y)).alias("flat_y"),
+    )
+    sloped = (F.col("pairs") >= 2) & ~F.col("flat_x")
+    return coef.select(
+        "vertical", "iteration", "pairs",
+        F.when(sloped, F.col("slope")).otherwise(0.0).alias("theta"),
+        F.when(sloped, F.col("slope") * F.col("mean_x")).otherwise(0.0).alias("theta_offset"),
+        F.when(sloped & ~F.col("flat_y"), F.col("r") * F.col("r")).alias("explained"),
+    )
+
+
 def cuped_adjusted_buckets(
     spark: SparkSession, data_dir: str, pre_period=PRE_PERIOD, period=PERIOD, n_buckets: int = N_BUCKETS, n_iter: int = N_ITER
 ) -> DataFrame:

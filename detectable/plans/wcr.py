@@ -19,8 +19,8 @@ from detectable.functions.dates import as_date, as_utc_instant, per_day
 from detectable.operators.assignment import assign_buckets, with_bucket_hash, with_iterations
 from detectable.operators.corrections import corrected_rollup, winning_corrections
 from detectable.operators.conversion import segment_cells, segment_weights, weighted_conversion
-from detectable.operators.metrics import bucket_value_summary, bucket_wcr, wcr_summary
-from detectable.operators.moments import fill_empty_buckets, iteration_moments, pair_moments, delta_ratio, summarize
+from detectable.operators.metrics import bucket_value_summary, bucket_wcr, ratio_summary, wcr_summary
+from detectable.operators.moments import fill_empty_buckets, iteration_moments, summarize
 from detectable.operators.rollup import rollup_rows, usable_activity, with_nobody
 from detectable.plans.common import (
     ALPHA,
@@ -232,28 +232,42 @@ def mde_wcr_as_of(
     return result.select(F.lit(cutoff).alias("as_of"), *SUMMARY)
 
 
-def mde_conversions_per_user(
-    spark: SparkSession, data_dir: str, period=PERIOD, alpha: float = ALPHA, n_buckets: int = N_BUCKETS, n_iter: int = N_ITER
-) -> DataFrame:
-    """Delta-method MDE of conversions per active user in one month.
+def _conversions_per_user(rollup: DataFrame, keys: list[str], alpha: float, n_buckets: int, n_iter: int) -> DataFrame:
+    """Delta-method MDE of conversions per user of each ``keys`` group.
 
     Per bucket x = conversions of the rollup and y = distinct users; the
     rollup is first reduced to one row per user, so each user is hashed once.
     """
-    check_alpha(alpha)
-    period = as_date(period)
-    users = period_rollup(spark, data_dir, period).groupBy("user_id").agg(F.sum("tickets_cnt").alias("tickets"))
-    bucketed = assign_buckets(with_nobody(users), "user_id", n_buckets, n_iter)
-    totals = bucketed.groupBy("iteration", "bucket").agg(
+    users = rollup.groupBy(*keys, "user_id").agg(F.sum("tickets_cnt").alias("tickets"))
+    totals = assign_buckets(users, "user_id", n_buckets, n_iter).groupBy(*keys, "iteration", "bucket").agg(
         F.coalesce(F.sum("tickets"), F.lit(0)).cast("double").alias("tickets"),
         F.count(F.lit(1)).cast("double").alias("users"),
     )
-    # Nobody is in no bucket, so that user's count of 1 is not added.
-    filled = fill_empty_buckets(totals, [], n_buckets, ["tickets", "users"])
-    per_it = delta_ratio(pair_moments(filled, [], "tickets", "users")).select(
-        "iteration", F.col("ratio").alias("m"), F.col("ratio_var").alias("v"), "n"
-    )
-    return summarize(per_it, [], n_buckets, alpha).select(*SUMMARY)
+    # Rows without a user are in no bucket, so their count is not added.
+    filled = fill_empty_buckets(totals, keys, n_buckets, ["tickets", "users"])
+    return ratio_summary(filled, keys, n_buckets, alpha, "tickets", "users")
+
+
+def mde_conversions_per_user(
+    spark: SparkSession, data_dir: str, period=PERIOD, alpha: float = ALPHA, n_buckets: int = N_BUCKETS, n_iter: int = N_ITER
+) -> DataFrame:
+    """Delta-method MDE of conversions per active user in one month."""
+    check_alpha(alpha)
+    rollup = with_nobody(period_rollup(spark, data_dir, as_date(period)))
+    return _conversions_per_user(rollup, [], alpha, n_buckets, n_iter).select(*SUMMARY)
+
+
+def mde_ratio_by_segment(
+    spark: SparkSession, data_dir: str, period=PERIOD, alpha: float = ALPHA, n_buckets: int = N_BUCKETS, n_iter: int = N_ITER
+) -> DataFrame:
+    """Delta-method MDE of conversions per user for each segment rank (NULL left out): which tier can a test target?
+
+    A user with several ranks counts in each, with that rank's conversions only.
+    """
+    check_alpha(alpha)
+    check_buckets(n_buckets, n_iter)
+    rollup = period_rollup(spark, data_dir, as_date(period), groups=["segment_rank"]).where(F.col("segment_rank").isNotNull())
+    return _conversions_per_user(rollup, ["segment_rank"], alpha, n_buckets, n_iter).select("segment_rank", *SUMMARY)
 
 
 def wcr_population_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ import os
 import duckdb
 import pytest
 
-from detectable.plans import aa, amount, cuped, maintenance, profiles, requests, wcr
+from detectable.plans import aa, amount, cuped, experiments, maintenance, profiles, requests, wcr
 
-TABLES = ("user_activity", "purchases", "segment_changes", "mde_requests")
+TABLES = ("user_activity", "purchases", "segment_changes", "mde_requests", "experiments", "experiment_assignments")
 
 CASES = [
     ("unit_rollup", profiles.unit_rollup_month, profiles.UNIT_ROLLUP_SQL),
@@ -72,6 +72,8 @@ CASES = [
     ("build_monthly_user_rollup", maintenance.build_monthly_user_rollup, maintenance.BUILD_MONTHLY_USER_ROLLUP_SQL),
     ("latest_segment_corrections", maintenance.latest_segment_corrections, maintenance.LATEST_SEGMENT_CORRECTIONS_SQL),
     ("apply_segment_changes", maintenance.apply_segment_changes, maintenance.APPLY_SEGMENT_CHANGES_SQL),
+    ("experiment_split_check", experiments.experiment_split_check, experiments.EXPERIMENT_SPLIT_CHECK_SQL),
+    ("experiment_readout", experiments.experiment_readout, experiments.EXPERIMENT_READOUT_SQL),
 ]
 
 
