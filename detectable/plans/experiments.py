@@ -95,21 +95,22 @@ def _arm_values(spark: SparkSession, data_dir: str, experiments: DataFrame, n_bu
     )
 
 
-def _difference(values: DataFrame, value: str, prefix: str = "") -> DataFrame:
-    """Means of both arms over all iterations, their relative difference and its statistic."""
-    moments = arm_moments(values, ["experiment_id"], value)
+def _differences(values: DataFrame) -> DataFrame:
+    """Per experiment ``raw`` and ``cuped``: both arms' means over all iterations, their relative difference and its statistic."""
+    both = F.array(*[F.struct(F.lit(kind).alias("values_of"), F.col(c).alias("value")) for kind, c in (("raw", "y"), ("cuped", "adjusted"))])
+    keys = ["experiment_id", "values_of"]
+    moments = arm_moments(values.select("experiment_id", "iteration", "variant", F.inline(both)), keys, "value")
     noise = F.avg(F.try_divide(F.col("v0"), F.col("n0")) + F.try_divide(F.col("v1"), F.col("n1")))
-    means = moments.groupBy("experiment_id").agg(
+    means = moments.groupBy(*keys).agg(
         F.when(F.min("n0") >= 2, F.avg("m0")).alias("control"), F.when(F.min("n1") >= 2, F.avg("m1")).alias("treated"), noise.alias("noise")
     )
-    change = F.col("treated") - F.col("control")
-    return means.select(
-        "experiment_id",
-        F.col("control").alias(f"{prefix}control"),
-        F.col("treated").alias(f"{prefix}treated"),
-        (F.try_divide(F.col("treated"), F.col("control")) - 1).alias(f"{prefix}effect"),
-        F.try_divide(change, F.sqrt("noise")).alias(f"{prefix}statistic"),
+    found = F.struct(
+        "control",
+        "treated",
+        (F.try_divide(F.col("treated"), F.col("control")) - 1).alias("effect"),
+        F.try_divide(F.col("treated") - F.col("control"), F.sqrt("noise")).alias("statistic"),
     )
+    return means.groupBy("experiment_id").agg(*[F.max(F.when(F.col("values_of") == kind, found)).alias(kind) for kind in ("raw", "cuped")])
 
 
 def experiment_readout(
@@ -126,12 +127,9 @@ def experiment_readout(
     experiments = read_table(spark, data_dir, "experiments").select("experiment_id", "kind", "period")
     values = with_theta(_arm_values(spark, data_dir, experiments, n_buckets, n_iter), ["experiment_id"])
     values = values.withColumn("adjusted", F.col("y") - F.col("theta") * F.col("x") + F.col("theta_offset"))
-    read_out = experiments.join(_difference(values, "y"), "experiment_id", "left").join(
-        _difference(values, "adjusted", "cuped_"), "experiment_id", "left"
-    )
-    return read_out.select(
-        "experiment_id", "kind", "control", "treated", "effect", "statistic", "cuped_effect", "cuped_statistic",
-        (F.abs("cuped_statistic") > t_critical(F.lit(alpha), F.lit(n_buckets))).alias("significant"),
+    return experiments.join(_differences(values), "experiment_id", "left").select(
+        "experiment_id", "kind", "raw.*", F.col("cuped.effect").alias("cuped_effect"), F.col("cuped.statistic").alias("cuped_statistic"),
+        (F.abs("cuped.statistic") > t_critical(F.lit(alpha), F.lit(n_buckets))).alias("significant"),
     )
 
 
