@@ -254,8 +254,8 @@ def mde_cuped_total_amount_by_vertical(
     xy = _cuped_amount_pairs(spark, data_dir, keys, pre_period, period, n_buckets, n_iter)
     summary = summarize(iteration_moments(cuped_adjust(xy, keys, n_buckets), keys, "adjusted"), keys, n_buckets, alpha)
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    correlated = xy.groupBy(*keys, "iteration").agg(F.when(varies, F.corr("x", "y")).alias("r"))
-    explained = correlated.groupBy(*keys).agg(F.avg(F.col("r") * F.col("r")).alias("explained"))
+    shares = xy.groupBy(*keys, "iteration").agg(F.when(varies, F.regr_r2("y", "x")).alias("r2"))
+    explained = shares.groupBy(*keys).agg(F.avg("r2").alias("explained"))
     return summary.join(explained, "vertical").select("vertical", *SUMMARY, "explained")
 
 

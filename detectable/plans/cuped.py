@@ -140,7 +140,7 @@ def cuped_theta_by_vertical(
     xy = bucket_pairs(panel_rollup(rollup, ["vertical"]), ["vertical"], n_buckets, n_iter)
     x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
     coef = xy.groupBy("vertical", F.col("iteration").cast("int").alias("iteration")).agg(
-        F.count(x).alias("pairs"), F.regr_slope("y", "x").alias("slope"), F.avg(x).alias("mean_x"), F.corr(x, y).alias("r"),
+        F.count(x).alias("pairs"), F.regr_slope("y", "x").alias("slope"), F.avg(x).alias("mean_x"), F.regr_r2("y", "x").alias("r2"),
         _nearly_equal(F.min(x), F.max(x)).alias("flat_x"), _nearly_equal(F.min(y), F.max(y)).alias("flat_y"),
     )
     sloped = (F.col("pairs") >= 2) & ~F.col("flat_x")
@@ -148,7 +148,7 @@ def cuped_theta_by_vertical(
         "vertical", "iteration", "pairs",
         F.when(sloped, F.col("slope")).otherwise(0.0).alias("theta"),
         F.when(sloped, F.col("slope") * F.col("mean_x")).otherwise(0.0).alias("theta_offset"),
-        F.when(sloped & ~F.col("flat_y"), F.col("r") * F.col("r")).alias("explained"),
+        F.when(sloped & ~F.col("flat_y"), F.col("r2")).alias("explained"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from detectable.plans import aa, amount, cuped, experiments, own_activity, wcr
 from detectable.sources.storage import published, table_location
-from detectable.sources.tables import USER_ACTIVITY_SCHEMA, read_purchases, read_user_activity
+from detectable.sources.tables import PURCHASES_SCHEMA, USER_ACTIVITY_SCHEMA, read_purchases, read_user_activity
 
 SUMMARY = ["min_buckets", "mean", "variance", "t_value", "mde"]
 
@@ -85,3 +85,22 @@ def test_groups_without_users_keep_their_rows(spark, tmp_path):
     thetas = cuped.cuped_theta_by_vertical(spark, folder).collect()
     assert sorted(r["iteration"] for r in thetas) == list(range(1, 11))
     assert {(r["pairs"], r["theta"], r["theta_offset"], r["explained"]) for r in thetas} == {(0, 0.0, 0.0, None)}
+
+
+def test_a_vertical_with_equal_conversions_explains_nothing(spark, tmp_path):
+    """Spend differs between users, but in the analysis month every bucket has the same conversion rate."""
+    pre, post = dt.date(2024, 8, 1), dt.date(2024, 9, 1)
+    day = dt.datetime(2024, 8, 5, tzinfo=dt.timezone.utc)
+    rows = [(u, month, "a", 1, 1.0, u % 7 if month == pre else 0, day, day) for u in range(200) for month in (pre, post)]
+    folder = _write(spark.createDataFrame(rows, USER_ACTIVITY_SCHEMA), tmp_path, "user_activity")
+    thetas = cuped.cuped_theta_by_vertical(spark, folder).collect()
+    assert len(thetas) == 10 and all(r["pairs"] > 2 for r in thetas)
+    assert {(r["theta"], r["theta_offset"], r["explained"]) for r in thetas} == {(0.0, 0.0, None)}
+
+
+def test_a_vertical_without_spend_the_month_before_explains_nothing(spark, tmp_path):
+    day = dt.datetime(2024, 9, 5, tzinfo=dt.timezone.utc)
+    rows = [(u, u, day, "a", "app", float(u % 7), 1, day) for u in range(200)]
+    folder = _write(spark.createDataFrame(rows, PURCHASES_SCHEMA), tmp_path, "purchases")
+    row = amount.mde_cuped_total_amount_by_vertical(spark, folder).first()
+    assert row["mde"] > 0 and row["explained"] is None
