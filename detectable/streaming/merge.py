@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +40,12 @@ ROLLUP_DDL = (
 def merge_rollup_batch(rows: DataFrame, path: str, batch: int, root: str | None = None) -> None:
     """Merge distinct activity rows of one batch into the rollup stored at ``path``."""
     spark = rows.sparkSession
-    if rows.isEmpty():
+    # Read several times below: kept, so that the batch is read and de-duplicated once.
+    arrived = rollup_rows(rows).select(*ROLLUP_COLUMNS).persist(StorageLevel.DISK_ONLY)
+    if arrived.isEmpty():
+        arrived.unpersist()
         return
-    partial = rollup_rows(rows).select(*ROLLUP_COLUMNS)
+    partial = arrived
     if path_exists(spark, path):
         stored = spark.read.parquet(path)
         done = stored.where(F.col(MERGED_BATCH) >= F.lit(batch)).select("event_month").distinct()
@@ -51,6 +55,7 @@ def merge_rollup_batch(rows: DataFrame, path: str, batch: int, root: str | None
         partial = merge_rollup_rows(touched.unionByName(partial))
     merged = partial.select(*ROLLUP_COLUMNS, F.lit(batch).cast("bigint").alias(MERGED_BATCH))
     replace_partitions(merged, path, "rollup_merge", ["event_month"], root)
+    arrived.unpersist()
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
