@@ -19,7 +19,7 @@ from detectable.functions.critical import SUPPORTED_ALPHAS, check_alpha, check_b
 from detectable.functions.dates import as_utc_instant, month_of, next_month_of, utc_month
 from detectable.functions.hashing import digest60
 from detectable.operators.aa import aa_statistics, rejection_rates
-from detectable.operators.assignment import assign_buckets, assign_variants, with_bucket_hash, with_iterations
+from detectable.operators.assignment import assign_buckets, with_bucket_hash, with_iterations
 from detectable.operators.cuped import cuped_adjust
 from detectable.operators.metrics import (
     bucket_purchase_totals,
@@ -32,6 +32,7 @@ from detectable.operators.metrics import (
     user_purchase_sums,
 )
 from detectable.operators.moments import fill_empty_buckets, iteration_moments, summarize
+from detectable.operators.resplits import resplit_sums
 from detectable.operators.rollup import with_nobody
 from detectable.plans.common import (
     ALPHA,
@@ -305,7 +306,7 @@ def aa_false_positive_rate_amount(
 ) -> DataFrame:
     """Share of A/A splits of total amount that look significant at each supported alpha."""
     users = with_nobody(user_purchase_sums(clean_purchases(spark, data_dir)))
-    values = arm_bucket_sums(assign_variants(assign_buckets(users, "user_id", n_buckets, n_iter)), [], n_buckets)
+    values = arm_bucket_sums(resplit_sums(users, [], ["amount"], n_buckets, n_iter), [], n_buckets)
     return rejection_rates(aa_statistics(values, [], "amount"), n_buckets, alphas)
 
 
