@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from detectable.functions.critical import check_alpha, check_buckets, t_critical
 from detectable.functions.dates import as_date, as_utc_instant, month_of, next_month_of, utc_date
 from detectable.operators.aa import arm_moments, standardised
-from detectable.operators.assignment import assign_buckets, assign_variants
 from detectable.operators.metrics import bucket_wcr
 from detectable.operators.moments import fill_empty_buckets
+from detectable.operators.resplits import resplit_sums
 from detectable.operators.rollup import with_nobody
 from detectable.plans.amount import clean_purchases
 from detectable.plans.common import ALPHA, N_BUCKETS, PERIOD
@@ -63,15 +63,13 @@ def aa_peeking_rate(
     window = (F.col("purchased_at") >= F.lit(as_utc_instant(first))) & (F.col("purchased_at") < F.lit(as_utc_instant(after)))
     purchases = clean_purchases(spark, data_dir, window & F.col("user_id").isNotNull())
     daily = purchases.groupBy("user_id", F.date_diff(utc_date(F.col("purchased_at")), F.lit(first)).alias("day")).agg(F.sum("amount").alias("amount"))
-    users = daily.groupBy("user_id").agg(F.collect_list(F.struct("day", "amount")).alias("spent"))
     # Nobody spends nothing on every day, so that each day has a result.
-    every_day = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda day: F.struct(day.alias("day"), F.lit(0.0).alias("amount")))
-    users = with_nobody(users).withColumn("spent", F.coalesce("spent", every_day))
-    bucketed = assign_variants(assign_buckets(users, "user_id", n_buckets, n_iter)).select("iteration", "bucket", "variant", F.inline("spent"))
+    nobody = spark.range(days).select(F.lit(None).cast("bigint").alias("user_id"), F.col("id").cast("int").alias("day"), F.lit(0.0).alias("amount"))
+    cells = resplit_sums(daily.unionByName(nobody), ["day"], ["amount"], n_buckets, n_iter)
 
     arms = ["arm_0", "arm_1"]
     sums = [F.coalesce(F.sum(F.when(F.col("variant") == a, F.col("amount"))), F.lit(0.0)).alias(name) for a, name in enumerate(arms)]
-    filled = fill_empty_buckets(bucketed.groupBy("day", "iteration", "bucket").agg(*sums), ["day"], n_buckets, arms)
+    filled = fill_empty_buckets(cells.groupBy("day", "iteration", "bucket").agg(*sums), ["day"], n_buckets, arms)
     so_far = Window.partitionBy("iteration", "bucket").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = filled.select("day", "iteration", "bucket", *[F.sum(name).over(so_far).alias(name) for name in arms])
     moments = running.groupBy("day", "iteration").agg(
