@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from detectable.llm.storage import stored
 
 
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
-    """Link neighbours to the smallest node around each node: its larger neighbours, or the smaller ones."""
+    """Link neighbours to the smallest node around each node: its larger neighbours, or the smaller ones.
+
+    The links of a node are brought together once, and that is all a star
+    exchanges. It makes at most two links of each; repeated ones may remain.
+    """
     around = links.select("a", "b")
     if larger:
         around = around.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    moved = around.join(least, "a")
+    moved = around.withColumn("least", F.least(F.min("b").over(Window.partitionBy("a")), F.col("a")))
     if larger:
-        return moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
-    down = moved.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return down.unionByName(least.select("a", F.col("least").alias("b"))).where("a <> b").distinct()
+        return moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b")
+    return moved.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a <> b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -35,6 +37,6 @@ def components(links: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        now = stored(_stars(_stars(now, True), False), "links")
+        now = stored(_stars(_stars(now, True), False).distinct(), "links")
     smallest = now.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(smallest)

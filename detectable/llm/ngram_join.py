@@ -28,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from detectable.llm.components import components
@@ -173,6 +173,16 @@ def _links(groups: DataFrame, keys: list[str], n: int, percent: int) -> DataFram
     return groups.groupBy(*keys).applyInPandas(join, "a long, b long")
 
 
+def _compared_texts(usable: DataFrame, shared: DataFrame) -> DataFrame:
+    """``rep, packed``: the texts that share a first n-gram with another one; only these are compared.
+
+    They are merged by ``rep`` even where few are left. Stored by ``rep``, each
+    bucket is then one file, and not one from every task.
+    """
+    compared = shared.select(F.explode(F.array("rep", "hub")).alias("rep")).distinct()
+    return usable.select(F.col("doc_id").alias("rep"), "packed").join(compared.hint("merge"), "rep", "left_semi")
+
+
 def _parts(size: str) -> Column:
     """Into how many parts a group of sets is split."""
     return F.greatest(F.ceil(F.count(F.lit(1)) / PART_SETS), F.ceil(F.sum(size) / PART_NGRAMS)).cast("int")
@@ -279,12 +289,11 @@ def _with_components(signed: DataFrame, n: int, percent: int) -> DataFrame:
     one_each = usable.join(classes.withColumnRenamed("rep", "doc_id"), ["class", "doc_id"], "left_semi")
     one_each = one_each.select(F.col("doc_id").alias("rep"), F.col("n_shingles").alias("size"), "first")
     firsts = one_each.select("rep", "size", F.explode("first").alias("ngram"))
-    hubs = firsts.groupBy("ngram").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last")
-    shared = stored(firsts.join(hubs.select("ngram", "hub"), "ngram").where("rep <> hub"), "shared")
+    # The holders of an n-gram are brought together once, and find their hub there.
+    holders = firsts.withColumn("hub", F.min("rep").over(Window.partitionBy("ngram")))
+    shared = stored(holders.where("rep <> hub"), "shared")
     sizes = one_each.groupBy("rep").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    # Only texts that share a first n-gram with another one are compared.
-    compared = shared.select(F.explode(F.array("rep", "hub")).alias("rep")).distinct()
-    texts = usable.select(F.col("doc_id").alias("rep"), "packed").join(compared, "rep", "left_semi")
+    texts = _compared_texts(usable, shared)
 
     # Different texts under one id belong together.
     repeated = usable.groupBy("doc_id").agg(F.min("class").alias("one"), F.max("class").alias("other")).where("one < other").select("doc_id")

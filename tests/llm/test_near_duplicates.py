@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from detectable.llm import ngram_join
+from detectable.llm.storage import stored_meanwhile
 
 DOCS = "doc_id long, text string, label string, rep long"
 
@@ -85,3 +86,12 @@ def test_rows_without_id_and_empty_tables(spark):
     got = sorted((str(r.doc_id), r.component_id) for r in ngram_join.near_duplicates(docs).collect())
     assert got == [("3", 3), ("3", 3), ("None", None)]
     assert ngram_join.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_compared_texts_are_stored_in_one_file_a_bucket(spark):
+    """Few texts out of many files must not leave a file for each pair of task and bucket."""
+    usable = spark.range(0, 400, 1, 8).selectExpr("id as doc_id", "cast(cast(id as string) as binary) as packed")
+    shared = spark.range(0, 100, 1, 4).selectExpr("id as rep", "id + 100 as hub")
+    with stored_meanwhile(ngram_join._compared_texts(usable, shared), "texts", "rep") as texts:
+        assert texts.count() == 200
+        assert len(texts.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
