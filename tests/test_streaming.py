@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from detectable.plans import aa, amount, maintenance
-from detectable.sources.tables import read_table
+from detectable.sources.tables import PURCHASES_SCHEMA, read_table
 from detectable.streaming import jobs
 from detectable.streaming.merge import incremental_rollup_merge, merge_rollup_batch, read_rollup
 
@@ -76,6 +76,20 @@ def test_bucket_totals_stream_matches_batch(spark, odd_dir, tmp_path, same_rows)
     same_rows(_rows(got), _rows(amount.bucket_totals(spark, odd_dir)))
 
 
+def test_bucket_totals_add_each_user_once_a_batch(spark, tmp_path):
+    """Copies in a later batch add nothing, and no state is kept for each purchase and copy."""
+    at = dt.datetime(2024, 5, 3, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(k, k % 7, at, "food", "app", 2.0, 1, at) for k in range(40)], PURCHASES_SCHEMA)
+    source, root = _fresh(tmp_path, "land"), _fresh(tmp_path, "root")
+    for part in (rows.where("purchase_id < 30"), rows.where("purchase_id >= 20")):
+        part.write.mode("append").parquet(source)
+        got = jobs.bucket_totals_stream(spark, source, n_buckets=5, n_iter=2, root=root)
+    sums = got.groupBy("iteration").agg(F.sum("amount"), F.sum("purchases"), F.sum("items")).orderBy("iteration")
+    assert _rows(sums) == [(1, 80.0, 40, 40), (2, 80.0, 40, 40)]
+    assert got.count() == 10
+    assert not glob.glob(f"{root}/jobs/bucket_totals_stream/*/checkpoint/state/*")
+
+
 def test_aa_monitor_stream_ends_at_aa_check(spark, odd_dir, tmp_path, same_rows):
     rows = read_table(spark, odd_dir, "user_activity")
     source = _fresh(tmp_path, "land")
