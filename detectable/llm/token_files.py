@@ -18,10 +18,9 @@ does no harm.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,15 +34,34 @@ from detectable.llm.storage import shared_folder, stored
 
 END_ID = 0
 NULL_ID = -(2**63)
-#: Encoded pieces that a worker remembers before it starts anew, and characters that it encodes at once.
-REMEMBERED = 700_000
-CHUNK_CHARS = 2_000_000
+#: Encoded pieces that a worker remembers before it starts anew, their longest size, and characters that it encodes at once.
+REMEMBERED = 1_000_000
+REMEMBERED_CHARS = 200
+CHUNK_CHARS = 8_000_000
 #: New pieces that are encoded as one text.
 TOGETHER = 1000
 
+#: The UTF-8 bytes of each white space character, as a number.
+WHITE = [int.from_bytes(x.encode(), "big") for x in map(chr, range(0xD800)) if x.isspace()]
+
 MANIFEST = "part int, path string, n_docs long, n_tokens long, id_bytes int"
 
 
+def _cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where pieces start in the UTF-8 bytes of several texts: at ``starts``, and at a blank after other than white space."""
+    blanks = np.flatnonzero(data == 32)
+    before = data[blanks - 1].astype(np.int64)
+    white = np.isin(before, WHITE)
+    wide = np.flatnonzero(before >= 128)
+    for width in (2, 3):
+        before[wide] |= data[blanks[wide] - width].astype(np.int64) << 8 * (width - 1)
+        white[wide] |= np.isin(before[wide], WHITE)
+    first = np.zeros(len(data) + 1, bool)
+    first[blanks[~white]] = True
+    first[starts] = True
+    return np.flatnonzero(first)
+
+
 class PieceEncoder:
     """Byte-level BPE of whole texts that encodes each different piece once.
 
@@ -65,35 +83,47 @@ class PieceEncoder:
         for name, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
             self.sizes[number] = len(name)
         self.known: dict[str, bytes] = {}
-        self.cut = re.compile(r"(?<=\S)(?= )")
-        self.blanks = re.compile(r"\s ")
-
-    def pieces(self, text: str) -> list[str]:
-        if self.blanks.search(text):
-            return self.cut.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without an end id, as little-endian numbers."""
-        cut = [self.pieces(x) for x in texts]
+        _, starts, data = pa.array(texts, pa.large_string()).buffers()
+        starts = np.frombuffer(starts, np.int64)[: len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)[: starts[-1]]
+        cuts = _cuts(data, starts)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+        ids = pa.array(self._encode_pieces(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+        _, ends, packed = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, starts)].tolist() if len(ids) else [0] * len(starts)
+        packed = memoryview(packed or b"")
+        return [bytes(packed[a:b]) for a, b in zip(ends, ends[1:])]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of different pieces."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = set().union(*cut) - self.known.keys()
-        together = [x for x in new if x[:1] == " " and x[1:2].strip() and not any(y in x for y in self.special)]
-        for piece in new.difference(together):
-            self.known[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.kind).tobytes()
+        found = list(map(self.known.get, pieces))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        special = [x for x in self.special if any(x in pieces[i] for i in new)]
+        together = []
+        for i in new:
+            piece = pieces[i]
+            if piece[0] == " " and not piece[1:2].isspace() and len(piece) > 1 and not (special and any(x in piece for x in special)):
+                together.append(i)
+            else:
+                found[i] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.kind).tobytes()
         # Encoded as one text, each piece's ids end where its bytes do.
-        texts = [together[i : i + TOGETHER] for i in range(0, len(together), TOGETHER)]
-        for own, encoded in zip(texts, self.tokenizer.encode_batch_fast(["".join(x) for x in texts], add_special_tokens=False)):
+        for k in range(0, len(together), TOGETHER):
+            own = together[k : k + TOGETHER]
+            [encoded] = self.tokenizer.encode_batch_fast(["".join([pieces[i] for i in own])], add_special_tokens=False)
             ids = np.array(encoded.ids, self.kind)
-            ends = np.cumsum([len(x.encode()) for x in own])
+            ends = np.cumsum([len(pieces[i].encode()) for i in own])
             stops = (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1) * self.id_bytes
             packed, start = ids.tobytes(), 0
-            for piece, stop in zip(own, stops.tolist()):
-                self.known[piece] = packed[start:stop]
+            for i, stop in zip(own, stops.tolist()):
+                found[i] = packed[start:stop]
                 start = stop
-        return [b"".join(map(self.known.__getitem__, x)) for x in cut]
+        self.known.update((pieces[i], found[i]) for i in new if len(pieces[i]) <= REMEMBERED_CHARS)
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -102,7 +132,7 @@ def _encoder(tokenizer: str) -> PieceEncoder:
     return PieceEncoder(tokenizer)
 
 
-def _chunks(texts: list[str | None]) -> Iterator[list[str]]:
+def _chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
     chunk, chars = [], 0
     for text in texts:
         chunk.append(text or "")
@@ -143,7 +173,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                 name = f"part-{part:06d}-{uuid.uuid4().hex}"
                 out = files.open_output_stream(f"{root}/{name}.tokens")
             ids += [NULL_ID if x is None else x for x in batch.column(0).to_pylist()]
-            for texts in _chunks(batch.column(1).to_pylist()):
+            for texts in _chunks(x.as_py() for x in batch.column(1)):
                 for tokens in encoder.encode(texts):
                     out.write(tokens + end)
                     lengths.append(len(tokens) // encoder.id_bytes + 1)
