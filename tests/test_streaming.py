@@ -141,16 +141,21 @@ def test_replayed_batch_is_not_counted_twice(spark, odd_dir, tmp_path, same_rows
 
 
 def test_state_has_a_few_partitions_a_core(spark, odd_dir, tmp_path):
-    """Each partition of the state costs files in every batch, so a high shuffle setting must not multiply them."""
+    """Each partition of the state costs files in every batch, so a high shuffle setting must not multiply them.
+
+    The purchase table keeps no state at all.
+    """
     source, root = _fresh(tmp_path, "land"), _fresh(tmp_path, "root")
     _land(spark, read_table(spark, odd_dir, "purchases"), "ingested_at", source, 2)
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "60")
     try:
-        jobs.purchases_stream_ingest(spark, source, root=root)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+        for job in (jobs.purchases_stream_ingest, jobs.cumulative_mde_stream):
+            job(spark, source, root=root)
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert spark.conf.get(jobs.STATE_PROVIDER, None) is None
-    state = glob.glob(f"{root}/jobs/purchases_stream_ingest/*/checkpoint/state/0/[0-9]*")
+    assert not glob.glob(f"{root}/jobs/purchases_stream_ingest/*/checkpoint/state/*")
+    state = glob.glob(f"{root}/jobs/cumulative_mde_stream/*/checkpoint/state/0/[0-9]*")
     assert 0 < len(state) <= jobs.STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
