@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from detectable.plans import aa, amount, maintenance
-from detectable.sources.tables import PURCHASES_SCHEMA, read_table
+from detectable.sources.tables import PURCHASES_SCHEMA, USER_ACTIVITY_SCHEMA, read_table
 from detectable.streaming import jobs
 from detectable.streaming.merge import incremental_rollup_merge, merge_rollup_batch, read_rollup
 
@@ -159,3 +159,17 @@ def test_state_has_a_few_partitions_a_core(spark, odd_dir, tmp_path):
     assert not glob.glob(f"{root}/jobs/purchases_stream_ingest/*/checkpoint/state/*")
     state = glob.glob(f"{root}/jobs/cumulative_mde_stream/*/checkpoint/state/0/[0-9]*")
     assert 0 < len(state) <= jobs.STATE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def test_copies_in_later_batches_are_dropped_without_state(spark, tmp_path):
+    """Whole rows are compared, NULLs included, and a batch without usable rows does no harm."""
+    at = dt.datetime(2024, 9, 3, tzinfo=dt.timezone.utc)
+    month = dt.date(2024, 9, 1)
+    rows = [(k, month, None if k % 3 else "food", 1, None if k % 2 else 2.0, 1, at, at) for k in range(30)]
+    source, root = _fresh(tmp_path, "land"), _fresh(tmp_path, "root")
+    for part in ([(None, *rows[0][1:])], rows[:20], rows[10:]):
+        spark.createDataFrame(part, USER_ACTIVITY_SCHEMA).write.mode("append").parquet(source)
+        got = jobs.activity_rollup_stream(spark, source, root=root)
+        jobs.aa_monitor_stream(spark, source, n_buckets=3, n_iter=2, root=root)
+    assert sorted((r["user_id"], r["tickets_cnt"], r["row_count"]) for r in got.collect()) == [(k, 1, 1) for k in range(30)]
+    assert not glob.glob(f"{root}/jobs/a*_stream/**/checkpoint/state", recursive=True)
