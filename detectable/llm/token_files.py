@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -35,9 +36,9 @@ from detectable.llm.storage import shared_folder, stored
 END_ID = 0
 NULL_ID = -(2**63)
 #: Encoded pieces that a worker remembers before it starts anew, their longest size, and characters that it encodes at once.
-REMEMBERED = 1_000_000
-REMEMBERED_CHARS = 200
-CHUNK_CHARS = 8_000_000
+REMEMBERED = 1_500_000
+REMEMBERED_BYTES = 200
+CHUNK_CHARS = 4_000_000
 #: New pieces that are encoded as one text.
 TOGETHER = 1000
 
@@ -82,7 +83,14 @@ class PieceEncoder:
         self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for name, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
             self.sizes[number] = len(name)
-        self.known: dict[str, bytes] = {}
+        # Known pieces and their ids, as two arrays: a dictionary of as many objects takes several times the memory.
+        self.pieces = pa.array([], pa.large_string())
+        self.piece_ids = pa.array([], pa.large_binary())
+
+    @property
+    def known(self) -> list[str]:
+        """The pieces that need not be encoded again."""
+        return self.pieces.to_pylist()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without an end id, as little-endian numbers."""
@@ -91,22 +99,34 @@ class PieceEncoder:
         data = np.frombuffer(data or b"", np.uint8)[: starts[-1]]
         cuts = _cuts(data, starts)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        ids = pa.array(self._encode_pieces(pieces.dictionary.to_pylist()), pa.large_binary()).take(pieces.indices)
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
         _, ends, packed = ids.buffers()
         ends = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, starts)].tolist() if len(ids) else [0] * len(starts)
         packed = memoryview(packed or b"")
         return [bytes(packed[a:b]) for a, b in zip(ends, ends[1:])]
 
+    def _ids_of(self, pieces: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of different pieces, of which only those not yet known are encoded."""
+        if len(self.pieces) > REMEMBERED:
+            self.pieces, self.piece_ids = self.pieces[:0], self.piece_ids[:0]
+        place = pc.index_in(pieces, value_set=self.pieces)
+        missing = place.is_null()
+        new = pieces.filter(missing)
+        new_ids = pa.array(self._encode_pieces(new.to_pylist()), pa.large_binary())
+        place = place.fill_null(0).to_numpy().astype(np.int64)
+        place[missing.to_numpy(zero_copy_only=False)] = len(self.pieces) + np.arange(len(new))
+        ids = pa.concat_arrays([self.piece_ids, new_ids]).take(pa.array(place))
+        short = pc.less_equal(pc.binary_length(new), REMEMBERED_BYTES)
+        self.pieces = pa.concat_arrays([self.pieces, new.filter(short)])
+        self.piece_ids = pa.concat_arrays([self.piece_ids, new_ids.filter(short)])
+        return ids
+
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of different pieces."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        found = list(map(self.known.get, pieces))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        special = [x for x in self.special if any(x in pieces[i] for i in new)]
+        found = [b""] * len(pieces)
+        special = [x for x in self.special if any(x in piece for piece in pieces)]
         together = []
-        for i in new:
-            piece = pieces[i]
+        for i, piece in enumerate(pieces):
             if piece[0] == " " and not piece[1:2].isspace() and len(piece) > 1 and not (special and any(x in piece for x in special)):
                 together.append(i)
             else:
@@ -122,7 +142,6 @@ class PieceEncoder:
             for i, stop in zip(own, stops.tolist()):
                 found[i] = packed[start:stop]
                 start = stop
-        self.known.update((pieces[i], found[i]) for i in new if len(pieces[i]) <= REMEMBERED_CHARS)
         return found
 
 
